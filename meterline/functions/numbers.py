@@ -10,9 +10,10 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import strip_ws
@@ -37,11 +38,8 @@ def _col(c: Column | str) -> Column:
 
 def has_fault_token(col: Column | str, tokens: Sequence[str] = FAULT_TOKENS) -> Column:
     """True when the upper-cased text contains any fault token."""
-    up = F.upper(_col(col))
-    hit = F.lit(False)
-    for t in tokens:
-        hit = hit | up.contains(t)
-    return hit
+    pattern = "|".join(re.escape(t) for t in tokens)
+    return F.upper(_col(col)).rlike(pattern)
 
 
 def null_fault_token(col: Column | str, tokens: Sequence[str] = FAULT_TOKENS) -> Column:
@@ -50,46 +48,73 @@ def null_fault_token(col: Column | str, tokens: Sequence[str] = FAULT_TOKENS) ->
     return F.when(~has_fault_token(c, tokens), c)
 
 
-def normalize_number_text(col: Column | str,
-                          marks: Sequence[str] = CURRENCY_MARKS) -> Column:
-    """Rewrite mixed-locale number text into a plain decimal numeral.
-
-    1. strip white space, delete the currency marks, strip again;
-    2. with a comma: delete every dot, the comma is the decimal point;
-    3. else, exactly 3 characters after the last dot: the dots group thousands;
-    4. else, 1 or 2 characters after the last dot: only the last dot stays;
-    5. else, several dots: delete them all;
-    6. otherwise unchanged.
-    """
+def strip_currency(col: Column | str, marks: Sequence[str] = CURRENCY_MARKS) -> Column:
+    """Strip white space, delete the currency marks in order, strip again."""
     s = strip_ws(col)
     for m in marks:
         s = F.replace(s, F.lit(m), F.lit(""))
-    s = strip_ws(s)
+    return strip_ws(s)
 
-    no_dots = F.replace(s, F.lit("."), F.lit(""))
-    has_comma = F.instr(s, ",") > 0
-    has_dot = F.instr(s, ".") > 0
-    tail_len = F.length(F.substring_index(s, ".", -1))
-    dot_count = F.length(s) - F.length(no_dots)
 
+def separators_to_numeral(s: Column) -> Column:
+    """Resolve thousands and decimal separators of stripped number text.
+
+    1. with a comma: delete every dot, the comma is the decimal point;
+    2. else, exactly 3 characters after the last dot: the dots group thousands;
+    3. else, 1 or 2 characters after the last dot: only the last dot stays;
+    4. else, several dots: delete them all;
+    5. otherwise unchanged.
+    """
+    tail_len = F.length(F.substring_index(s, ".", -1))
+    dots = F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))
+    no_dots = F.replace(s, F.lit("."), F.lit(""))
     return (
-        F.when(has_comma, F.replace(no_dots, F.lit(","), F.lit(".")))
-        .when(has_dot & (tail_len == 3), no_dots)
-        .when(has_dot & tail_len.between(1, 2), F.regexp_replace(s, r"\.(?=.*\.)", ""))
-        .when(dot_count > 1, no_dots)
+        F.when(F.instr(s, ",") > 0, F.translate(s, ",.", "."))
+        .when(dots == 0, s)
+        .when(tail_len == 3, no_dots)
+        .when(tail_len.between(1, 2), F.regexp_replace(s, r"\.(?=.*\.)", ""))
+        .when(dots > 1, no_dots)
         .otherwise(s)
     )
 
 
+def numeral_to_decimal(s: Column, target_type: str = MEASURE_TYPE) -> Column:
+    """A decimal numeral (trimmed) as ``target_type``, rounding half up; else NULL."""
+    t = strip_ws(s)
+    return F.when(t.rlike(_NUMERAL), t.try_cast(target_type))
+
+
+def normalize_number_text(col: Column | str,
+                          marks: Sequence[str] = CURRENCY_MARKS) -> Column:
+    """Rewrite mixed-locale number text into a plain decimal numeral."""
+    return separators_to_numeral(strip_currency(col, marks))
+
+
 def parse_locale_number(col: Column | str, target_type: str = MEASURE_TYPE,
                         marks: Sequence[str] = CURRENCY_MARKS) -> Column:
     """Parse one measure cell into an exact decimal, rounding half up.
 
     NULL stays NULL; text that does not end up as a decimal numeral gives
-    NULL, and so does a value too large for ``target_type``.
+    NULL, and so does a value too large for ``target_type``.  For whole
+    columns prefer ``parse_number_columns``, which evaluates each stage once.
+    """
+    return numeral_to_decimal(normalize_number_text(col, marks), target_type)
+
+
+def parse_number_columns(df: DataFrame, cols: Sequence[str], target_type: str = MEASURE_TYPE,
+                         marks: Sequence[str] = CURRENCY_MARKS) -> DataFrame:
+    """Parse several measure columns of ``df`` in place.
+
+    Each stage (currency stripping, separator resolution, conversion) is its
+    own projection, so the intermediate text is computed once per cell
+    rather than once per branch of the separator rules.
     """
-    s = strip_ws(normalize_number_text(col, marks))
-    return F.when(s.rlike(_NUMERAL), s.try_cast(target_type))
+    tmp = [f"_num_{c}" for c in cols]
+    staged = df.withColumns({t: strip_currency(c, marks) for t, c in zip(tmp, cols)})
+    staged = staged.withColumns({t: separators_to_numeral(F.col(t)) for t in tmp})
+    staged = staged.withColumns({c: numeral_to_decimal(F.col(t), target_type)
+                                 for t, c in zip(tmp, cols)})
+    return staged.drop(*tmp)
 
 
 def format_locale_number(col: Column | str, symbol: str | None = None) -> Column:

@@ -5,36 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a value (spaces, tabs, non-breaking
-# spaces, ideographic spaces, ...).  ``trim`` only removes ASCII spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space removed at the edges of values: ASCII controls and space,
+# next line, no-break space, ogham space, the en/em space family, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # Whole numbers: optional minus, ASCII digits only.
-_WHOLE_NUMBER = r"^-?[0-9]{1,38}$"
-
-_BIGINT_MIN = -(2**63)
-_BIGINT_MAX = 2**63 - 1
+_WHOLE_NUMBER = r"^-?[0-9]+$"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove Unicode white space at both ends; NULL stays NULL."""
+    """Remove Unicode white space at both ends; NULL stays NULL.
+
+    ``trim`` alone removes only ASCII spaces; ``btrim`` with an explicit
+    character set handles non-breaking and other Unicode spaces without a
+    regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def whole_number(col: Column | str) -> Column:
     """Parse a trimmed whole number into a bigint, else NULL.
 
-    Accepts an optional minus and ASCII digits only, within the bigint range;
-    fractions (``'12.5'``), signs other than minus, exponents and footer text
-    give NULL.  The value goes through an exact decimal so out-of-range ids are
-    rejected rather than wrapped.
+    Accepts an optional minus and ASCII digits only; fractions
+    (``'12.5'``), plus signs, exponents, footer text and values outside the
+    bigint range give NULL.
     """
     s = strip_ws(col)
-    as_dec = F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("decimal(38,0)"))
-    in_range = as_dec.between(F.lit(_BIGINT_MIN).cast("decimal(38,0)"),
-                              F.lit(_BIGINT_MAX).cast("decimal(38,0)"))
-    return F.when(in_range, as_dec.cast("bigint"))
+    return F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("bigint"))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -23,12 +23,12 @@ from meterline.functions.numbers import (
     FAULT_TOKENS,
     MEASURE_TYPE,
     null_fault_token,
-    parse_locale_number,
+    parse_number_columns,
 )
 from meterline.functions.text import strip_ws
 from meterline.operators.medians import exact_medians
 from meterline.sources.reports import BILL_MEASURES
-from meterline.sources.storage import checkpoint_dir
+from meterline.sources.storage import materialize as store_stage
 
 FILE_ORDER: tuple[str, ...] = ("export_id", "line_no")
 
@@ -55,7 +55,7 @@ def null_fault_tokens(df: DataFrame, cols: Sequence[str] = BILL_MEASURES,
 def parse_locale_numbers(df: DataFrame, cols: Sequence[str] = BILL_MEASURES,
                          marks: Sequence[str] = CURRENCY_MARKS) -> DataFrame:
     """Turn measure texts in mixed rupiah/Indonesian/plain formats into decimal(18,4)."""
-    return df.withColumns({c: parse_locale_number(c, MEASURE_TYPE, marks) for c in cols})
+    return parse_number_columns(df, cols, MEASURE_TYPE, marks)
 
 
 def dedup_keep_last(df: DataFrame, key: str = "trx_id",
@@ -113,14 +113,11 @@ def parse_mixed_dates(df: DataFrame, col: str = "tanggal",
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+    """Store ``df`` once (Parquet in the checkpoint folder) and read it back.
 
-    Used where a result is read more than once (the median passes): later
-    reads do not repeat the shuffle, and a lost executor costs a re-read of
-    stored files rather than a recomputation of the lineage.
+    Used where a result is read more than once, such as the median passes.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return store_stage(df, "bills")
 
 
 def repaired_bills(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:

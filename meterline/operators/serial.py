@@ -2,10 +2,11 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned on the order columns and sorted within
-each partition; that layout is checkpointed so every later read sees the same
-partitions.  Each partition's row count gives its starting offset (a table
-with one row per partition, so its size is bounded by the partition count and
-safe to broadcast), and each row adds its position inside the partition.
+each partition, and every row records its partition and its position inside
+it.  That layout is stored once (Parquet in the checkpoint folder), so every
+later read sees the same numbers.  Each partition's row count gives its
+starting offset (a table with one row per partition, bounded by the partition
+count and safe to broadcast), and each row adds its position.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.sources.storage import checkpoint_dir
+from meterline.sources.storage import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -34,18 +35,17 @@ def with_serial_id(df: DataFrame, order: Sequence[str | Column], name: str,
     reproducible; it is when the keys identify rows, as ``(export_id,
     line_no)`` does for clean bills.
     """
-    checkpoint_dir(df.sparkSession)
-    ordered = (df.repartitionByRange(_partitions(df, partitions), *order)
-                 .sortWithinPartitions(*order)
-                 .checkpoint(eager=True))
     pid = F.spark_partition_id().cast("bigint")
-    local = (ordered
-             .withColumn("_sp_pid", pid)
-             .withColumn("_sp_pos", F.monotonically_increasing_id() - F.shiftleft(pid, _POS_BITS)))
-    counts = local.groupBy("_sp_pid").agg(F.count(F.lit(1)).alias("_sp_cnt"))
+    placed = materialize(
+        df.repartitionByRange(_partitions(df, partitions), *order)
+          .sortWithinPartitions(*order)
+          .withColumn("_sp_pid", pid)
+          .withColumn("_sp_pos", F.monotonically_increasing_id() - F.shiftleft(pid, _POS_BITS)),
+        "serial")
+    counts = placed.groupBy("_sp_pid").agg(F.count(F.lit(1)).alias("_sp_cnt"))
     offsets = counts.select(
         "_sp_pid",
         (F.sum("_sp_cnt").over(Window.orderBy("_sp_pid")) - F.col("_sp_cnt")).alias("_sp_off"))
-    return (local.join(F.broadcast(offsets), "_sp_pid")
-                 .withColumn(name, (F.col("_sp_off") + F.col("_sp_pos") + F.lit(start)).cast("bigint"))
-                 .drop("_sp_pid", "_sp_pos", "_sp_off"))
+    return (placed.join(F.broadcast(offsets), "_sp_pid")
+                  .withColumn(name, (F.col("_sp_off") + F.col("_sp_pos") + F.lit(start)).cast("bigint"))
+                  .drop("_sp_pid", "_sp_pos", "_sp_off"))

@@ -270,3 +270,147 @@ def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills and approximate distinct tenants per quarter."""
     b = StarBuild(spark, data_dir)
     return marts.approx_active_tenants(b.fact_rows, b.date_dim)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning found and changed at each stage, with the medians used."""
+    from meterline.operators import quality
+
+    raw = tables.bill_rows(spark, data_dir)
+    records = reports.read_bill_export(raw)
+    latest = cleaning.materialize(
+        cleaning.dedup_keep_last(cleaning.parse_locale_numbers(cleaning.null_fault_tokens(records))))
+    repaired = cleaning.repair_negatives(latest)
+    used = medians.exact_medians(repaired, MEASURES)
+    master = tenant_master(spark, data_dir)
+    changed = cleaning.standardize_labels(master.select("tenant_id", "sektor_industri"))
+    median_of = {"pemakaian_listrik": "median_electricity", "pemakaian_air": "median_water",
+                 "service_charge_base": "median_service_charge"}
+    elec = F.coalesce(F.abs(F.col("pemakaian_listrik")),
+                      F.lit(used["pemakaian_listrik"]).cast("decimal(18,4)"))
+    from meterline.functions.text import whole_number
+
+    bill_stats = raw.select(whole_number("trx_id").alias("k")).agg(
+        F.count(F.lit(1)).alias("raw"), F.count("k").alias("read"), F.count_distinct("k").alias("ids"))
+    latest_stats = latest.agg(
+        F.count_if(F.col("pemakaian_listrik") < 0).alias("negative_electricity"),
+        F.count_if(F.col("pemakaian_listrik").isNull()).alias("null_electricity"),
+        F.count_if(F.col("pemakaian_air").isNull()).alias("null_water"),
+        F.count_if(F.col("service_charge_base").isNull()).alias("null_service_charge"),
+        F.count_if(elec > F.lit(cleaning.ELECTRICITY_CAP)).alias("capped_electricity"),
+        F.count(F.lit(1)).alias("fact_rows"))
+    metrics = [
+        ("tenant_rows", tenant_records(spark, data_dir).agg(F.count(F.lit(1)))),
+        ("sector_typos", changed.agg(F.count_if("changed"))),
+        ("null_names", master.agg(F.count_if(F.col("nama_perusahaan").isNull()))),
+        ("bill_rows_read", bill_stats.select("read")),
+        ("dropped_bill_rows", bill_stats.select(F.col("raw") - F.col("read"))),
+        ("duplicate_bills", bill_stats.select(F.col("read") - F.col("ids"))),
+    ]
+    metrics += [(c, latest_stats.select(c)) for c in
+                ("negative_electricity", "null_electricity", "null_water", "null_service_charge")]
+    metrics += [(median_of[c], spark.range(1).select(F.lit(used[c]).cast("decimal(38,4)")))
+                for c in MEASURES]
+    metrics += [(c, latest_stats.select(c)) for c in ("capped_electricity", "fact_rows")]
+    return quality.metric_table(metrics)
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of the four built warehouse tables."""
+    from meterline.operators import quality
+
+    return quality.check_constraints(StarBuild(spark, data_dir).tables())
+
+
+def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose key has no row in its dimension, per key."""
+    from meterline.operators import quality
+
+    t = StarBuild(spark, data_dir).tables()
+    return quality.find_orphans(t["fact_tagihan_utilitas"], t)
+
+
+def trx_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill ids carried by more than one different bill row."""
+    from meterline.operators import quality
+
+    return quality.trx_id_collisions(bill_records(spark, data_dir))
+
+
+def late_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bills reported in a later month's file."""
+    from meterline.operators import quality
+
+    return quality.late_bills(clean_bills(spark, data_dir), tables.export_log(spark, data_dir))
+
+
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files delivered more than once, with the surplus rows."""
+    from meterline.operators import quality
+
+    return quality.resent_exports(tables.export_log(spark, data_dir),
+                                  [tables.bill_rows(spark, data_dir), tables.tenant_lines(spark, data_dir)])
+
+
+def export_footer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footer counts of every export file against the data rows received."""
+    from meterline.operators import quality
+
+    return quality.export_footer_reconcile(
+        reports.parse_tenant_lines(tables.tenant_lines(spark, data_dir)),
+        tables.bill_rows(spark, data_dir), tables.export_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def format_locale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bill measures rendered as Indonesian number text."""
+    from meterline.functions.numbers import format_locale_number
+
+    clean = clean_bills(spark, data_dir)
+    return clean.select(
+        "trx_id",
+        format_locale_number("pemakaian_listrik").alias("listrik_text"),
+        format_locale_number("pemakaian_air").alias("air_text"),
+        format_locale_number("service_charge_base", "Rp. ").alias("service_text"))
+
+
+TENANT_REPORT_TITLES = ("DAFTAR TENANT KAWASAN INDUSTRI", "Sumber: dimensi tenant gudang data")
+TENANT_REPORT_FOOTERS = ("=== SELESAI ===", "Jumlah tenant: {n}")
+
+
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenant dimension laid out as report lines (titles, header, rows, footer)."""
+    dim = tenant_dim(spark, data_dir)
+    return reports.render_report(spark, dim, ["id_tenant"], TENANT_REPORT_TITLES,
+                                 TENANT_REPORT_FOOTERS)
+
+
+# ---------------------------------------------------------------- leases
+
+
+def allocate_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unit per tenant, of the class its sector needs."""
+    from meterline.operators import leasing
+
+    return leasing.allocate_units(tenant_dim(spark, data_dir), unit_dim(spark, data_dir))
+
+
+def add_second_leases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First leases plus second leases for a tenth of the tenants."""
+    from meterline.operators import leasing
+
+    units_ = unit_dim(spark, data_dir)
+    first = cleaning.materialize(leasing.allocate_units(tenant_dim(spark, data_dir), units_))
+    return leasing.add_second_leases(first, units_)
+
+
+def billing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected monthly bills of every lease over the billing period."""
+    from meterline.operators import leasing
+
+    return leasing.billing_schedule(cleaning.materialize(add_second_leases(spark, data_dir)))

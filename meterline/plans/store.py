@@ -1,0 +1,104 @@
+"""A folder of versioned warehouse tables with an append-only commit log.
+
+Every write of a table goes to a new version folder; a table's current
+version is the one named by its latest commit record.  Replacing several
+tables therefore becomes visible only when their commit record is written,
+after every table has been written in full, and an interrupted run leaves the
+previous tables in place.  Nothing is deleted: old versions stay until an
+operator prunes them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "table_name string, version string, path string, committed_ns bigint"
+
+
+def new_version() -> str:
+    """A version id that sorts by creation time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class TableStore:
+    """Versioned Parquet tables under ``root`` (any Hadoop-compatible path)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # ---------------------------------------------------------- layout
+
+    def version_path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    @property
+    def commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    # ---------------------------------------------------------- reading
+
+    def commits(self) -> DataFrame:
+        """All commit records (empty when nothing was committed yet)."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def current_paths(self) -> dict[str, str]:
+        """Current version path of every committed table (one small row per table)."""
+        latest = (self.commits().groupBy("table_name")
+                  .agg(F.max_by("path", F.struct("committed_ns", "version")).alias("path")))
+        return {r["table_name"]: r["path"] for r in latest.collect()}
+
+    def read(self, table: str) -> DataFrame:
+        paths = self.current_paths()
+        if table not in paths:
+            raise KeyError(f"table {table} has no committed version under {self.root}")
+        return self.spark.read.parquet(paths[table])
+
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
+    # ---------------------------------------------------------- writing
+
+    def write_version(self, table: str, df: DataFrame, version: str,
+                      partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new, not yet visible version; returns its path."""
+        path = self.version_path(table, version)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def commit(self, paths: Mapping[str, str], version: str) -> None:
+        """Make the given versions current, all in one commit record."""
+        now = time.time_ns()
+        rows = [(t, version, p, now) for t, p in paths.items()]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").json(f"{self.commit_dir}/c={version}"))
+
+    def replace(self, tables: Mapping[str, DataFrame], version: str | None = None,
+                partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
+        """Write every table in the given order, then commit them together."""
+        version = version or new_version()
+        partition_by = partition_by or {}
+        paths = {t: self.write_version(t, df, version, partition_by.get(t, ()))
+                 for t, df in tables.items()}
+        self.commit(paths, version)
+        return paths
+
+    def register_views(self, tables: Sequence[str] | None = None) -> list[str]:
+        """Expose current versions as temporary views named after the tables."""
+        paths = self.current_paths()
+        names = list(tables) if tables is not None else sorted(paths)
+        for t in names:
+            self.spark.read.parquet(paths[t]).createOrReplaceTempView(t)
+        return names

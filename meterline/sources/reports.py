@@ -30,18 +30,20 @@ def _null_if_na(c: Column, na_tokens: Sequence[str]) -> Column:
     return F.when(~(c.isin(*na_tokens) | (c == F.lit(""))), c)
 
 
-def read_tenant_report(lines: DataFrame, title_lines: int = 3,
+def parse_tenant_lines(lines: DataFrame, title_lines: int = 3,
                        fields: Sequence[str] = TENANT_FIELDS,
                        na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Parse tenant export text lines into string tenant records.
+    """Parse every line after the header of tenant export text.
 
     ``lines`` has ``export_id``, ``line_no`` and ``line``.  Lines up to
-    ``title_lines`` are titles, the next one must be the header naming
-    ``fields`` (a file with another header fails the job), and every later
-    non-blank line is one CSV record.  Footer lines are dropped because their
-    first field is not a whole number.  Fields equal to an NA token become
-    NULL; all other text is kept exactly.  Every line is parsed on its own, so
-    the work needs no shuffle.
+    ``title_lines`` are titles and the next one must be the header naming
+    ``fields``; a file with another header fails the job.  Every later line
+    is parsed as one CSV record (quoted fields may hold commas, a doubled
+    quote stands for one quote); fields equal to an NA token become NULL and
+    all other text is kept exactly.  Returns the original ``line``, the
+    fields (the first one as bigint when it is a whole number) and
+    ``is_record``, true for non-blank lines with a whole-number first field.
+    Every line is handled on its own, so the work needs no shuffle.
     """
     header_no = title_lines + 1
     expected_header = ",".join(fields)
@@ -51,20 +53,33 @@ def read_tenant_report(lines: DataFrame, title_lines: int = 3,
     # The header check sits inside the filter so that it cannot be pruned away.
     kept = lines.where((F.col("line_no") > header_no)
                        | ((F.col("line_no") == header_no) & header_ok))
-    kept = kept.where(~is_blank("line"))
 
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     rec = F.from_csv(F.col("line"), schema.simpleString(),
                      {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    parsed = kept.select("export_id", "line_no", rec.alias("r"))
+    parsed = kept.select("export_id", "line_no", "line", rec.alias("r"))
+    key = fields[0]
     out = parsed.select(
         F.col("export_id").cast("bigint").alias("export_id"),
         F.col("line_no").cast("int").alias("line_no"),
-        *[_null_if_na(F.col(f"r.{f}"), na_tokens).alias(f) for f in fields],
+        "line",
+        whole_number(_null_if_na(F.col(f"r.{key}"), na_tokens)).alias(key),
+        *[_null_if_na(F.col(f"r.{f}"), na_tokens).alias(f) for f in fields[1:]],
     )
-    key = fields[0]
-    return (out.withColumn(key, whole_number(key))
-               .where(F.col(key).isNotNull()))
+    return out.withColumn("is_record", ~is_blank("line") & F.col(key).isNotNull())
+
+
+def read_tenant_report(lines: DataFrame, title_lines: int = 3,
+                       fields: Sequence[str] = TENANT_FIELDS,
+                       na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """Parse tenant export text lines into string tenant records.
+
+    Skips titles, checks the header, drops blank and footer lines (a footer's
+    first field is not a whole number).  One row per kept line; nothing is
+    deduplicated or cleaned.
+    """
+    parsed = parse_tenant_lines(lines, title_lines, fields, na_tokens)
+    return parsed.where("is_record").select("export_id", "line_no", *fields)
 
 
 def read_bill_export(rows: DataFrame,

@@ -8,7 +8,9 @@ caller names; by default a ``meterline`` folder under the session's
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -31,3 +33,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def default_warehouse_root(spark: SparkSession) -> str:
     """Default location of the warehouse tables for this session."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/meterline"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
+
+    This cuts the lineage where a result is read more than once: later reads
+    do not repeat upstream shuffles, and a lost executor costs a re-read of
+    stored files rather than a recomputation.  Unlike ``DataFrame.checkpoint``
+    the plan runs once and rows are stored in a columnar format.  Each call
+    writes a new folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/meterline-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
