@@ -1,7 +1,8 @@
 """Reporting summaries over the fact table.
 
-Fact rows are first reduced to one row per (dimension key, tenant) with
-map-side partial aggregation, and only then joined to dimensions.  A tenant
+Fact rows are first reduced to one row per (period, tenant) with map-side
+partial aggregation, and only then joined to the tenant dimension; the date
+dimension, bounded by the calendar, is joined map-side by broadcast.  A tenant
 holding a large share of all bills therefore reaches the join as a handful of
 pre-summed rows, and the joins run on summary-sized inputs.  Revenue is the
 sum of ``biaya_akhir`` (tax included); means are per bill, as doubles.
@@ -44,9 +45,9 @@ def quarterly_summary(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
     consulted, so tenants are counted by id.
     """
     measures = ["pemakaian_listrik", "pemakaian_air", "tagihan_listrik", "tagihan_air", "biaya_akhir"]
-    per_tenant_day = _per_key(fact, ["id_waktu", "id_tenant"], measures)
-    dated = per_tenant_day.join(F.broadcast(date_dim.select("id_waktu", *QUARTER_KEYS)), "id_waktu")
-    per_tenant = dated.groupBy(*QUARTER_KEYS, "id_tenant").agg(F.sum("n").alias("n"), *_sums(measures))
+    # The date dimension is bounded by the calendar: joined map-side, no shuffle.
+    dated = fact.join(F.broadcast(date_dim.select("id_waktu", *QUARTER_KEYS)), "id_waktu")
+    per_tenant = _per_key(dated, [*QUARTER_KEYS, "id_tenant"], measures)
     out = per_tenant.groupBy(*QUARTER_KEYS).agg(
         F.sum("n").alias("jumlah_transaksi"),
         F.count("id_tenant").alias("jumlah_tenant_aktif"),
@@ -70,10 +71,9 @@ def sector_monthly_summary(fact: DataFrame, date_dim: DataFrame, tenant_dim: Dat
     grouped by exact text, NULL forming its own group.
     """
     measures = ["pemakaian_listrik", "pemakaian_air", "biaya_akhir"]
-    per_tenant_day = _per_key(fact, ["id_waktu", "id_tenant"], measures)
     month_keys = [k for k in MONTH_SECTOR_KEYS if k != "sektor_industri"]
-    dated = per_tenant_day.join(F.broadcast(date_dim.select("id_waktu", *month_keys)), "id_waktu")
-    per_tenant_month = dated.groupBy(*month_keys, "id_tenant").agg(F.sum("n").alias("n"), *_sums(measures))
+    dated = fact.join(F.broadcast(date_dim.select("id_waktu", *month_keys)), "id_waktu")
+    per_tenant_month = _per_key(dated, [*month_keys, "id_tenant"], measures)
     sectors = broadcast_if_small(tenant_dim.select("id_tenant", "sektor_industri"))
     joined = per_tenant_month.join(sectors, "id_tenant")
     out = joined.groupBy(*MONTH_SECTOR_KEYS).agg(F.sum("n").alias("jumlah_transaksi"), *_sums(measures))

@@ -1,15 +1,17 @@
 """Whole-column medians of decimal measures, exact or approximate.
 
 ``F.median`` gathers every value of a column into one task.  The exact median
-here never does: it narrows down the rank it needs with value histograms.
-Each pass counts values per bucket of the current value range (a grouped
-count with map-side combining, so a value shared by a third of the rows
-costs nothing extra), finds the bucket holding the wanted rank from a running
-count over at most ``buckets`` rows per target, and recurses into that bucket.
-A 4-place decimal is an integer number of ten-thousandths, so the search
-ends, exactly, once a bucket is one unit wide; with 2**18 buckets that takes
-two or three passes for realistic ranges and at most four for any
-``decimal(18,4)``.  Only the few chosen bucket rows reach the driver.
+here never does.  A 4-place decimal is an integer number of ten-thousandths,
+so the value at a given rank can be found by counting: one pass takes the
+count, the range and approximate quantiles just below and above the middle;
+each further pass counts, per wanted rank, the values below a candidate
+window and the values per bucket inside it (a grouped count with map-side
+combining, so a value shared by a third of the rows costs nothing extra).
+Only non-empty buckets produce rows, and a running count over them (at most
+``buckets`` rows per wanted rank) locates the rank.  When a bucket is one
+unit wide the value is exact; when the rank lies outside the window the
+search widens to the whole range.  Usually one counting pass suffices.  Only
+the few located buckets reach the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ from pyspark.sql import functions as F
 
 SCALE = 4
 _UNIT = 10**SCALE
-DEFAULT_BUCKETS = 1 << 18
+DEFAULT_BUCKETS = 1 << 22
+# Half-width, in rank fraction, of the first window around the middle; well
+# above the error of the quantile sketch (1 / SKETCH_ACCURACY).
+WINDOW = 0.001
+SKETCH_ACCURACY = 10_000
 
 
 def _stack_unscaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -37,36 +43,41 @@ def _stack_unscaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
               .where(F.col("u").isNotNull()))
 
 
-def _value_at_ranks(values: DataFrame, targets: list[dict], buckets: int) -> None:
+def _locate(values: DataFrame, targets: list[dict], buckets: int) -> None:
     """Resolve ``target['value']`` (unscaled) for every target in place."""
     open_targets = [t for t in targets if t["value"] is None]
     while open_targets:
         for t in open_targets:
             t["width"] = max(1, -(-(t["hi"] - t["lo"] + 1) // buckets))
+        u, m = F.col("u"), F.col("m")
         hits = F.array(*[
-            F.when((F.col("m") == t["m"]) & F.col("u").between(t["lo"], t["hi"]),
-                   F.struct(F.lit(i).alias("t"),
-                            F.expr(f"(u - ({t['lo']})) div {t['width']}").alias("b")))
+            F.when(m == t["m"],
+                   F.when(u < t["lo"], F.struct(F.lit(i).alias("t"), F.lit(-1).cast("bigint").alias("b")))
+                    .when(u <= t["hi"], F.struct(
+                        F.lit(i).alias("t"), F.expr(f"(u - ({t['lo']})) div {t['width']}").alias("b"))))
             for i, t in enumerate(open_targets)
         ])
         hist = (values.select(F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("h"))
                       .groupBy("h.t", "h.b").agg(F.count(F.lit(1)).alias("c")))
-        w = Window.partitionBy("t").orderBy("b")
-        rank_by_target = F.create_map(*[x for i, t in enumerate(open_targets)
-                                        for x in (F.lit(i), F.lit(t["rank"]))])
-        picked = (hist.withColumn("cum", F.sum("c").over(w))
-                      .withColumn("want", F.element_at(rank_by_target, F.col("t")))
-                      .where((F.col("cum") - F.col("c") < F.col("want")) & (F.col("want") <= F.col("cum")))
-                      .select("t", "b", (F.col("cum") - F.col("c")).alias("before"))
-                      .collect())
-        for row in picked:
-            t = open_targets[row["t"]]
-            lo = t["lo"] + row["b"] * t["width"]
-            t["hi"] = min(t["hi"], lo + t["width"] - 1)
-            t["lo"] = lo
-            t["rank"] -= row["before"]
-            if t["width"] == 1 or t["lo"] == t["hi"]:
-                t["value"] = t["lo"]
+        want = F.element_at(F.create_map(*[x for i, t in enumerate(open_targets)
+                                           for x in (F.lit(i), F.lit(t["rank"]))]), F.col("t"))
+        found = (hist.withColumn("cum", F.sum("c").over(Window.partitionBy("t").orderBy("b")))
+                     .withColumn("want", want)
+                     .where((F.col("cum") - F.col("c") < F.col("want")) & (F.col("want") <= F.col("cum")))
+                     .select("t", "b")
+                     .collect())
+        hit = {r["t"]: r["b"] for r in found}
+        for i, t in enumerate(open_targets):
+            b = hit.get(i)
+            if b is None:            # rank above the window: search above it
+                t["lo"], t["hi"] = t["hi"] + 1, t["max"]
+            elif b < 0:              # rank below the window: search below it
+                t["lo"], t["hi"] = t["min"], t["lo"] - 1
+            else:
+                lo = t["lo"] + b * t["width"]
+                t["lo"], t["hi"] = lo, min(t["hi"], lo + t["width"] - 1)
+                if t["lo"] == t["hi"]:
+                    t["value"] = t["lo"]
         open_targets = [t for t in open_targets if t["value"] is None]
 
 
@@ -80,7 +91,9 @@ def exact_medians(df: DataFrame, cols: Sequence[str],
     """
     values = _stack_unscaled(df, cols)
     stats = (values.groupBy("m")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("u").alias("lo"), F.max("u").alias("hi"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("u").alias("lo"), F.max("u").alias("hi"),
+                        F.percentile_approx("u", [0.5 - WINDOW, 0.5 + WINDOW], SKETCH_ACCURACY)
+                        .alias("q"))
                    .collect())
     by_m = {r["m"]: r for r in stats}
     targets: list[dict] = []
@@ -90,9 +103,10 @@ def exact_medians(df: DataFrame, cols: Sequence[str],
             continue
         n = r["n"]
         for k in sorted({(n + 1) // 2, n // 2 + 1}):
-            targets.append({"m": i, "rank": k, "lo": r["lo"], "hi": r["hi"],
+            targets.append({"m": i, "rank": k, "min": r["lo"], "max": r["hi"],
+                            "lo": r["q"][0], "hi": r["q"][1],
                             "value": r["lo"] if r["lo"] == r["hi"] else None})
-    _value_at_ranks(values, targets, buckets)
+    _locate(values, targets, buckets)
 
     out: dict[str, Decimal | None] = {}
     for i, c in enumerate(cols):

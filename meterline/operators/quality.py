@@ -59,7 +59,8 @@ def _row_violations(table: str, df: DataFrame) -> DataFrame:
     stacked = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("bad_rows"))
                         for i, (name, _) in enumerate(rules)])
     return counts.select(F.explode(stacked).alias("v")).select(
-        F.lit(table).alias("table_name"), "v.rule", F.col("v.bad_rows").cast("bigint"))
+        F.lit(table).alias("table_name"), F.col("v.rule").alias("rule"),
+        F.col("v.bad_rows").cast("bigint").alias("bad_rows"))
 
 
 def _unique_violations(table: str, df: DataFrame, col: str) -> DataFrame:
@@ -67,7 +68,7 @@ def _unique_violations(table: str, df: DataFrame, col: str) -> DataFrame:
              .where(F.col("n") > 1))
     return dup.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bad_rows")).select(
         F.lit(table).alias("table_name"), F.lit(f"unique:{col}").alias("rule"),
-        F.col("bad_rows").cast("bigint"))
+        F.col("bad_rows").cast("bigint").alias("bad_rows"))
 
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:

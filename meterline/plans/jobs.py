@@ -155,14 +155,21 @@ class StarBuild:
     the fact are derived from them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, loaded_at: datetime | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str | None, loaded_at: datetime | None = None,
+                 bills: DataFrame | None = None, tenant_text: DataFrame | None = None,
+                 register: DataFrame | None = None):
+        """Build from the tables of ``data_dir``, or from the given raw DataFrames."""
         self.spark = spark
         self.data_dir = data_dir
         self.loaded_at = loaded_at or run_timestamp()
-        self.clean = cleaning.clean_bills(bill_records(spark, data_dir))
+        bills = bills if bills is not None else tables.bill_rows(spark, data_dir)
+        tenant_text = tenant_text if tenant_text is not None else tables.tenant_lines(spark, data_dir)
+        register = register if register is not None else tables.unit_register(spark, data_dir)
+        self.clean = cleaning.clean_bills(reports.read_bill_export(bills))
         self.date_dim = star.build_date_dim(self.clean)
-        self.tenant_dim = tenant_dim(spark, data_dir)
-        self.unit_dim = unit_dim(spark, data_dir)
+        self.tenant_dim = tenants.build_tenant_dim(
+            tenants.tenant_master_merge(reports.read_tenant_report(tenant_text)))
+        self.unit_dim = units.build_unit_dim(register)
         self.fact_rows = star.build_fact(self.clean, self.date_dim)
         self._stamped: DataFrame | None = None
 

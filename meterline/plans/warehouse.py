@@ -123,8 +123,8 @@ def _quarantine_rows(table: str, flagged: DataFrame) -> DataFrame:
         F.col("_reasons").alias("reasons"))
 
 
-def quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None,
-                    loaded_at: datetime | None = None) -> DataFrame:
+def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None = None,
+                    loaded_at: datetime | None = None, build: StarBuild | None = None) -> DataFrame:
     """Load every row that passes all rules and set the others aside with reasons.
 
     A dimension row breaking a rule is quarantined with every row sharing its
@@ -133,7 +133,7 @@ def quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None,
     file order.  The quarantine table keeps table name, source key and rules.
     """
     store = store_for(spark, root)
-    build = StarBuild(spark, data_dir, loaded_at)
+    build = build or StarBuild(spark, data_dir, loaded_at)
     dims = {"dim_waktu": build.date_dim, "dim_tenant": build.tenant_dim,
             "dim_unit_properti": build.unit_dim}
     flagged = {t: cleaning.materialize(_flag(df, t, quality.UNIQUE_COLUMNS[t]))

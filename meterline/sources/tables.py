@@ -19,9 +19,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input already has many file splits and is returned unchanged.  A
+    small file with few row groups would otherwise leave most cores idle
+    during the text parsing that follows every scan here, so it is spread
+    with a round-robin repartition (cheap at that size).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input dataset; columns are pruned and filters pushed by Spark."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def tenant_lines(spark: SparkSession, data_dir: str) -> DataFrame:
