@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import billing, cleaning, marts, medians, star, tenants, units
 from meterline.sources import reports, tables
+from meterline.sources.storage import materialize as store_stage
 
 MEASURES = reports.BILL_MEASURES
 BILL_COLUMNS = ("export_id", "line_no", "trx_id", "tanggal", "tenant_id", "properti_id", *MEASURES)
@@ -166,9 +167,10 @@ class StarBuild:
         tenant_text = tenant_text if tenant_text is not None else tables.tenant_lines(spark, data_dir)
         register = register if register is not None else tables.unit_register(spark, data_dir)
         self.clean = cleaning.clean_bills(reports.read_bill_export(bills))
-        self.date_dim = star.build_date_dim(self.clean)
-        self.tenant_dim = tenants.build_tenant_dim(
-            tenants.tenant_master_merge(reports.read_tenant_report(tenant_text)))
+        # Both dimensions are read by several joins and size checks: store them once.
+        self.date_dim = store_stage(star.build_date_dim(self.clean), "date-dim")
+        self.tenant_dim = store_stage(tenants.build_tenant_dim(
+            tenants.tenant_master_merge(reports.read_tenant_report(tenant_text))), "tenant-dim")
         self.unit_dim = units.build_unit_dim(register)
         self.fact_rows = star.build_fact(self.clean, self.date_dim)
         self._stamped: DataFrame | None = None
@@ -390,11 +392,22 @@ TENANT_REPORT_TITLES = ("DAFTAR TENANT KAWASAN INDUSTRI", "Sumber: dimensi tenan
 TENANT_REPORT_FOOTERS = ("=== SELESAI ===", "Jumlah tenant: {n}")
 
 
-def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenant dimension laid out as report lines (titles, header, rows, footer)."""
+def export_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the tenant dimension as one report file and return its numbered lines.
+
+    The file goes to ``path``, by default a new folder under the session's
+    warehouse folder.
+    """
+    import uuid
+
+    from meterline.sources.storage import default_warehouse_root
+
     dim = tenant_dim(spark, data_dir)
-    return reports.render_report(spark, dim, ["id_tenant"], TENANT_REPORT_TITLES,
-                                 TENANT_REPORT_FOOTERS)
+    lines = store_stage(reports.render_report(spark, dim, ["id_tenant"], TENANT_REPORT_TITLES,
+                                              TENANT_REPORT_FOOTERS), "report")
+    target = path or f"{default_warehouse_root(spark)}/reports/tenants-{uuid.uuid4().hex}"
+    reports.write_report_file(lines, target)
+    return lines
 
 
 # ---------------------------------------------------------------- leases

@@ -37,6 +37,36 @@ SOURCE_KEYS: dict[str, str] = {
 }
 
 
+# Declared layout of the warehouse tables; every column is nullable in Parquet,
+# the not-null and length rules are enforced by ``quality.check_constraints``.
+WAREHOUSE_SCHEMAS: dict[str, str] = {
+    "dim_waktu": ("id_waktu bigint, tanggal_tagihan date, bulan string, bulan_angka int, kuartal string, "
+                  "tahun_kuartal string, hari string, tahun int"),
+    "dim_tenant": "id_tenant bigint, nama_perusahaan string, sektor_industri string, asal_negara string",
+    "dim_unit_properti": ("id_properti bigint, kode_blok string, tipe_unit string, luas_tanah decimal(10,2), "
+                          "luas_bangunan decimal(10,2), kapasitas_listrik int"),
+    "fact_tagihan_utilitas": ("id_fakta_tagihan bigint, id_waktu bigint, id_tenant bigint, id_properti bigint, "
+                              "pemakaian_listrik decimal(12,2), tagihan_listrik decimal(15,2), "
+                              "pemakaian_air decimal(12,2), tagihan_air decimal(15,2), "
+                              "service_charge decimal(15,2), pajak_pju decimal(15,2), "
+                              "biaya_akhir decimal(15,2), etl_loaded_at timestamp_ntz"),
+}
+
+
+def reset_warehouse(store: TableStore) -> dict[str, str]:
+    """Make every warehouse table current as an empty table of its declared types.
+
+    Also drops the dashboard and summary views of this session.  Earlier
+    versions stay on storage; only the commit log moves.
+    """
+    spark = store.spark
+    empty = {t: spark.createDataFrame([], schema) for t, schema in WAREHOUSE_SCHEMAS.items()}
+    paths = store.replace(empty)
+    for view in (DASHBOARD, *SUMMARY_VIEWS):
+        spark.catalog.dropTempView(view)
+    return paths
+
+
 def store_for(spark: SparkSession, root: str | None = None) -> TableStore:
     return TableStore(spark, root or default_warehouse_root(spark))
 

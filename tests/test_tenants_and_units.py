@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -121,10 +122,15 @@ def test_block_codes(spark):
                    "Blok K-16", "Blok L-1", "Blok L-16", None, None]
 
 
-def test_export_report_round_trips(spark, sf01):
+def test_export_report_round_trips(spark, sf01, scratch):
     dim = jobs.tenant_dim(spark, sf01)
-    lines = jobs.export_report(spark, sf01)
+    target = f"{scratch}/report-{id(dim)}"
+    lines = jobs.export_report(spark, sf01, target)
     rows = lines.collect()
+    files = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(target, files[0]), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[:-1] == [r.line for r in sorted(rows, key=lambda r: r.line_no)]
     numbers = sorted(r.line_no for r in rows)
     assert numbers == list(range(1, len(rows) + 1))
     n = dim.count()

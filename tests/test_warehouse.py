@@ -140,3 +140,13 @@ def test_stream_in_several_batches_equals_batch_summary(spark, sf001, scratch):
     assert len(store.commits().collect()) == 3
     from meterline.plans import jobs
     assert _same(summary, jobs.quarterly_summary(spark, sf001))
+
+
+def test_reset_makes_empty_typed_tables(spark, scratch):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
+    store = TableStore(spark, root)
+    warehouse.reset_warehouse(store)
+    for t, schema in warehouse.WAREHOUSE_SCHEMAS.items():
+        df = store.read(t)
+        assert df.count() == 0
+        assert df.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
