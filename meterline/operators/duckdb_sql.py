@@ -149,3 +149,20 @@ LEFT JOIN (
     GROUP BY export_id
 ) r USING (export_id)
 """
+
+UNIT_TYPE_SUMMARY_SQL = _FACT_CTES + """,
+units AS (
+""" + BUILD_UNIT_DIM_SQL + """
+)
+SELECT d.tahun, u.tipe_unit,
+    count(DISTINCT f.id_properti) AS jumlah_unit,
+    count(*) AS jumlah_transaksi,
+    CAST(sum(f.pemakaian_listrik) AS DECIMAL(25,2)) AS total_pemakaian_listrik,
+    CAST(sum(f.pemakaian_air) AS DECIMAL(25,2)) AS total_pemakaian_air,
+    CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_pendapatan,
+    CAST(sum(f.biaya_akhir) AS DOUBLE) / count(*) AS rata_rata_tagihan
+FROM fact f
+JOIN date_dim d ON d.id_waktu = f.id_waktu
+JOIN units u ON u.id_properti = f.id_properti
+GROUP BY d.tahun, u.tipe_unit
+"""

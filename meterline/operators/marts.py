@@ -193,3 +193,25 @@ def approx_active_tenants(fact: DataFrame, date_dim: DataFrame, rsd: float = 0.0
     return out.select(F.col("tahun").cast("int"), "kuartal", "tahun_kuartal",
                       F.col("jumlah_transaksi").cast("bigint"),
                       F.coalesce("_exact", "_approx").cast("bigint").alias("jumlah_tenant_aktif_approx"))
+
+
+def unit_type_summary(fact: DataFrame, date_dim: DataFrame, unit_dim: DataFrame) -> DataFrame:
+    """Units billed, bills, usage, revenue and mean bill per year and unit type.
+
+    Only fact rows with a date and a registered unit count (the dashboard's
+    unit attributes); the tenant is not consulted.  A NULL type forms its own
+    group.  Fact rows are reduced per (year, unit) before the unit join.
+    """
+    measures = ["pemakaian_listrik", "pemakaian_air", "biaya_akhir"]
+    dated = fact.join(F.broadcast(date_dim.select("id_waktu", "tahun")), "id_waktu")
+    per_unit = _per_key(dated, ["tahun", "id_properti"], measures)
+    typed = per_unit.join(broadcast_if_small(unit_dim.select("id_properti", "tipe_unit")), "id_properti")
+    out = typed.groupBy("tahun", "tipe_unit").agg(
+        F.count(F.lit(1)).alias("jumlah_unit"), F.sum("n").alias("jumlah_transaksi"), *_sums(measures))
+    return out.select(
+        F.col("tahun").cast("int"), "tipe_unit",
+        F.col("jumlah_unit").cast("bigint"), F.col("jumlah_transaksi").cast("bigint"),
+        F.col("pemakaian_listrik").cast(SUM_TYPE).alias("total_pemakaian_listrik"),
+        F.col("pemakaian_air").cast(SUM_TYPE).alias("total_pemakaian_air"),
+        F.col("biaya_akhir").cast(SUM_TYPE).alias("total_pendapatan"),
+        _mean("biaya_akhir", "jumlah_transaksi"))

@@ -275,6 +275,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_revenue(b.fact_rows, b.date_dim, b.tenant_dim, b.unit_dim)
 
 
+def unit_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units billed, bills, usage and revenue per year and unit type."""
+    b = StarBuild(spark, data_dir)
+    return marts.unit_type_summary(b.fact_rows, b.date_dim, b.unit_dim)
+
+
 def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills and approximate distinct tenants per quarter."""
     b = StarBuild(spark, data_dir)

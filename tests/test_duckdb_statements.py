@@ -27,6 +27,7 @@ PAIRS = {
     "lookup_date_key": (jobs.lookup_date_key, sql.LOOKUP_DATE_KEY_SQL),
     "build_fact": (jobs.build_fact, sql.BUILD_FACT_SQL),
     "quarterly_summary": (jobs.quarterly_summary, sql.QUARTERLY_SUMMARY_SQL),
+    "unit_type_summary": (jobs.unit_type_summary, sql.UNIT_TYPE_SUMMARY_SQL),
     "unit_dim": (jobs.unit_dim, sql.BUILD_UNIT_DIM_SQL),
     "trx_id_collisions": (jobs.trx_id_collisions, sql.TRX_ID_COLLISIONS_SQL),
     "late_bills": (jobs.late_bills, sql.LATE_BILLS_SQL),
