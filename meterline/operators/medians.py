@@ -16,10 +16,10 @@ the few located buckets reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 4
@@ -34,8 +34,7 @@ SKETCH_ACCURACY = 10_000
 def _stack_unscaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per non-null value: (measure index, value in ten-thousandths)."""
     items = F.array(*[
-        F.struct(F.lit(i).alias("m"),
-                 (F.col(c).cast(f"decimal(38,{SCALE})") * F.lit(_UNIT)).cast("bigint").alias("u"))
+        F.struct(F.lit(i).alias("m"), _unscaled(c).alias("u"))
         for i, c in enumerate(cols)
     ])
     return (df.select(F.explode(items).alias("v"))
@@ -81,32 +80,47 @@ def _locate(values: DataFrame, targets: list[dict], buckets: int) -> None:
         open_targets = [t for t in open_targets if t["value"] is None]
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS) -> dict[str, Decimal | None]:
+def _unscaled(c: str) -> Column:
+    return (F.col(c).cast(f"decimal(38,{SCALE})") * F.lit(_UNIT)).cast("bigint")
+
+
+def median_stats_columns(cols: Sequence[str]) -> list[Column]:
+    """Aggregates the median search starts from: count, range, quantile window.
+
+    They can be computed by a plain aggregate or observed during another
+    action (``DataFrame.observe``), which saves a pass over the data.
+    """
+    out = []
+    for i, c in enumerate(cols):
+        u = _unscaled(c)
+        out += [F.count(c).alias(f"n{i}"), F.min(u).alias(f"lo{i}"), F.max(u).alias(f"hi{i}"),
+                F.percentile_approx(u, [0.5 - WINDOW, 0.5 + WINDOW], SKETCH_ACCURACY).alias(f"q{i}")]
+    return out
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                  stats: Mapping[str, object] | None = None) -> dict[str, Decimal | None]:
     """Exact median of each column over its non-null values.
 
     The middle value, or for an even count the mean of the two middle values,
     rounded half up to 4 places.  A column without values gives ``None``.
+    ``stats`` are the values of ``median_stats_columns`` when already known.
     The input is read once per pass; pass a materialized DataFrame.
     """
-    values = _stack_unscaled(df, cols)
-    stats = (values.groupBy("m")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("u").alias("lo"), F.max("u").alias("hi"),
-                        F.percentile_approx("u", [0.5 - WINDOW, 0.5 + WINDOW], SKETCH_ACCURACY)
-                        .alias("q"))
-                   .collect())
-    by_m = {r["m"]: r for r in stats}
+    if stats is None:
+        stats = df.agg(*median_stats_columns(cols)).first().asDict()
     targets: list[dict] = []
     for i in range(len(cols)):
-        r = by_m.get(i)
-        if r is None or r["n"] == 0:
+        n = stats[f"n{i}"]
+        if not n:
             continue
-        n = r["n"]
+        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
+        q = stats[f"q{i}"] or [lo, hi]
         for k in sorted({(n + 1) // 2, n // 2 + 1}):
-            targets.append({"m": i, "rank": k, "min": r["lo"], "max": r["hi"],
-                            "lo": r["q"][0], "hi": r["q"][1],
-                            "value": r["lo"] if r["lo"] == r["hi"] else None})
-    _locate(values, targets, buckets)
+            targets.append({"m": i, "rank": k, "min": lo, "max": hi, "lo": q[0], "hi": q[1],
+                            "value": lo if lo == hi else None})
+    if any(t["value"] is None for t in targets):
+        _locate(_stack_unscaled(df, cols), targets, buckets)
 
     out: dict[str, Decimal | None] = {}
     for i, c in enumerate(cols):

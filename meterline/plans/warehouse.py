@@ -93,10 +93,6 @@ def refresh_dashboard(store: TableStore) -> DataFrame:
     return store.read(DASHBOARD).select(*rows.columns)
 
 
-def _materialized(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {t: cleaning.materialize(df) for t, df in tables.items()}
-
-
 def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
                 loaded_at: datetime | None = None) -> DataFrame:
     """Validate, then replace the four warehouse tables and rebuild the dashboard.
@@ -107,7 +103,9 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
     has one ``loaded`` row per table.
     """
     store = store_for(spark, root)
-    tables = _materialized(StarBuild(spark, data_dir, loaded_at).tables())
+    # The built tables read stored stages (clean bills, dimensions, numbered
+    # fact), so validating and then writing them does not rebuild them.
+    tables = StarBuild(spark, data_dir, loaded_at).tables()
     bad = validation_report(tables).collect()
     if bad:
         return spark.createDataFrame(
@@ -123,7 +121,7 @@ def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None =
                          loaded_at: datetime | None = None) -> DataFrame:
     """Write the built tables, read each back and compare row counts."""
     store = store_for(spark, root)
-    tables = _materialized(StarBuild(spark, data_dir, loaded_at).tables())
+    tables = StarBuild(spark, data_dir, loaded_at).tables()
     expected = {t: tables[t].count() for t in WAREHOUSE_TABLES}
     store.replace({t: tables[t] for t in WAREHOUSE_TABLES})
     stored = {t: store.count(t) for t in WAREHOUSE_TABLES}
