@@ -133,12 +133,6 @@ def exact_medians(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUC
     return out
 
 
-def column_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
-    """Number of non-null values of each column, in one aggregate."""
-    row = df.agg(*[F.count(c).alias(c) for c in cols]).first()
-    return {c: int(row[c]) for c in cols}
-
-
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate medians from mergeable quantile sketches.
 

@@ -32,9 +32,6 @@ NON_NEGATIVE: frozenset[str] = frozenset({"pemakaian_listrik", "pemakaian_air"})
 FACT_FOREIGN_KEYS: tuple[tuple[str, str], ...] = (
     ("id_waktu", "dim_waktu"), ("id_tenant", "dim_tenant"), ("id_properti", "dim_unit_properti"))
 
-VIOLATION_SCHEMA = "table_name string, rule string, bad_rows bigint"
-
-
 def _row_rules(columns: Sequence[str]) -> list[tuple[str, Column]]:
     """(rule name, 'row breaks it' predicate) for the per-row rules of a table."""
     rules: list[tuple[str, Column]] = []
@@ -48,8 +45,8 @@ def _row_rules(columns: Sequence[str]) -> list[tuple[str, Column]]:
     return rules
 
 
-def row_rule_flags(table: str, df: DataFrame) -> list[tuple[str, Column]]:
-    """Per-row rules of ``table``, for flagging rows (see the quarantine load)."""
+def row_rule_flags(df: DataFrame) -> list[tuple[str, Column]]:
+    """Per-row rules for the columns of ``df``, for flagging rows (see the quarantine load)."""
     return _row_rules(df.columns)
 
 

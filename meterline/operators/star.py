@@ -19,7 +19,6 @@ TENANT_ATTRIBUTES: tuple[str, ...] = ("nama_perusahaan", "sektor_industri", "asa
 UNIT_ATTRIBUTES: tuple[str, ...] = (
     "kode_blok", "tipe_unit", "luas_tanah", "luas_bangunan", "kapasitas_listrik")
 FACT_KEYS: tuple[str, ...] = ("id_waktu", "id_tenant", "id_properti")
-FACT_COLUMNS: tuple[str, ...] = ("id_fakta_tagihan", *FACT_KEYS, *FACT_MEASURES, "etl_loaded_at")
 
 # Largest dimension broadcast to the fact side after a row-count check.
 BROADCAST_MAX_ROWS = 500_000

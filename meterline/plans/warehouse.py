@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, marts, quality, star
-from meterline.plans.jobs import StarBuild, run_timestamp
+from meterline.plans.jobs import StarBuild
 from meterline.plans.store import TableStore, new_version
 from meterline.sources.storage import default_warehouse_root
 
 WAREHOUSE_TABLES: tuple[str, ...] = ("dim_waktu", "dim_tenant", "dim_unit_properti",
                                      "fact_tagihan_utilitas")
-DIMENSIONS: tuple[str, ...] = WAREHOUSE_TABLES[:3]
 FACT = "fact_tagihan_utilitas"
 DASHBOARD = "mvw_dashboard"
 QUARANTINE = "quarantine"
@@ -133,7 +132,7 @@ def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None =
 
 def _flag(df: DataFrame, table: str, unique: tuple[str, ...]) -> DataFrame:
     """Add ``_reasons``: every row rule the row breaks, plus shared duplicated keys."""
-    reasons = [F.when(pred, F.lit(name)) for name, pred in quality.row_rule_flags(table, df)]
+    reasons = [F.when(pred, F.lit(name)) for name, pred in quality.row_rule_flags(df)]
     out = df
     for col in unique:
         dup = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
@@ -226,18 +225,6 @@ def register_summary_views(store: TableStore) -> DataFrame:
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def ensure_loaded(spark: SparkSession, data_dir: str, root: str | None = None) -> TableStore:
-    """The store, after a full reload when it has no committed warehouse yet."""
-    store = store_for(spark, root)
-    if not set(WAREHOUSE_TABLES) <= set(store.current_paths()):
-        full_reload(spark, data_dir, root)
-    return store
-
-
-def default_loaded_at() -> datetime:
-    return run_timestamp()
-
-
 # ---------------------------------------------------------------- jobs over a data folder
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import re
+from collections import defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import marts, quality, star
+from meterline.operators import marts, quality
 from meterline.plans import jobs
 
 
@@ -129,7 +130,6 @@ def test_footer_reconcile_brute_force(spark, odd):
     lines = defaultdict(dict)
     for r in bills:
         lines[r["export_id"]][r["line_no"]] = r
-    import re
     for e, by_line in lines.items():
         data = {n for n, r in by_line.items() if r["tenant_id"] is not None}
         last = max(data) if data else 0

@@ -75,9 +75,7 @@ def test_merging_batches_equals_merging_all(spark, sf01):
     ids = sorted(r[0] for r in records.select("export_id").distinct().collect())
     master = None
     for e in ids:
-        master = tenants.merge_tenant_batch(master, shaped.where(F.col("export_id") == e)
-                                            if "export_id" in shaped.columns else
-                                            shaped.where(F.col("_o_export_id") == e))
+        master = tenants.merge_tenant_batch(master, shaped.where(F.col("_o_export_id") == e))
     again = tenants.merge_tenant_batch(master, shaped.where(F.col("_o_export_id") == ids[-1]))
     whole = tenants.tenant_master_merge(records)
     cols = list(tenants.MASTER_COLUMNS)

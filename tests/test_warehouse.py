@@ -7,7 +7,6 @@ import shutil
 import tempfile
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import quality, star
