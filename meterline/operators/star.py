@@ -34,6 +34,46 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
+# A key holding more than this share of the fact rows is joined separately.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding more than ``share`` of the rows; at most ``1 / share`` of them.
+
+    Counting per key uses map-side partial aggregation, so the hot keys
+    themselves cost nothing extra to count.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    limit = int(1 / share) + 1
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > F.lit(share * total)).limit(limit))
+    return [r[key] for r in counts.collect()]
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Join fact rows to a dimension with unique ``key`` values, safe under key skew.
+
+    A dimension of at most ``max_rows`` rows is broadcast.  A larger one is
+    joined by shuffle, except for hot keys (more than ``share`` of the fact
+    rows, so at most ``1 / share`` keys): their dimension rows are broadcast
+    to the fact rows that carry them, so no single task receives a hot key's
+    rows whether or not adaptive skew handling is on.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(*hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = fact.where(F.coalesce(~is_hot, F.lit(True))).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def build_date_dim(clean: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """One row per bill date that occurs, keyed 1..n by first appearance.
 
@@ -103,16 +143,16 @@ def join_dimensions(fact: DataFrame, date_dim: DataFrame | None = None,
     """Inner-join fact rows to only the dimensions given.
 
     A fact row without a match in any given dimension drops out.  The date
-    dimension is broadcast (bounded by the calendar); the others are
-    broadcast only after a size check.
+    dimension is broadcast (bounded by the calendar); the others go through
+    ``join_dimension`` (broadcast after a size check, else a skew-safe shuffle).
     """
     out = fact
     if date_dim is not None:
         out = out.join(F.broadcast(date_dim), "id_waktu")
     if tenant_dim is not None:
-        out = out.join(broadcast_if_small(tenant_dim), "id_tenant")
+        out = join_dimension(out, tenant_dim, "id_tenant")
     if unit_dim is not None:
-        out = out.join(broadcast_if_small(unit_dim), "id_properti")
+        out = join_dimension(out, unit_dim, "id_properti")
     return out
 
 

@@ -171,8 +171,10 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
     fact_flagged = _flag(fact, FACT, ())
     for key, dim_name in quality.FACT_FOREIGN_KEYS:
         keys = loaded_dims[dim_name].select(key).withColumn(f"_hit_{key}", F.lit(True))
-        keys = F.broadcast(keys) if dim_name == "dim_waktu" else star.broadcast_if_small(keys)
-        fact_flagged = fact_flagged.join(keys, key, "left")
+        if dim_name == "dim_waktu":
+            fact_flagged = fact_flagged.join(F.broadcast(keys), key, "left")
+        else:
+            fact_flagged = star.join_dimension(fact_flagged, keys, key, "left")
     orphan = [F.when(F.col(k).isNotNull() & F.col(f"_hit_{k}").isNull(), F.lit(f"orphan:{k}"))
               for k, _ in quality.FACT_FOREIGN_KEYS]
     fact_flagged = cleaning.materialize(fact_flagged.withColumn(

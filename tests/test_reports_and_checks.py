@@ -160,3 +160,19 @@ def test_cleaning_report_counts(spark, sf01):
         "duplicate_bills", "negative_electricity", "null_electricity", "null_water",
         "null_service_charge", "median_electricity", "median_water", "median_service_charge",
         "capped_electricity", "fact_rows"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_safe_join_equals_plain_join(spark, how):
+    from meterline.operators import star
+
+    # One tenant holds a third of the rows; some rows have no or an unknown tenant.
+    rows = [(1, i) for i in range(300)] + [(i % 50 + 2, i) for i in range(560)] + \
+           [(None, i) for i in range(20)] + [(999, i) for i in range(20)]
+    fact = spark.createDataFrame(rows, "id_tenant bigint, v bigint")
+    dim = spark.createDataFrame([(i, f"t{i}") for i in range(1, 60)], "id_tenant bigint, name string")
+    split = star.join_dimension(fact, dim, "id_tenant", how, max_rows=10)
+    plain = fact.join(dim, "id_tenant", how)
+    assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert 1 in star.hot_keys(fact, "id_tenant")
+    assert star.hot_keys(fact, "id_tenant", share=0.2) == [1]
