@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from meterline.operators import cleaning
+from meterline.operators import cleaning, tenants
 from meterline.operators.serial import with_serial_id
 from meterline.operators.star import broadcast_if_small
 from meterline.plans.jobs import StarBuild
 from meterline.plans.store import TableStore, new_version
 from meterline.plans.warehouse import quarantine_load, warehouse_root_for
-from meterline.sources import tables
+from meterline.sources import reports, tables
 from meterline.streaming.bills import CURRENT_COLUMNS, parsed_bills
 
 DONE_SCHEMA = "export_id bigint, received_at timestamp, batch string"
@@ -85,21 +85,17 @@ class StagedLoad:
             batches: int = 8, stop_after: int | None = None) -> bool:
         """Take pending files batch by batch; ``stop_after`` stops early (for drills).
 
-        Returns True once every file is taken.
+        Pending files are ranked by arrival once per call, then taken in
+        consecutive groups.  Returns True once every file is taken.
         """
-        pending = self.pending(log)
-        n = pending.count()
+        ordered = with_serial_id(self.pending(log), ["received_at", "export_id"], "_arrival")
+        n = ordered.count()
         size = max(1, math.ceil(n / batches))
-        taken = 0
-        while n > 0:
+        group = ((F.col("_arrival") - 1) / size).cast("bigint")
+        for taken, b in enumerate(range(math.ceil(n / size) if n else 0)):
             if stop_after is not None and taken >= stop_after:
                 return False
-            ordered = with_serial_id(pending, ["received_at", "export_id"], "_arrival")
-            files = ordered.where(F.col("_arrival") <= size).drop("_arrival")
-            self.stage_batch(files, bill_rows, tenant_lines)
-            taken += 1
-            pending = self.pending(log)
-            n = pending.count()
+            self.stage_batch(ordered.where(group == b).drop("_arrival"), bill_rows, tenant_lines)
         return True
 
 
@@ -192,3 +188,45 @@ def bill_upsert_by_trx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all bill export files of a data folder into a fresh stored bill table."""
     root = f"{warehouse_root_for(spark, data_dir)}/bill-upsert-{uuid.uuid4().hex[:8]}"
     return upsert_bill_exports(spark, data_dir, root)
+
+
+# ---------------------------------------------------------------- tenant master
+
+
+MASTER = "tenant_master"
+
+
+def merge_tenant_exports(spark: SparkSession, data_dir: str, root: str, batches: int = 8) -> DataFrame:
+    """Merge every tenant export, in export order, into a stored tenant master.
+
+    Exports are merged in up to ``batches`` consecutive groups (one export per
+    merge when there are at most that many); each merge writes a new version
+    of the stored master.  The result equals ``tenant_master_merge`` over all
+    records, because a later record always wins.
+    """
+    store = TableStore(spark, root)
+    records = tenants.tenant_records_for_merge(reports.read_tenant_report(tables.tenant_lines(spark, data_dir)))
+    exports = records.select(F.col("_o_export_id").alias("export_id")).distinct()
+    ranked = with_serial_id(exports, ["export_id"], "_n")
+    total = ranked.count()
+    size = max(1, math.ceil(total / batches))
+    groups = ranked.select(F.col("export_id").alias("_o_export_id"),
+                           ((F.col("_n") - 1) / size).cast("int").alias("_g"))
+    tagged = records.join(broadcast_if_small(groups), "_o_export_id")
+    for g in range(math.ceil(total / size) if total else 0):
+        try:
+            current = store.read(MASTER)
+        except KeyError:
+            current = None
+        batch = tagged.where(F.col("_g") == g).drop("_g")
+        store.replace({MASTER: tenants.merge_tenant_batch(current, batch)}, new_version())
+    if total == 0:
+        return spark.createDataFrame([], "tenant_id bigint, nama_perusahaan string, sektor_industri string, "
+                                         "asal_negara string, first_export_id bigint, last_export_id bigint")
+    return store.read(MASTER).select(*tenants.MASTER_COLUMNS)
+
+
+def tenant_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the tenant exports of a data folder into a fresh stored tenant master."""
+    root = f"{warehouse_root_for(spark, data_dir)}/tenant-master-{uuid.uuid4().hex[:8]}"
+    return merge_tenant_exports(spark, data_dir, root)

@@ -140,3 +140,14 @@ def test_export_report_round_trips(spark, sf01, scratch):
         title_lines=len(jobs.TENANT_REPORT_TITLES),
         fields=("id_tenant", "nama_perusahaan", "sektor_industri", "asal_negara"))
     assert sorted(back.drop("export_id", "line_no").collect()) == sorted(dim.collect())
+
+
+def test_stored_master_merged_per_export(spark, sf01, scratch):
+    from meterline.plans import staged
+    from meterline.plans.store import TableStore
+
+    root = f"{scratch}/master-{id(spark)}"
+    merged = staged.merge_tenant_exports(spark, sf01, root)
+    assert sorted(merged.collect()) == sorted(jobs.tenant_master(spark, sf01).collect())
+    n_exports = jobs.tenant_records(spark, sf01).select("export_id").distinct().count()
+    assert len(TableStore(spark, root).commits().collect()) == min(n_exports, 8)
