@@ -134,15 +134,18 @@ def render_report(spark: SparkSession, df: DataFrame, order_by: Sequence[str],
     return head_df.unionByName(data).unionByName(tail)
 
 
-def write_report_file(report: DataFrame, path: str) -> None:
-    """Write report lines as one UTF-8 text file under ``path``.
-
-    A report is a single file, so the final write runs in one task; every
-    step before it (parsing, quoting, numbering) stays distributed.
+def write_report_file(report: DataFrame, path: str, parts: int = 1) -> None:
+    """Write report lines as UTF-8 text under ``path``, in line order.
+
+    With ``parts=1`` the report is one file, which means the final write runs
+    in one task (every step before it stays distributed).  For very large
+    reports pass ``parts > 1``: lines are range-partitioned by number, so the
+    part files, taken in name order, hold consecutive lines and concatenate
+    to the same report.
     """
-    (report.repartition(1)
-           .sortWithinPartitions("line_no")
-           .select("line")
-           .write.mode("errorifexists")
-           .option("lineSep", "\n")
-           .text(path))
+    ordered = (report.repartitionByRange(parts, "line_no") if parts > 1 else report.repartition(1))
+    (ordered.sortWithinPartitions("line_no")
+            .select("line")
+            .write.mode("errorifexists")
+            .option("lineSep", "\n")
+            .text(path))

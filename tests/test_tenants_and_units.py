@@ -151,3 +151,13 @@ def test_stored_master_merged_per_export(spark, sf01, scratch):
     assert sorted(merged.collect()) == sorted(jobs.tenant_master(spark, sf01).collect())
     n_exports = jobs.tenant_records(spark, sf01).select("export_id").distinct().count()
     assert len(TableStore(spark, root).commits().collect()) == min(n_exports, 8)
+
+
+def test_report_in_ordered_parts(spark, scratch):
+    lines = spark.createDataFrame([(i, f"line {i}") for i in range(1, 501)], "line_no int, line string")
+    target = f"{scratch}/parts-{id(lines)}"
+    reports.write_report_file(lines, target, parts=4)
+    files = sorted(f for f in os.listdir(target) if f.startswith("part-"))
+    assert len(files) > 1
+    text = "".join(open(os.path.join(target, f), encoding="utf-8").read() for f in files)
+    assert text.split("\n")[:-1] == [f"line {i}" for i in range(1, 501)]
