@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import marts, quality
+from meterline.operators import marts, quality, star
 from meterline.plans import jobs
 
 
@@ -164,8 +164,6 @@ def test_cleaning_report_counts(spark, sf01):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_skew_safe_join_equals_plain_join(spark, how):
-    from meterline.operators import star
-
     # One tenant holds a third of the rows; some rows have no or an unknown tenant.
     rows = [(1, i) for i in range(300)] + [(i % 50 + 2, i) for i in range(560)] + \
            [(None, i) for i in range(20)] + [(999, i) for i in range(20)]
@@ -176,3 +174,31 @@ def test_skew_safe_join_equals_plain_join(spark, how):
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
     assert 1 in star.hot_keys(fact, "id_tenant")
     assert star.hot_keys(fact, "id_tenant", share=0.2) == [1]
+
+
+def test_dashboard_and_joins_brute_force(spark, built):
+    b, fact, date_dim, tenant_dim, unit_dim = built
+    stamped = b.fact().collect()
+    dates = {r.id_waktu: r for r in date_dim.collect()}
+    tenants_ = {r.id_tenant: r for r in tenant_dim.collect()}
+    units_ = {r.id_properti: r for r in unit_dim.collect()}
+    both = [r for r in stamped if r.id_waktu in dates and r.id_tenant in tenants_]
+    full = [r for r in both if r.id_properti in units_]
+    joined = star.sector_rows(b.fact(), date_dim, tenant_dim).collect()
+    assert sorted(r.id_fakta_tagihan for r in joined) == sorted(r.id_fakta_tagihan for r in both)
+    sample = {r.id_fakta_tagihan: r for r in joined}
+    for r in both[:200]:
+        j = sample[r.id_fakta_tagihan]
+        assert (j.tanggal_tagihan, j.nama_perusahaan, j.biaya_akhir) == \
+            (dates[r.id_waktu].tanggal_tagihan, tenants_[r.id_tenant].nama_perusahaan, r.biaya_akhir)
+    dash = star.dashboard(b.fact(), date_dim, tenant_dim, unit_dim)
+    assert dash.count() == len(full)
+    assert "id_tenant" not in dash.columns and len(dash.columns) == 23
+    want = defaultdict(lambda: [0, Decimal(0)])
+    for r in full:
+        d = dates[r.id_waktu]
+        want[(d.tahun, d.kuartal, d.bulan_angka)][0] += 1
+        want[(d.tahun, d.kuartal, d.bulan_angka)][1] += r.biaya_akhir
+    got = {(r.tahun, r.kuartal, r.bulan_angka): [r.jumlah_transaksi, r.total_pendapatan]
+           for r in marts.monthly_revenue(fact, date_dim, tenant_dim, unit_dim).collect()}
+    assert got == dict(want)
