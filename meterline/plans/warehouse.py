@@ -130,7 +130,7 @@ def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None =
 # ---------------------------------------------------------------- quarantine
 
 
-def _flag(df: DataFrame, table: str, unique: tuple[str, ...]) -> DataFrame:
+def _flag(df: DataFrame, unique: tuple[str, ...]) -> DataFrame:
     """Add ``_reasons``: every row rule the row breaks, plus shared duplicated keys."""
     reasons = [F.when(pred, F.lit(name)) for name, pred in quality.row_rule_flags(df)]
     out = df
@@ -163,12 +163,12 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
     build = build or StarBuild(spark, data_dir, loaded_at)
     dims = {"dim_waktu": build.date_dim, "dim_tenant": build.tenant_dim,
             "dim_unit_properti": build.unit_dim}
-    flagged = {t: cleaning.materialize(_flag(df, t, quality.UNIQUE_COLUMNS[t]))
+    flagged = {t: cleaning.materialize(_flag(df, quality.UNIQUE_COLUMNS[t]))
                for t, df in dims.items()}
     loaded_dims = {t: f.where(F.size("_reasons") == 0).drop("_reasons") for t, f in flagged.items()}
 
     fact = build.unstamped_fact().drop("etl_loaded_at")
-    fact_flagged = _flag(fact, FACT, ())
+    fact_flagged = _flag(fact, ())
     for key, dim_name in quality.FACT_FOREIGN_KEYS:
         keys = loaded_dims[dim_name].select(key).withColumn(f"_hit_{key}", F.lit(True))
         if dim_name == "dim_waktu":
