@@ -166,3 +166,17 @@ JOIN date_dim d ON d.id_waktu = f.id_waktu
 JOIN units u ON u.id_properti = f.id_properti
 GROUP BY d.tahun, u.tipe_unit
 """
+
+UNIT_OCCUPANCY_SQL = _FACT_CTES + """,
+units AS (
+""" + BUILD_UNIT_DIM_SQL + """
+)
+SELECT u.tipe_unit,
+    count(*) AS jumlah_unit,
+    count(b.id_properti) AS unit_terisi,
+    count(*) - count(b.id_properti) AS unit_kosong,
+    CAST(count(b.id_properti) AS DOUBLE) / count(*) AS rasio_hunian
+FROM units u
+LEFT JOIN (SELECT DISTINCT id_properti FROM fact WHERE id_properti IS NOT NULL) b USING (id_properti)
+GROUP BY u.tipe_unit
+"""

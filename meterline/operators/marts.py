@@ -215,3 +215,21 @@ def unit_type_summary(fact: DataFrame, date_dim: DataFrame, unit_dim: DataFrame)
         F.col("pemakaian_air").cast(SUM_TYPE).alias("total_pemakaian_air"),
         F.col("biaya_akhir").cast(SUM_TYPE).alias("total_pendapatan"),
         _mean("biaya_akhir", "jumlah_transaksi"))
+
+
+def unit_occupancy(fact: DataFrame, unit_dim: DataFrame) -> DataFrame:
+    """Registered units, units with at least one bill, vacant units and occupancy per unit type.
+
+    A unit counts as occupied when any fact row names it, over the whole
+    period.  The fact side is reduced to its distinct unit ids (partial
+    aggregation) before it meets the unit register.
+    """
+    billed = (fact.where(F.col("id_properti").isNotNull()).select("id_properti").distinct()
+                  .withColumn("_billed", F.lit(True)))
+    flagged = unit_dim.select("id_properti", "tipe_unit").join(billed, "id_properti", "left")
+    out = flagged.groupBy("tipe_unit").agg(
+        F.count(F.lit(1)).alias("jumlah_unit"), F.count_if(F.col("_billed")).alias("unit_terisi"))
+    return out.select(
+        "tipe_unit", F.col("jumlah_unit").cast("bigint"), F.col("unit_terisi").cast("bigint"),
+        (F.col("jumlah_unit") - F.col("unit_terisi")).cast("bigint").alias("unit_kosong"),
+        (F.col("unit_terisi").cast("double") / F.col("jumlah_unit")).alias("rasio_hunian"))

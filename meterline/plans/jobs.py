@@ -281,6 +281,12 @@ def unit_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.unit_type_summary(b.fact_rows, b.date_dim, b.unit_dim)
 
 
+def unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered, occupied and vacant units and the occupancy ratio per unit type."""
+    b = StarBuild(spark, data_dir)
+    return marts.unit_occupancy(b.fact_rows, b.unit_dim)
+
+
 def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills and approximate distinct tenants per quarter."""
     b = StarBuild(spark, data_dir)

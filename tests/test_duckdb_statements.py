@@ -28,6 +28,7 @@ PAIRS = {
     "build_fact": (jobs.build_fact, sql.BUILD_FACT_SQL),
     "quarterly_summary": (jobs.quarterly_summary, sql.QUARTERLY_SUMMARY_SQL),
     "unit_type_summary": (jobs.unit_type_summary, sql.UNIT_TYPE_SUMMARY_SQL),
+    "unit_occupancy": (jobs.unit_occupancy, sql.UNIT_OCCUPANCY_SQL),
     "unit_dim": (jobs.unit_dim, sql.BUILD_UNIT_DIM_SQL),
     "trx_id_collisions": (jobs.trx_id_collisions, sql.TRX_ID_COLLISIONS_SQL),
     "late_bills": (jobs.late_bills, sql.LATE_BILLS_SQL),
