@@ -149,3 +149,32 @@ def test_reset_makes_empty_typed_tables(spark, scratch):
         df = store.read(t)
         assert df.count() == 0
         assert df.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+
+
+def test_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
+    src = tempfile.mkdtemp(prefix="src-", dir=scratch)
+    run = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    rows = spark.read.parquet(f"{sf001}/bill_rows.parquet")
+    cut = sorted(r[0] for r in rows.select("export_id").distinct().collect())[len(
+        rows.select("export_id").distinct().collect()) // 2]
+    parts = [rows.where(F.col("export_id") < cut), rows.where(F.col("export_id") >= cut)]
+
+    def add(i):
+        parts[i].coalesce(1).write.parquet(f"{src}/stage{i}")
+        name = next(f for f in os.listdir(f"{src}/stage{i}") if f.endswith(".parquet"))
+        shutil.copy(f"{src}/stage{i}/{name}", f"{src}/bill_rows_{i}.parquet")
+
+    add(0)
+    first = streams.ingest_current_bills(spark, src, f"{run}/log", pattern="bill_rows_*.parquet",
+                                         checkpoint=f"{run}/checkpoint")
+    epochs_after_first = len([d for d in os.listdir(f"{run}/log") if d.startswith("epoch=")])
+    add(1)
+    second = streams.ingest_current_bills(spark, src, f"{run}/log", pattern="bill_rows_*.parquet",
+                                          checkpoint=f"{run}/checkpoint")
+    epochs = len([d for d in os.listdir(f"{run}/log") if d.startswith("epoch=")])
+    assert epochs == epochs_after_first + 1
+    from meterline.plans import jobs
+    from meterline.operators import cleaning
+    batch = cleaning.parse_mixed_dates(jobs.latest_records(spark, sf001)).select(*streams.CURRENT_COLUMNS)
+    assert _same(second, batch)
+    assert first.count() < second.count()
