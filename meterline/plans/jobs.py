@@ -10,6 +10,7 @@ from the operators with the estate's default rules.  Jobs that write
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,8 +153,8 @@ def unit_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 class StarBuild:
     """The built (not yet stored) warehouse tables of one run.
 
-    Clean bills are computed once and materialized; the date dimension and
-    the fact are derived from them.
+    Clean bills are computed and stored once; the dimensions and the fact are
+    built from them on first use, so a report pays only for what it reads.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, loaded_at: datetime | None = None,
@@ -164,17 +165,34 @@ class StarBuild:
         self.data_dir = data_dir
         self.loaded_at = loaded_at or run_timestamp()
         bills = bills if bills is not None else tables.bill_rows(spark, data_dir)
-        tenant_text = tenant_text if tenant_text is not None else tables.tenant_lines(spark, data_dir)
-        register = register if register is not None else tables.unit_register(spark, data_dir)
+        self._tenant_text = tenant_text
+        self._register = register
         self.clean = cleaning.clean_bills(reports.read_bill_export(bills))
-        # Both dimensions are read by several joins and size checks: store them once.
-        self.date_dim = store_stage(star.build_date_dim(self.clean), "date-dim")
-        self.tenant_dim = store_stage(tenants.build_tenant_dim(
-            tenants.tenant_master_merge(reports.read_tenant_report(tenant_text))), "tenant-dim")
-        self.unit_dim = units.build_unit_dim(register)
-        self.fact_rows = star.build_fact(self.clean, self.date_dim)
         self._stamped: DataFrame | None = None
 
+    @cached_property
+    def date_dim(self) -> DataFrame:
+        # Read by several joins: stored once.
+        return store_stage(star.build_date_dim(self.clean), "date-dim")
+
+    @cached_property
+    def tenant_dim(self) -> DataFrame:
+        text = self._tenant_text if self._tenant_text is not None else tables.tenant_lines(
+            self.spark, self.data_dir)
+        # Read by size checks and joins: stored once.
+        return store_stage(tenants.build_tenant_dim(
+            tenants.tenant_master_merge(reports.read_tenant_report(text))), "tenant-dim")
+
+    @cached_property
+    def unit_dim(self) -> DataFrame:
+        register = self._register if self._register is not None else tables.unit_register(
+            self.spark, self.data_dir)
+        return units.build_unit_dim(register)
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        return star.build_fact(self.clean, self.date_dim)
+
     def unstamped_fact(self) -> DataFrame:
         """Fact rows with the load time but without serial ids (for summaries)."""
         return self.fact_rows.withColumn(
