@@ -18,12 +18,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     An unset folder is placed under the SQL warehouse folder, which every
     executor can reach; a machine-local temporary folder is never used.
+    Sessions without a SparkContext (Spark Connect) read the setting only.
     """
-    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return conf or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(conf)
