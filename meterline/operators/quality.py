@@ -223,3 +223,39 @@ def metric_table(metrics: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             F.lit(name).alias("metric"), F.col("_c0").cast("decimal(38,4)").alias("value"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# A reading this many times above (or below) its unit's typical month is flagged.
+ANOMALY_FACTOR = 3
+ANOMALY_MEASURES: tuple[str, ...] = ("pemakaian_listrik", "pemakaian_air")
+
+
+def usage_anomalies(bills: DataFrame, factor: float = ANOMALY_FACTOR,
+                    measures: Sequence[str] = ANOMALY_MEASURES, accuracy: int = 10_000) -> DataFrame:
+    """Bills whose reading is far from the same unit's typical month.
+
+    ``bills`` are deduplicated, parsed bills before imputation and capping
+    (so outliers are still visible).  A unit's typical reading is its median
+    from a mergeable quantile sketch (rank error ``1 / accuracy``), computed
+    with partial aggregation, so a unit holding many bills costs no more
+    than others.  One row per flagged (bill, measure): readings above
+    ``factor`` times the typical value or below it divided by ``factor``.
+    """
+    from meterline.operators.star import join_dimension
+
+    typical = bills.where(F.col("properti_id").isNotNull()).groupBy("properti_id").agg(
+        *[F.percentile_approx(m, 0.5, accuracy).alias(f"_typ_{m}") for m in measures])
+    joined = join_dimension(bills.where(F.col("properti_id").isNotNull()), typical, "properti_id")
+    rows = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_typ_{m}").alias("typical"))
+        for m in measures])
+    stacked = joined.select("trx_id", "properti_id", "tanggal", F.explode(rows).alias("r")).select(
+        "trx_id", "properti_id", "tanggal", "r.measure", "r.value", "r.typical")
+    ratio = (F.col("value") / F.col("typical")).cast("double")
+    flagged = stacked.where((F.col("typical") > 0) & F.col("value").isNotNull()
+                            & ((ratio > factor) | (ratio < 1.0 / factor)))
+    return flagged.select(
+        "trx_id", "properti_id", "tanggal", "measure",
+        F.col("value").cast("decimal(18,4)").alias("value"),
+        F.col("typical").cast("decimal(18,4)").alias("typical"),
+        ratio.alias("ratio"))

@@ -357,6 +357,14 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.metric_table(metrics)
 
 
+def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills whose electricity or water reading is far from the unit's typical month."""
+    from meterline.operators import quality
+
+    bills = cleaning.materialize(cleaning.parse_mixed_dates(repaired_records(spark, data_dir)))
+    return quality.usage_anomalies(bills)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of the four built warehouse tables."""
     from meterline.operators import quality

@@ -202,3 +202,35 @@ def test_dashboard_and_joins_brute_force(spark, built):
     got = {(r.tahun, r.kuartal, r.bulan_angka): [r.jumlah_transaksi, r.total_pendapatan]
            for r in marts.monthly_revenue(fact, date_dim, tenant_dim, unit_dim).collect()}
     assert got == dict(want)
+
+
+def test_usage_anomalies_against_unit_values(spark, sf001):
+    found = jobs.usage_anomalies(spark, sf001).collect()
+    assert found
+    bills = jobs.repaired_records(spark, sf001).collect()
+    per_unit = defaultdict(lambda: defaultdict(list))
+    for b in bills:
+        if b.properti_id is not None:
+            for m in ("pemakaian_listrik", "pemakaian_air"):
+                if getattr(b, m) is not None:
+                    per_unit[b.properti_id][m].append(getattr(b, m))
+    for r in found:
+        assert r.ratio > 3 or r.ratio < 1 / 3
+        values = sorted(per_unit[r.properti_id][r.measure])
+        assert r.typical in values and r.value in values
+        n = len(values)
+        rank = values.index(r.typical) + 1
+        last = n - values[::-1].index(r.typical)
+        assert rank - 1 <= n / 2 + 1 and last + 1 >= n / 2 - 1
+    flagged = {(r.trx_id, r.measure) for r in found}
+    for b in bills[:2000]:
+        if b.properti_id is None:
+            continue
+        for m in ("pemakaian_listrik", "pemakaian_air"):
+            v = getattr(b, m)
+            vals = sorted(per_unit[b.properti_id][m])
+            if v is None or not vals:
+                continue
+            lo, hi = vals[(len(vals) - 1) // 2], vals[len(vals) // 2]
+            if lo > 0 and (v > 3 * hi or v < lo / 3):
+                assert (b.trx_id, m) in flagged
