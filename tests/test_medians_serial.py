@@ -51,9 +51,11 @@ def test_approx_medians_within_rank_bound(spark, sf01):
         n = len(vals)
         assert approx[c].n == n
         m = approx[c].median
-        lo = sum(1 for v in vals if v < m) + 1
-        hi = sum(1 for v in vals if v <= m)
-        assert any(abs(r - n / 2) <= 0.01 * n + 1 for r in (lo, hi, min(max(n // 2, lo), hi)))
+        first = sum(1 for v in vals if v < m) + 1
+        last = sum(1 for v in vals if v <= m)
+        bound = 0.01 * n + 1
+        assert first <= last, "the median must be a value of the column"
+        assert max(first, n / 2 - bound) <= min(last, n / 2 + bound)
 
 
 def test_serial_ids_are_gap_free_and_ordered(spark):
