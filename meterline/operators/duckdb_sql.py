@@ -180,3 +180,22 @@ FROM units u
 LEFT JOIN (SELECT DISTINCT id_properti FROM fact WHERE id_properti IS NOT NULL) b USING (id_properti)
 GROUP BY u.tipe_unit
 """
+
+CAPACITY_PRESSURE_SQL = _FACT_CTES + """,
+units AS (
+""" + BUILD_UNIT_DIM_SQL + """
+),
+per_month AS (
+    SELECT f.id_properti, d.tahun, d.bulan_angka, sum(f.pemakaian_listrik) AS pemakaian_listrik,
+        max(day(last_day(d.tanggal_tagihan))) AS days
+    FROM fact f JOIN date_dim d ON d.id_waktu = f.id_waktu
+    GROUP BY f.id_properti, d.tahun, d.bulan_angka
+)
+SELECT p.id_properti, u.kode_blok, u.tipe_unit, u.kapasitas_listrik, p.tahun, p.bulan_angka,
+    CAST(p.pemakaian_listrik AS DECIMAL(25,2)) AS pemakaian_listrik,
+    CAST(u.kapasitas_listrik AS DOUBLE) / 1000 * 24 * p.days AS maks_kwh,
+    CAST(p.pemakaian_listrik AS DOUBLE) / (CAST(u.kapasitas_listrik AS DOUBLE) / 1000 * 24 * p.days) AS faktor_beban
+FROM per_month p JOIN units u USING (id_properti)
+WHERE u.kapasitas_listrik > 0
+  AND CAST(p.pemakaian_listrik AS DOUBLE) / (CAST(u.kapasitas_listrik AS DOUBLE) / 1000 * 24 * p.days) > 1
+"""

@@ -233,3 +233,32 @@ def unit_occupancy(fact: DataFrame, unit_dim: DataFrame) -> DataFrame:
         "tipe_unit", F.col("jumlah_unit").cast("bigint"), F.col("unit_terisi").cast("bigint"),
         (F.col("jumlah_unit") - F.col("unit_terisi")).cast("bigint").alias("unit_kosong"),
         (F.col("unit_terisi").cast("double") / F.col("jumlah_unit")).alias("rasio_hunian"))
+
+
+def capacity_pressure(fact: DataFrame, date_dim: DataFrame, unit_dim: DataFrame,
+                      limit: float = 1.0) -> DataFrame:
+    """Unit-months whose electricity exceeds what the unit's connection can deliver.
+
+    A connection of ``kapasitas_listrik`` VA delivers at most
+    ``kapasitas_listrik / 1000 x 24 x days in the month`` kWh.  One row per
+    (unit, year, month) whose stored electricity, summed over the month's
+    bills, has a load factor above ``limit`` (1 = the physical maximum):
+    a misread meter or a wrong capacity in the register.  Fact rows are
+    reduced per (unit, month) before the unit join.
+    """
+    dated = fact.join(F.broadcast(date_dim.select("id_waktu", "tahun", "bulan_angka", "tanggal_tagihan")),
+                      "id_waktu")
+    per_month = dated.groupBy("id_properti", "tahun", "bulan_angka").agg(
+        F.sum("pemakaian_listrik").alias("pemakaian_listrik"),
+        F.max(F.dayofmonth(F.last_day("tanggal_tagihan"))).alias("_days"))
+    units = broadcast_if_small(unit_dim.select("id_properti", "kode_blok", "tipe_unit", "kapasitas_listrik")
+                               .where(F.col("kapasitas_listrik") > 0))
+    joined = per_month.join(units, "id_properti")
+    max_kwh = F.col("kapasitas_listrik").cast("double") / 1000 * 24 * F.col("_days")
+    out = joined.withColumn("maks_kwh", max_kwh).withColumn(
+        "faktor_beban", F.col("pemakaian_listrik").cast("double") / F.col("maks_kwh"))
+    return out.where(F.col("faktor_beban") > limit).select(
+        "id_properti", "kode_blok", "tipe_unit", "kapasitas_listrik",
+        F.col("tahun").cast("int"), F.col("bulan_angka").cast("int"),
+        F.col("pemakaian_listrik").cast(SUM_TYPE).alias("pemakaian_listrik"),
+        "maks_kwh", "faktor_beban")

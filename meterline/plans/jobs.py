@@ -305,6 +305,12 @@ def unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.unit_occupancy(b.fact_rows, b.unit_dim)
 
 
+def capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-months whose electricity exceeds what the unit's connection can deliver."""
+    b = StarBuild(spark, data_dir)
+    return marts.capacity_pressure(b.fact_rows, b.date_dim, b.unit_dim)
+
+
 def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills and approximate distinct tenants per quarter."""
     b = StarBuild(spark, data_dir)

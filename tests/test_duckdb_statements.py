@@ -29,6 +29,7 @@ PAIRS = {
     "quarterly_summary": (jobs.quarterly_summary, sql.QUARTERLY_SUMMARY_SQL),
     "unit_type_summary": (jobs.unit_type_summary, sql.UNIT_TYPE_SUMMARY_SQL),
     "unit_occupancy": (jobs.unit_occupancy, sql.UNIT_OCCUPANCY_SQL),
+    "capacity_pressure": (jobs.capacity_pressure, sql.CAPACITY_PRESSURE_SQL),
     "unit_dim": (jobs.unit_dim, sql.BUILD_UNIT_DIM_SQL),
     "trx_id_collisions": (jobs.trx_id_collisions, sql.TRX_ID_COLLISIONS_SQL),
     "late_bills": (jobs.late_bills, sql.LATE_BILLS_SQL),
