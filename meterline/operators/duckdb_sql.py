@@ -199,3 +199,38 @@ FROM per_month p JOIN units u USING (id_properti)
 WHERE u.kapasitas_listrik > 0
   AND CAST(p.pemakaian_listrik AS DOUBLE) / (CAST(u.kapasitas_listrik AS DOUBLE) / 1000 * 24 * p.days) > 1
 """
+
+EXPORT_FOOTER_RECONCILE_SQL = r"""
+WITH tenant_lines AS (
+    SELECT export_id, line_no, any_value(line) AS text,
+        bool_or(line_no > 4 AND TRY_CAST(regexp_replace(
+            CASE WHEN starts_with(line, '"') THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                 ELSE split_part(line, ',', 1) END,
+            '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS BIGINT) IS NOT NULL
+            AND regexp_full_match(regexp_replace(
+            CASE WHEN starts_with(line, '"') THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                 ELSE split_part(line, ',', 1) END,
+            '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '-?[0-9]+')) AS is_data
+    FROM tenant_report_lines GROUP BY export_id, line_no
+),
+bill_lines AS (
+    SELECT export_id, line_no, any_value(trx_id) AS text, bool_or(tenant_id IS NOT NULL) AS is_data
+    FROM bill_rows GROUP BY export_id, line_no
+),
+lines AS (SELECT * FROM tenant_lines UNION ALL SELECT * FROM bill_lines),
+per_file AS (
+    SELECT export_id,
+        count(*) FILTER (WHERE is_data) AS data_rows,
+        coalesce(max(line_no) FILTER (WHERE is_data), 0) AS last_data,
+        arg_max(TRY_CAST(regexp_extract(text, '^[^:]+:\s*([0-9]+)\s*$', 1) AS BIGINT), line_no)
+            FILTER (WHERE regexp_full_match(text, '[^:]+:\s*[0-9]+\s*')) AS footer_n,
+        max(line_no) FILTER (WHERE regexp_full_match(text, '[^:]+:\s*[0-9]+\s*')) AS footer_at
+    FROM lines GROUP BY export_id
+)
+SELECT p.export_id, k.report_kind,
+    CASE WHEN p.footer_at > p.last_data THEN p.footer_n END AS stated_rows,
+    p.data_rows,
+    coalesce(CASE WHEN p.footer_at > p.last_data THEN p.footer_n END = p.data_rows, false) AS ok
+FROM per_file p
+LEFT JOIN (SELECT export_id, max(report_kind) AS report_kind FROM export_log GROUP BY export_id) k USING (export_id)
+"""

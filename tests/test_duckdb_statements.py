@@ -34,6 +34,7 @@ PAIRS = {
     "trx_id_collisions": (jobs.trx_id_collisions, sql.TRX_ID_COLLISIONS_SQL),
     "late_bills": (jobs.late_bills, sql.LATE_BILLS_SQL),
     "resent_exports": (jobs.resent_exports, sql.RESENT_EXPORTS_SQL),
+    "export_footer_reconcile": (jobs.export_footer_reconcile, sql.EXPORT_FOOTER_RECONCILE_SQL),
     "bill_stream_ingest": (streams.bill_stream_ingest, sql.CURRENT_BILLS_SQL),
     "bill_upsert_by_trx": (staged.bill_upsert_by_trx, sql.CURRENT_BILLS_SQL),
 }
