@@ -234,3 +234,134 @@ SELECT p.export_id, k.report_kind,
 FROM per_file p
 LEFT JOIN (SELECT export_id, max(report_kind) AS report_kind FROM export_log GROUP BY export_id) k USING (export_id)
 """
+
+# Tenant export text: fields split by a quoted-CSV pattern, quotes removed,
+# NA tokens and empty fields read as NULL, first field a whole-number id.
+_WS = r"'^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$'"
+_NA = ("'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+       "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null', ''")
+
+_TENANT_CTE_BODY = rf"""
+tenant_fields AS (
+    SELECT export_id, line_no,
+        list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+            lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
+                      THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+    FROM tenant_report_lines
+    WHERE line_no > 4 AND regexp_replace(line, {_WS}, '', 'g') <> ''
+),
+tenant_cells AS (
+    SELECT export_id, line_no,
+        CASE WHEN f[1] IN ({_NA}) THEN NULL ELSE regexp_replace(f[1], {_WS}, '', 'g') END AS id_text,
+        CASE WHEN f[2] IN ({_NA}) THEN NULL ELSE f[2] END AS nama_perusahaan,
+        CASE WHEN f[3] IN ({_NA}) THEN NULL ELSE f[3] END AS sektor_industri,
+        CASE WHEN f[4] IN ({_NA}) THEN NULL ELSE f[4] END AS asal_negara
+    FROM tenant_fields
+),
+tenant_records AS (
+    SELECT export_id, line_no, TRY_CAST(id_text AS BIGINT) AS tenant_id, nama_perusahaan, sektor_industri, asal_negara
+    FROM tenant_cells
+    WHERE regexp_full_match(id_text, '-?[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
+),
+tenant_master AS (
+    SELECT tenant_id, r.n AS nama_perusahaan, r.s AS sektor_industri, r.c AS asal_negara,
+        first_export_id, r.e AS last_export_id
+    FROM (
+        SELECT tenant_id, min(export_id) AS first_export_id,
+            arg_max({{'n': nama_perusahaan, 's': sektor_industri, 'c': asal_negara, 'e': export_id}},
+                    (export_id, line_no)) AS r
+        FROM tenant_records GROUP BY tenant_id
+    )
+),
+tenant_dim AS (
+    SELECT tenant_id AS id_tenant,
+        coalesce(nama_perusahaan, 'Tenant Tidak Diketahui') AS nama_perusahaan,
+        CASE s WHEN 'mnfktur' THEN 'Manufaktur' WHEN 'LOGISTIK' THEN 'Logistik'
+               WHEN 'elektronika' THEN 'Elektronik' ELSE s END AS sektor_industri,
+        asal_negara
+    FROM (SELECT *, regexp_replace(sektor_industri, {_WS}, '', 'g') AS s FROM tenant_master)
+)
+"""
+
+TENANT_CTES = "WITH " + _TENANT_CTE_BODY
+
+READ_TENANT_REPORT_SQL = TENANT_CTES + (
+    "SELECT export_id, line_no, tenant_id, nama_perusahaan, sektor_industri, asal_negara FROM tenant_records")
+TENANT_MASTER_MERGE_SQL = TENANT_CTES + "SELECT * FROM tenant_master"
+BUILD_TENANT_DIM_SQL = TENANT_CTES + "SELECT * FROM tenant_dim"
+
+# Fact, dimensions and units together, for the reports that join tenants.
+_STAR_CTES = _FACT_CTES + "," + _TENANT_CTE_BODY + """,
+units AS (
+""" + BUILD_UNIT_DIM_SQL + """
+)
+"""
+
+COUNTRY_SUMMARY_SQL = _STAR_CTES + """
+SELECT t.asal_negara, count(DISTINCT f.id_tenant) AS jumlah_tenant, count(*) AS jumlah_transaksi,
+    CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_pendapatan,
+    CAST(sum(f.biaya_akhir) AS DOUBLE) / count(*) AS rata_rata_tagihan
+FROM fact f JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+GROUP BY t.asal_negara
+"""
+
+TENANT_TOTALS_SQL = _STAR_CTES + """
+SELECT t.nama_perusahaan, t.sektor_industri, t.asal_negara, count(*) AS jumlah_transaksi,
+    CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_tagihan,
+    CAST(sum(f.biaya_akhir) AS DOUBLE) / count(*) AS rata_rata_tagihan
+FROM fact f JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+GROUP BY t.nama_perusahaan, t.sektor_industri, t.asal_negara
+"""
+
+TOP_TENANTS_SQL = _STAR_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY total_tagihan DESC, nama_perusahaan, sektor_industri, asal_negara) AS INT)
+        AS peringkat, *
+FROM (
+    SELECT t.nama_perusahaan, t.sektor_industri, t.asal_negara, count(*) AS jumlah_transaksi,
+        CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_tagihan,
+        CAST(sum(f.biaya_akhir) AS DOUBLE) / count(*) AS rata_rata_tagihan
+    FROM fact f JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+    GROUP BY t.nama_perusahaan, t.sektor_industri, t.asal_negara
+)
+ORDER BY total_tagihan DESC, nama_perusahaan, sektor_industri, asal_negara
+LIMIT 10
+"""
+
+SECTOR_MONTHLY_SUMMARY_SQL = _STAR_CTES + """
+SELECT d.tahun, d.bulan, d.bulan_angka, d.kuartal, d.tahun_kuartal, t.sektor_industri,
+    count(*) AS jumlah_transaksi,
+    CAST(sum(f.pemakaian_listrik) AS DECIMAL(25,2)) AS total_pemakaian_listrik,
+    CAST(sum(f.pemakaian_air) AS DECIMAL(25,2)) AS total_pemakaian_air,
+    CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_pendapatan,
+    CAST(sum(f.biaya_akhir) AS DOUBLE) / count(*) AS rata_rata_tagihan
+FROM fact f
+JOIN date_dim d ON d.id_waktu = f.id_waktu
+JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+GROUP BY d.tahun, d.bulan, d.bulan_angka, d.kuartal, d.tahun_kuartal, t.sektor_industri
+"""
+
+ORDER_BY_PERIOD_SQL = SECTOR_MONTHLY_SUMMARY_SQL + "ORDER BY tahun, bulan_angka, sektor_industri NULLS FIRST\n"
+
+MONTHLY_REVENUE_SQL = _STAR_CTES + """
+SELECT d.tahun, d.kuartal, d.bulan_angka, count(*) AS jumlah_transaksi,
+    CAST(sum(f.biaya_akhir) AS DECIMAL(25,2)) AS total_pendapatan
+FROM fact f
+JOIN date_dim d ON d.id_waktu = f.id_waktu
+JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+JOIN units u ON u.id_properti = f.id_properti
+GROUP BY d.tahun, d.kuartal, d.bulan_angka
+"""
+
+FIND_ORPHANS_SQL = _STAR_CTES + """
+SELECT 'id_waktu' AS key_column, 'dim_waktu' AS dimension,
+    count(*) FILTER (WHERE f.id_waktu IS NOT NULL AND f.id_waktu NOT IN (SELECT id_waktu FROM date_dim)) AS bad_rows
+FROM fact f
+UNION ALL
+SELECT 'id_tenant', 'dim_tenant',
+    count(*) FILTER (WHERE f.id_tenant IS NOT NULL AND f.id_tenant NOT IN (SELECT id_tenant FROM tenant_dim))
+FROM fact f
+UNION ALL
+SELECT 'id_properti', 'dim_unit_properti',
+    count(*) FILTER (WHERE f.id_properti IS NOT NULL AND f.id_properti NOT IN (SELECT id_properti FROM units))
+FROM fact f
+"""

@@ -35,6 +35,15 @@ PAIRS = {
     "late_bills": (jobs.late_bills, sql.LATE_BILLS_SQL),
     "resent_exports": (jobs.resent_exports, sql.RESENT_EXPORTS_SQL),
     "export_footer_reconcile": (jobs.export_footer_reconcile, sql.EXPORT_FOOTER_RECONCILE_SQL),
+    "tenant_records": (jobs.tenant_records, sql.READ_TENANT_REPORT_SQL),
+    "tenant_master": (jobs.tenant_master, sql.TENANT_MASTER_MERGE_SQL),
+    "tenant_dim": (jobs.tenant_dim, sql.BUILD_TENANT_DIM_SQL),
+    "country_summary": (jobs.country_summary, sql.COUNTRY_SUMMARY_SQL),
+    "tenant_totals": (jobs.tenant_totals, sql.TENANT_TOTALS_SQL),
+    "top_tenants": (jobs.top_tenants, sql.TOP_TENANTS_SQL),
+    "sector_monthly_summary": (jobs.sector_monthly_summary, sql.SECTOR_MONTHLY_SUMMARY_SQL),
+    "monthly_revenue": (jobs.monthly_revenue, sql.MONTHLY_REVENUE_SQL),
+    "find_orphans": (jobs.find_orphans, sql.FIND_ORPHANS_SQL),
     "bill_stream_ingest": (streams.bill_stream_ingest, sql.CURRENT_BILLS_SQL),
     "bill_upsert_by_trx": (staged.bill_upsert_by_trx, sql.CURRENT_BILLS_SQL),
 }
