@@ -365,3 +365,26 @@ SELECT 'id_properti', 'dim_unit_properti',
     count(*) FILTER (WHERE f.id_properti IS NOT NULL AND f.id_properti NOT IN (SELECT id_properti FROM units))
 FROM fact f
 """
+
+JOIN_DIMENSIONS_SQL = _STAR_CTES + """
+SELECT f.id_fakta_tagihan, f.id_tenant, d.tanggal_tagihan, d.bulan, d.bulan_angka, d.kuartal,
+    d.tahun_kuartal, d.tahun, t.nama_perusahaan, t.sektor_industri, t.asal_negara,
+    f.pemakaian_listrik, f.tagihan_listrik, f.pemakaian_air, f.tagihan_air, f.service_charge,
+    f.pajak_pju, f.biaya_akhir
+FROM (SELECT *, row_number() OVER (ORDER BY export_id, line_no) AS id_fakta_tagihan FROM fact) f
+JOIN date_dim d ON d.id_waktu = f.id_waktu
+JOIN tenant_dim t ON t.id_tenant = f.id_tenant
+"""
+
+STANDARDIZE_LABELS_SQL = TENANT_CTES + rf"""
+SELECT tenant_id, nama_perusahaan, fixed AS sektor_industri, asal_negara,
+    fixed IS DISTINCT FROM sektor_industri AS changed
+FROM (
+    SELECT *, CASE s WHEN 'mnfktur' THEN 'Manufaktur' WHEN 'LOGISTIK' THEN 'Logistik'
+                     WHEN 'elektronika' THEN 'Elektronik' ELSE s END AS fixed
+    FROM (SELECT *, regexp_replace(sektor_industri, {_WS}, '', 'g') AS s FROM tenant_master)
+)
+"""
+
+FILL_MISSING_LABEL_SQL = TENANT_CTES + (
+    "SELECT id_tenant AS tenant_id, nama_perusahaan, sektor_industri, asal_negara FROM tenant_dim")

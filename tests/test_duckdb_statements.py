@@ -44,6 +44,9 @@ PAIRS = {
     "sector_monthly_summary": (jobs.sector_monthly_summary, sql.SECTOR_MONTHLY_SUMMARY_SQL),
     "monthly_revenue": (jobs.monthly_revenue, sql.MONTHLY_REVENUE_SQL),
     "find_orphans": (jobs.find_orphans, sql.FIND_ORPHANS_SQL),
+    "join_dimensions": (jobs.join_dimensions, sql.JOIN_DIMENSIONS_SQL),
+    "standardized_tenants": (jobs.standardized_tenants, sql.STANDARDIZE_LABELS_SQL),
+    "named_tenants": (jobs.named_tenants, sql.FILL_MISSING_LABEL_SQL),
     "bill_stream_ingest": (streams.bill_stream_ingest, sql.CURRENT_BILLS_SQL),
     "bill_upsert_by_trx": (staged.bill_upsert_by_trx, sql.CURRENT_BILLS_SQL),
 }
