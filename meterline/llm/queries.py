@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import grammar_store, packing
+from meterline.llm import grammar_store, line_dedup, packing, quality_rules
 from meterline.llm.tokens import default_tokenizer
 from meterline.sources.storage import checkpoint_dir
 from meterline.sources.tables import table_path
@@ -34,3 +34,16 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar_store.write_tokens(table(spark, data_dir, "documents"), path, default_tokenizer())
     return grammar_store.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after dropping the lines that several documents share."""
+    kept = line_dedup.drop_shared_lines(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, base limits and the voted verdict on the quality of every document."""
+    return quality_rules.judge_documents(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "probability")
