@@ -24,7 +24,9 @@ BATCHES, FAN_OUT = 4, 3
 def line_key(line: Column, least_chars: int) -> Column:
     """Hash of a line without outer white space and A-Z case; null for short lines."""
     bare = F.btrim(line, F.lit(WHITE))
-    return F.when(F.length(bare) >= least_chars, F.xxhash64(F.translate(bare, UPPER, LOWER)))
+    # lower() is much faster than translate(), and the same on ASCII.
+    lower = F.when(F.length(bare) == F.octet_length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+    return F.when(F.length(bare) >= least_chars, F.xxhash64(lower))
 
 
 class LineRuns:

@@ -15,37 +15,32 @@ from pyspark.sql import functions as F
 from meterline.sources.storage import materialize
 
 WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SENTENCE_END = r"\p{Ll}[.?!](?=\s|$)"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words in repeated windows
 
-# Each rule: a measure, at most what it may be to vote good, and from where it votes bad.
-RULES: dict[str, tuple[str, float, float]] = {
-    "symbols": ("n_symbols / n_words", 0.02, 0.2),
-    "repeated_words": ("n_repeat_words / n_words", 0.1, 0.4),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.05, 0.3),
-    "capitals": ("n_upper / word_chars", 0.1, 0.4),
-    "exclamations": ("n_exclaim / n_words", 0.02, 0.3),
-    "word_variety": ("1 - n_distinct / n_words", 0.75, 0.9),
-    "word_length": ("abs(word_chars / n_words - 6)", 3.5, 6),
-    "few_sentence_ends": ("1 / (1 + n_stops) * n_words", 60, 200),
+# Each rule: a measure, at most what it may be to vote good (None: never), and from where it votes bad.
+RULES: dict[str, tuple[str, float | None, float]] = {
+    "prose": ("n_words / (1 + n_sentences)", 40, 100),
+    "symbols": ("n_symbols / n_words", None, 0.05),
+    "capitals": ("n_upper / word_chars", None, 0.3),
+    "exclamations": ("n_exclaim / n_words", None, 0.2),
+    "repeated_words": ("n_repeat_words / n_words", None, 0.4),
+    "word_length": ("abs(word_chars / n_words - 6)", None, 4),
 }
 
 
 def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts of words, characters, symbols, lines and repeats of every whole text; null is empty."""
-    without = lambda chars: F.length("text") - F.length(F.translate("text", chars, ""))
+    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("bigint")
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
     counted = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                .select("doc_id", F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "").alias("words"),
-                       (F.length("text") - without(WHITE)).cast("bigint").alias("word_chars"),
-                       without(SYMBOLS).cast("bigint").alias("n_symbols"), without(UPPER).alias("n_upper"),
-                       without("!").alias("n_exclaim"), without(".!?").alias("n_stops"), lines.alias("lines"))
+                       (F.length("text") - count(r"[ \t-\r]")).alias("word_chars"),
+                       count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_upper"),
+                       count("!").alias("n_exclaim"), count(SENTENCE_END).alias("n_sentences"), lines.alias("lines"))
                .withColumn("n_words", F.size("words").cast("bigint"))
-               .withColumn("n_lines", F.size("lines"))
-               .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"))
-               .withColumn("n_distinct", F.size(F.array_distinct("words"))))
+               .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint")))
     # A window's number holds the hash of its three words above its place, so that
     # sorting brings equal windows together; places take only the bits they need.
     bits = "cast(ceil(log2(n_words + 1)) as int)"
@@ -62,19 +57,20 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                    .drop("words", "lines", "bits", "windows", "repeated"))
 
 
-def vote(measure: str, good: float, bad: float) -> Column:
+def vote(measure: str, good: float | None, bad: float) -> Column:
     value = F.expr(measure)
-    return F.when(value <= good, 1).when(value >= bad, -1).otherwise(0)
+    against = F.when(value >= bad, -1)
+    return (against if good is None else against.when(value <= good, 1)).otherwise(0)
 
 
 def learn_weights(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> tuple[float, list[dict[int, float]]]:
     """Log odds of a good document before any vote, and what each rule's vote adds.
 
-    ``patterns`` counts documents by their votes.  Starts from the majority;
-    a rule is never taken to vote against its own meaning.
+    ``patterns`` counts documents by their votes.  At first a document is good
+    unless votes against it prevail; a rule never counts against its own meaning.
     """
     total, n_rules = sum(patterns.values()), len(next(iter(patterns), ()))
-    good = {p: 1 / (1 + math.exp(-2.0 * (sum(p) - 0.5 * n_rules * 0.5))) for p in patterns}
+    good = {p: 0.1 if sum(p) < 0 else 0.9 for p in patterns}
     prior, weights = 0.0, [dict.fromkeys((-1, 0, 1), 0.0) for _ in range(n_rules)]
     for _ in range(rounds):
         share = sum(n * good[p] for p, n in patterns.items()) / max(1, total)
@@ -94,7 +90,7 @@ def learn_weights(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> tup
 
 
 def judge_documents(docs: DataFrame, *, least_words: int = LEAST_WORDS, most_repeated: int = MOST_REPEATED,
-                    rules: dict[str, tuple[str, float, float]] | None = None,
+                    rules: dict[str, tuple[str, float | None, float]] | None = None,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: its counts, whether it fails the base limits, its
     probability of being good and whether it is kept.
