@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import grammar_store, line_dedup, packing, quality_rules
+from meterline.llm import grammar_store, line_dedup, packing, quality_rules, simhash, substring_dedup
 from meterline.llm.tokens import default_tokenizer
 from meterline.sources.storage import checkpoint_dir
 from meterline.sources.tables import table_path
@@ -47,3 +47,14 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "probability")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has."""
+    return substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
