@@ -11,7 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import grammar_store, line_dedup, packing, quality_rules, simhash, substring_dedup
+from meterline.llm import (
+    grammar_store, line_dedup, packing, quality_network, quality_rules, simhash, substring_dedup, toxicity,
+)
+from meterline.llm.labelled import held_out
 from meterline.llm.tokens import default_tokenizer
 from meterline.sources.storage import checkpoint_dir
 from meterline.sources.tables import table_path
@@ -58,3 +61,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document already has."""
     return substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels"))
+    return _verdicts(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    network = quality_network.learn_quality(docs, table(spark, data_dir, "labels"))
+    return _verdicts(quality_network.score_quality(docs, network), 0.3)
