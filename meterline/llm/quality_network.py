@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.labelled import held_out, labelled_sample
 
-SAMPLE = 2000      # labelled documents of each class to learn from
+SAMPLE = 1500      # labelled documents of each class to learn from
 WIDTH, STRIDE, FILTERS, DEPTH = 8, 2, 16, 6
 BLOCK = 64         # filter places in half a chunk
 REACH = 32         # how far back repeated bytes are looked for
@@ -85,7 +85,7 @@ class QualityNetwork:
         odds = self.summary(self.pooled(symbols(text))[0]) @ self.unit + self.offset
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
-    def train(self, texts: list[str], labels: np.ndarray, rounds: int = 12, batch: int = 32,
+    def train(self, texts: list[str], labels: np.ndarray, rounds: int = 6, batch: int = 32,
               rate: float = 0.01, seed: int = 3) -> None:
         """Adam on the logistic loss; the gradient passes to the places that won their chunk."""
         data, order = [symbols(t) for t in texts], np.random.default_rng(seed)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import (
-    grammar_store, line_dedup, packing, quality_network, quality_rules, simhash, substring_dedup, toxicity,
+    ball_tree, grammar_store, line_dedup, packing, piece_path, quality_network, quality_rules, simhash,
+    substring_dedup, toxicity,
 )
 from meterline.llm.labelled import held_out
 from meterline.llm.tokens import default_tokenizer
@@ -80,3 +81,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     network = quality_network.learn_quality(docs, table(spark, data_dir, "labels"))
     return _verdicts(quality_network.score_quality(docs, network), 0.3)
+
+
+def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth embedding with all others."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return ball_tree.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece vocabulary and decode the pieces again.
+
+    One row for each document and chunk, with digests of its ids and of the decoded text.
+    """
+    encoded = piece_path.encode_documents(table(spark, data_dir, "documents"), piece_path.default_model())
+    decoded = piece_path.decode_documents(encoded, piece_path.default_model())
+    return decoded.select("doc_id", "chunk", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.crc32("ids").alias("ids_crc32"), F.length("text").cast("bigint").alias("n_chars"),
+                          F.sha2("text", 256).alias("text_sha256"))

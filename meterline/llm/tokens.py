@@ -68,7 +68,7 @@ class TextEncoder:
         new: set[str] = set()
         for pieces in split:
             new.update(pieces[1:])
-        new -= self.known.keys()
+        new = {p for p in new if p not in self.known}
         # White space after a space joins the piece before it, so such texts are cut otherwise.
         joined = {p for p in new if not p or p[0].isspace()}
         self.known.update(dict.fromkeys(joined))

@@ -22,6 +22,7 @@ from meterline.llm.labelled import labelled_sample
 
 SAMPLE = 5000       # labelled documents of each class to learn from
 MOST_STEMS = 2000
+LEAST_SHARE = 0.02  # of toxic documents that hold a stem
 SHORTEST_STEM, LONGEST_STEM, LEAST_FUZZY = 4, 12, 5
 WINDOW = 8          # words on each side of a hit
 _WORDS = re.compile(r"[^\W_]+")
@@ -40,38 +41,45 @@ class Automaton:
         for s in stems:
             for i in range(len(s)):
                 self.next.setdefault(s[:i], set()).add(s[i])
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = self._closed({("", 0)})
-
-    def _closed(self, state: set[tuple[str, int]]) -> frozenset:
-        """With the nodes reached by leaving out a letter."""
-        skipped = {(n + c, 1) for n, e in state if e == 0 for c in self.next.get(n, ())}
-        return frozenset(state | skipped)
-
-    def _move(self, state: frozenset, letter: str) -> frozenset:
+        self.numbers: dict[frozenset, int] = {frozenset(): 0}
+        self.sets: list[frozenset] = [frozenset()]
+        self.moves: list[dict[str, int]] = [{}]
+        self.result = [0]  # of a word that ends in the state; 2 ends the search
+        self.start = self._number({("", 0)})
+
+    def _number(self, state: set[tuple[str, int]]) -> int:
+        """The state's number, once it holds the nodes reached by leaving out a letter."""
+        whole = frozenset(state | {(n + c, 1) for n, e in state if e == 0 for c in self.next.get(n, ())})
+        if whole not in self.numbers:
+            self.numbers[whole] = len(self.sets)
+            self.sets.append(whole)
+            self.moves.append({})
+            ends = [(n, e) for n, e in whole if n in self.stems]
+            self.result.append(2 if any(e == 0 for _, e in ends) else
+                               int(any(len(n) >= LEAST_FUZZY for n, _ in ends)))
+        return self.numbers[whole]
+
+    def _move(self, state: int, letter: str) -> int:
         to = set()
-        for node, edits in state:
+        for node, edits in self.sets[state]:
             children = self.next.get(node, ())
             if letter in children:
                 to.add((node + letter, edits))
             if edits == 0:
                 to.add((node, 1))
                 to.update((node + c, 1) for c in children)
-        return self._closed(to)
+        self.moves[state][letter] = number = self._number(to)
+        return number
 
     def match(self, word: str) -> int:
         """2 if the word starts with a stem, 1 if it is one edit from a longer stem, else 0."""
         state = self.start
         for letter in word:
-            key = (state, letter)
-            state = self.moves.get(key)
-            if state is None:
-                state = self.moves[key] = self._move(*key)
-            if not state:
-                return 0
-            if any(e == 0 and n in self.stems for n, e in state):
-                return 2
-        return int(any(n in self.stems and len(n) >= LEAST_FUZZY for n, _ in state))
+            to = self.moves[state].get(letter)
+            state = self._move(state, letter) if to is None else to
+            if state == 0 or self.result[state] == 2:
+                break
+        return self.result[state]
 
 
 @dataclass
@@ -91,11 +99,9 @@ class ToxicityModel:
         if self.automaton is None:
             self.automaton = Automaton(self.stems)
         pieces = text.lower().split()
-        new = set(pieces) - self.known.keys()
         if len(self.known) > 500_000:
             self.known.clear()
-            new = set(pieces)
-        self.known.update((p, self._hit(p)) for p in new)
+        self.known.update([(p, self._hit(p)) for p in set(pieces) if p not in self.known])
         counts = [0, 0, 0, 0]
         hits = list(map(self.known.__getitem__, pieces))
         if any(hits):
@@ -154,10 +160,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxi
     sample = labelled_sample(docs, labels, label_col, per_class, id_col=id_col, text_col=text_col)
     sizes = {int(r["label"]): r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    telling = ((F.col("toxic") >= max(3, toxic // 1000))
+    # A share of the toxic documents, so that words that only a few copies hold are no terms.
+    telling = ((F.col("toxic") >= max(3, LEAST_SHARE * toxic))
                & ((F.col("toxic") + 0.5) / (toxic + 1) >= 20 * (F.col("other") + 0.5) / (other + 1)))
-    few = ((F.col("toxic") >= 3) & (F.col("other") == 0)) if toxic < 1000 else F.lit(False)
-    rows = _stem_counts(sample).where(telling | few).orderBy(F.desc("toxic"), "stem").limit(MOST_STEMS * 5).collect()
+    rows = _stem_counts(sample).where(telling).orderBy(F.desc("toxic"), "stem").limit(MOST_STEMS * 5).collect()
     model = ToxicityModel(choose_stems({r["stem"]: r["toxic"] for r in rows})[:MOST_STEMS])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
