@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_CACHED = 1_000_000  # pieces kept per worker, about 200 MB
+MAX_CACHED = 600_000  # pieces kept per worker, about 150 MB
+AT_ONCE = 256         # texts split into pieces at a time
 _WORD_STARTS = re.compile(r"(?= \S)")
 
 
@@ -60,8 +61,10 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece:
-            return self._plain(texts)
+        some = self._by_piece if self.by_piece else self._plain
+        return [ids for i in range(0, len(texts), AT_ONCE) for ids in some(texts[i:i + AT_ONCE])]
+
+    def _by_piece(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MAX_CACHED:
             self.known.clear()
         split = [t.split(" ") for t in texts]
