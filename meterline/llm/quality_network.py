@@ -88,6 +88,8 @@ class QualityNetwork:
     def train(self, texts: list[str], labels: np.ndarray, rounds: int = 6, batch: int = 32,
               rate: float = 0.01, seed: int = 3) -> None:
         """Adam on the logistic loss; the gradient passes to the places that won their chunk."""
+        if not texts:
+            return
         data, order = [symbols(t) for t in texts], np.random.default_rng(seed)
         weights = [self.vectors, self.filters, self.unit]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0

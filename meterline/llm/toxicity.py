@@ -175,11 +175,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxi
     found = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
         describe, "x array<double>, label int").collect()
     x, y = np.array([r["x"] for r in found]).reshape(-1, 6), np.array([r["label"] for r in found], float)
-    w = np.zeros(6)
-    w[-1] = -3.0
-    for _ in range(30):  # Newton's method with a small ridge
+    usual = np.array([0, 0, 0, 0, 0, -3.0])  # a text without hits is not toxic
+    w = usual.copy()
+    for _ in range(30):  # Newton's method, held slightly to the usual weights
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        grade = x.T @ (p - y) + 0.1 * w
+        grade = x.T @ (p - y) + 0.1 * (w - usual)
         w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(6), grade).clip(-3, 3)
     model.weights = w
     return model
