@@ -199,14 +199,18 @@ def _footer_and_data(rows: DataFrame, text: Column, is_data: Column) -> DataFram
 
 
 def export_footer_reconcile(parsed_tenant_lines: DataFrame, bill_rows: DataFrame,
-                            log: DataFrame) -> DataFrame:
+                            log: DataFrame, tenant_exports: DataFrame) -> DataFrame:
     """Footer count against data rows received, per export file.
 
     Tenant files (``parse_tenant_lines`` output): data rows are the parsed
     tenant records.  Bill files: distinct lines whose tenant id cell is
-    filled, junk keys included.
+    filled, junk keys included.  ``tenant_exports`` has the ``export_id`` of
+    every tenant file received: one cut off before its first record has no
+    parsed line, and is listed with no data rows.
     """
-    t = _footer_and_data(parsed_tenant_lines, F.col("line"), F.col("is_record"))
+    t = (tenant_exports.select(F.col("export_id").cast("bigint").alias("export_id")).distinct()
+         .join(_footer_and_data(parsed_tenant_lines, F.col("line"), F.col("is_record")), "export_id", "left")
+         .fillna(0, ["data_rows"]))
     b = _footer_and_data(bill_rows, F.col("trx_id"), F.col("tenant_id").isNotNull())
     both = t.unionByName(b)
     kinds = broadcast_if_small(export_periods(log).select("export_id", "report_kind"))

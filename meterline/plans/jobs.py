@@ -412,9 +412,10 @@ def export_footer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footer counts of every export file against the data rows received."""
     from meterline.operators import quality
 
+    lines = tables.tenant_lines(spark, data_dir)
     return quality.export_footer_reconcile(
-        reports.parse_tenant_lines(tables.tenant_lines(spark, data_dir)),
-        tables.bill_rows(spark, data_dir), tables.export_log(spark, data_dir))
+        reports.parse_tenant_lines(lines), tables.bill_rows(spark, data_dir),
+        tables.export_log(spark, data_dir), lines.select("export_id"))
 
 
 # ---------------------------------------------------------------- exports

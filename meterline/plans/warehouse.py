@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterline.operators import cleaning, marts, quality, star
 from meterline.plans.jobs import StarBuild
 from meterline.plans.store import TableStore, new_version
-from meterline.sources.storage import default_warehouse_root
+from meterline.sources.storage import default_warehouse_root, warehouse_root_for
 
 WAREHOUSE_TABLES: tuple[str, ...] = ("dim_waktu", "dim_tenant", "dim_unit_properti",
                                      "fact_tagihan_utilitas")
@@ -52,6 +52,10 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
 }
 
 
+def declared_columns(table: str) -> list[str]:
+    return [c.split()[0] for c in WAREHOUSE_SCHEMAS[table].split(", ")]
+
+
 def reset_warehouse(store: TableStore) -> dict[str, str]:
     """Make every warehouse table current as an empty table of its declared types.
 
@@ -98,8 +102,9 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
 
     If any rule has bad rows nothing is written and the result lists them
     (``stored_rows`` NULL).  Otherwise dimensions are written before the
-    fact, the counts are read back, the dashboard is rebuilt, and the result
-    has one ``loaded`` row per table.
+    fact, the dashboard is rebuilt, and the result has one row per table:
+    ``loaded``, or ``count_mismatch`` with the difference when the rows read
+    back are not as many as were prepared.
     """
     store = store_for(spark, root)
     # The built tables read stored stages (clean bills, dimensions, numbered
@@ -109,11 +114,13 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
     if bad:
         return spark.createDataFrame(
             [(r["table_name"], r["rule"], r["bad_rows"], None) for r in bad], LOAD_RESULT_SCHEMA)
+    prepared = {t: tables[t].count() for t in WAREHOUSE_TABLES}
     store.replace({t: tables[t] for t in WAREHOUSE_TABLES})
     stored = {t: store.count(t) for t in WAREHOUSE_TABLES}
     refresh_dashboard(store)
     return spark.createDataFrame(
-        [(t, "loaded", 0, stored[t]) for t in WAREHOUSE_TABLES], LOAD_RESULT_SCHEMA)
+        [(t, "loaded" if stored[t] == prepared[t] else "count_mismatch", abs(stored[t] - prepared[t]), stored[t])
+         for t in WAREHOUSE_TABLES], LOAD_RESULT_SCHEMA)
 
 
 def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -157,7 +164,7 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
     A dimension row breaking a rule is quarantined with every row sharing its
     duplicated key; a fact row is quarantined when it breaks a fact rule or a
     key has no loaded dimension row.  Loaded fact rows are renumbered 1..n in
-    file order.  The quarantine table keeps table name, source key and rules.
+    file order.  Fails when a stored table has not as many rows as passed.  The quarantine table keeps table name, source key and rules.
     """
     store = store_for(spark, root)
     build = build or StarBuild(spark, data_dir, loaded_at)
@@ -189,11 +196,15 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
         quarantine = q if quarantine is None else quarantine.unionByName(q)
 
     version = new_version()
-    store.replace({**loaded_dims, FACT: loaded_fact, QUARANTINE: quarantine}, version)
+    loaded = {t: df.select(*declared_columns(t)) for t, df in {**loaded_dims, FACT: loaded_fact}.items()}
+    store.replace({**loaded, QUARANTINE: quarantine}, version)
     refresh_dashboard(store)
     set_aside = {r["table_name"]: r["n"] for r in
                  store.read(QUARANTINE).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    passed = {t: f.where(F.size("_reasons") == 0).count() for t, f in {**flagged, FACT: fact_flagged}.items()}
     rows = [(t, store.count(t), int(set_aside.get(t, 0))) for t in WAREHOUSE_TABLES]
+    if wrong := {t: (n, passed[t]) for t, n, _ in rows if n != passed[t]}:
+        raise RuntimeError(f"stored and prepared row counts differ: {wrong}")
     rows.append((QUARANTINE, store.count(QUARANTINE), 0))
     return spark.createDataFrame(rows, QUARANTINE_RESULT_SCHEMA)
 
@@ -230,19 +241,12 @@ def register_summary_views(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def warehouse_root_for(spark: SparkSession, data_dir: str) -> str:
-    """Default store location for the warehouse built from ``data_dir``."""
-    name = "".join(ch if ch.isalnum() or ch in "._-" else "_"
-                   for ch in data_dir.rstrip("/").rsplit("/", 1)[-1])
-    return f"{default_warehouse_root(spark)}/{name or 'default'}"
-
-
-def load_tables(spark: SparkSession, data_dir: str, root: str | None = None,
-                loaded_at: datetime | None = None) -> TableStore:
-    """Write the four built tables as they are (no gate) and commit them together."""
-    store = store_for(spark, root or warehouse_root_for(spark, data_dir))
-    tables = StarBuild(spark, data_dir, loaded_at).tables()
-    store.replace({t: tables[t] for t in WAREHOUSE_TABLES})
+def current_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """The stored warehouse of ``data_dir``; loaded first, with bad rows set aside, if there is none."""
+    root = warehouse_root_for(spark, data_dir)
+    store = store_for(spark, root)
+    if not set(WAREHOUSE_TABLES) <= store.current_paths().keys():
+        quarantine_load(spark, data_dir, root)
     return store
 
 
@@ -257,15 +261,15 @@ def warehouse_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the built tables, read them back and compare row counts."""
-    return reconcile_after_load(spark, data_dir, warehouse_root_for(spark, data_dir))
+    """Write the built tables to a folder of their own, read them back and compare row counts."""
+    return reconcile_after_load(spark, data_dir, f"{warehouse_root_for(spark, data_dir)}/reconciled")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the built tables, then rebuild the stored dashboard table from them."""
-    return refresh_dashboard(load_tables(spark, data_dir))
+    """Rebuild the stored dashboard table from the current warehouse tables."""
+    return refresh_dashboard(current_warehouse(spark, data_dir))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the built tables, then (re)register the four summary views over them."""
-    return register_summary_views(load_tables(spark, data_dir))
+    """(Re)register the four summary views over the current warehouse tables."""
+    return register_summary_views(current_warehouse(spark, data_dir))

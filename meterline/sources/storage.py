@@ -8,6 +8,7 @@ caller names; by default a ``meterline`` folder under the session's
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,13 @@ def default_warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/meterline"
 
 
+def warehouse_root_for(spark: SparkSession, data_dir: str) -> str:
+    """Store location of the warehouse built from ``data_dir``, told apart by its full path."""
+    path = data_dir.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path.rsplit("/", 1)[-1])
+    return f"{default_warehouse_root(spark)}/{name or 'default'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 

@@ -7,8 +7,9 @@ log under its epoch number.  Because "latest" is decided by the rows' own
 ``(export_id, line_no)``, not by arrival, the current table is simply the
 latest row per ``trx_id`` over the whole log, whatever the order and grouping
 of the micro-batches.  Progress (offsets, committed epochs) lives in the
-stream's checkpoint folder, so a stopped stream restarts where it stopped; a
-replayed epoch finds its log folder already written and leaves it alone.
+stream's checkpoint folder, so a stopped stream restarts where it stopped.  A
+replayed epoch is written again beside what its first attempt left: rows that
+the log then holds twice are the same rows, and the latest one still counts.
 
 The quarterly summary depends on whole-table medians, which move as data
 arrives, so it is recomputed exactly from the current log after every
@@ -21,12 +22,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from meterline.operators import cleaning, marts, star
 from meterline.plans.store import TableStore, new_version
 from meterline.sources import reports
-from meterline.sources.storage import checkpoint_dir, default_warehouse_root
+from meterline.sources.storage import checkpoint_dir, warehouse_root_for
 
 CURRENT_COLUMNS: tuple[str, ...] = (
     "trx_id", "export_id", "line_no", "tanggal", "tenant_id", "properti_id",
@@ -41,7 +41,7 @@ def parsed_bills(rows: DataFrame) -> DataFrame:
 
 def bill_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of bill export rows from the Parquet files of ``source_dir``."""
+    """Stream of bill export rows from the Parquet files of ``source_dir`` (a folder or a glob)."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
@@ -50,12 +50,8 @@ def bill_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet"
 
 
 def _append_epoch(log_dir: str, batch: DataFrame, epoch_id: int) -> None:
-    """Append one reduced micro-batch under its epoch; a replayed epoch is kept as written."""
-    try:
-        batch.write.mode("errorifexists").parquet(f"{log_dir}/epoch={epoch_id:012d}")
-    except AnalysisException as err:
-        if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
-            raise
+    """Append one reduced micro-batch; every attempt at an epoch has a folder of its own."""
+    batch.write.mode("errorifexists").parquet(f"{log_dir}/epoch={epoch_id:012d}-{uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -117,19 +113,19 @@ def maintain_quarterly_summary(spark: SparkSession, source_dir: str, log_dir: st
     return store.read("quarterly_summary")
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    run = f"{default_warehouse_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
-    return f"{run}/log", f"{run}/summary"
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str, str]:
+    """Source files of a data folder, and the log, summary and checkpoint folders that belong to it."""
+    run = f"{warehouse_root_for(spark, data_dir)}/streams/{name}"
+    return f"{data_dir.rstrip('/')}/bill_rows*.parquet", f"{run}/log", f"{run}/summary", f"{run}/checkpoint"
 
 
 def bill_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bill rows of ``data_dir`` into current bills (one row per trx_id)."""
-    log_dir, _ = _stream_dirs(spark, data_dir, "bills")
-    return ingest_current_bills(spark, data_dir, log_dir, pattern="bill_rows*.parquet")
+    """Stream the new bill rows of ``data_dir`` into its current bills (one row per trx_id)."""
+    source, log_dir, _, checkpoint = _stream_dirs(spark, data_dir, "bills")
+    return ingest_current_bills(spark, source, log_dir, checkpoint=checkpoint)
 
 
 def quarterly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bill rows of ``data_dir`` while keeping the quarterly summary current."""
-    log_dir, summary_root = _stream_dirs(spark, data_dir, "quarterly")
-    return maintain_quarterly_summary(spark, data_dir, log_dir, summary_root,
-                                      pattern="bill_rows*.parquet")
+    """Stream the new bill rows of ``data_dir`` while keeping its quarterly summary current."""
+    source, log_dir, summary_root, checkpoint = _stream_dirs(spark, data_dir, "quarterly")
+    return maintain_quarterly_summary(spark, source, log_dir, summary_root, checkpoint=checkpoint)
