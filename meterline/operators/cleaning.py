@@ -12,10 +12,9 @@ exports; every step that depends on order takes them as ``order``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-import uuid
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.dates import DATE_FORMATS, parse_mixed_date
@@ -27,7 +26,7 @@ from meterline.functions.numbers import (
     parse_number_columns,
 )
 from meterline.functions.text import strip_ws
-from meterline.operators.medians import exact_medians, median_stats_columns
+from meterline.operators.medians import exact_medians
 from meterline.sources.reports import BILL_MEASURES
 from meterline.sources.storage import materialize as store_stage
 
@@ -135,14 +134,9 @@ def clean_bills(records: DataFrame, order: Sequence[str] = FILE_ORDER,
     same columns and its own ``order`` columns).  The deduplicated bills are
     materialized once, because the medians and the final rows both read them.
     """
+    repaired = materialize(repaired_bills(records, order))
     if medians is None:
-        # The median search's first pass is observed while the bills are stored.
-        seen = Observation(f"median_stats_{uuid.uuid4().hex}")
-        repaired = materialize(repaired_bills(records, order).observe(
-            seen, *median_stats_columns(BILL_MEASURES)))
-        medians = exact_medians(repaired, BILL_MEASURES, stats=seen.get)
-    else:
-        repaired = materialize(repaired_bills(records, order))
+        medians = exact_medians(repaired, BILL_MEASURES)
     filled = impute_median(repaired, BILL_MEASURES, medians)
     return parse_mixed_dates(cap_outliers(filled))
 

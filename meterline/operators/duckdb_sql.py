@@ -186,10 +186,12 @@ units AS (
 """ + BUILD_UNIT_DIM_SQL + """
 ),
 per_month AS (
-    SELECT f.id_properti, d.tahun, d.bulan_angka, sum(f.pemakaian_listrik) AS pemakaian_listrik,
-        max(day(last_day(d.tanggal_tagihan))) AS days
-    FROM fact f JOIN date_dim d ON d.id_waktu = f.id_waktu
-    GROUP BY f.id_properti, d.tahun, d.bulan_angka
+    SELECT r.properti_id AS id_properti, CAST(year(c.tanggal) AS INT) AS tahun,
+        CAST(month(c.tanggal) AS INT) AS bulan_angka, sum(r.pemakaian_listrik) AS pemakaian_listrik,
+        max(day(last_day(c.tanggal))) AS days
+    FROM repaired r JOIN clean_bills c USING (trx_id)
+    WHERE r.pemakaian_listrik IS NOT NULL AND c.tanggal IS NOT NULL
+    GROUP BY ALL
 )
 SELECT p.id_properti, u.kode_blok, u.tipe_unit, u.kapasitas_listrik, p.tahun, p.bulan_angka,
     CAST(p.pemakaian_listrik AS DECIMAL(25,2)) AS pemakaian_listrik,

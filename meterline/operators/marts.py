@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.star import broadcast_if_small
+from meterline.operators.star import broadcast_if_small, join_dimension
 
 SUM_TYPE = "decimal(25,2)"
 
@@ -157,10 +157,11 @@ def monthly_revenue(fact: DataFrame, date_dim: DataFrame, tenant_dim: DataFrame,
     """Revenue and bills per month within quarter, over the dashboard rows.
 
     Only bills matching all three dimensions count.  The tenant and unit
-    checks are semi-joins on key columns alone.
+    checks are semi-joins on key columns alone, with hot keys split out.
     """
-    known = (fact.join(broadcast_if_small(tenant_dim.select("id_tenant")), "id_tenant", "left_semi")
-                 .join(broadcast_if_small(unit_dim.select("id_properti")), "id_properti", "left_semi"))
+    known = join_dimension(fact.select("id_waktu", "id_tenant", "id_properti", "biaya_akhir"),
+                           tenant_dim.select("id_tenant"), "id_tenant", "left_semi")
+    known = join_dimension(known, unit_dim.select("id_properti"), "id_properti", "left_semi")
     per_day = _per_key(known, ["id_waktu"], ["biaya_akhir"])
     dated = per_day.join(F.broadcast(date_dim.select("id_waktu", "tahun", "kuartal", "bulan_angka")),
                          "id_waktu")
@@ -235,22 +236,22 @@ def unit_occupancy(fact: DataFrame, unit_dim: DataFrame) -> DataFrame:
         (F.col("unit_terisi").cast("double") / F.col("jumlah_unit")).alias("rasio_hunian"))
 
 
-def capacity_pressure(fact: DataFrame, date_dim: DataFrame, unit_dim: DataFrame,
-                      limit: float = 1.0) -> DataFrame:
+def capacity_pressure(bills: DataFrame, unit_dim: DataFrame, limit: float = 1.0) -> DataFrame:
     """Unit-months whose electricity exceeds what the unit's connection can deliver.
 
     A connection of ``kapasitas_listrik`` VA delivers at most
     ``kapasitas_listrik / 1000 x 24 x days in the month`` kWh.  One row per
-    (unit, year, month) whose stored electricity, summed over the month's
-    bills, has a load factor above ``limit`` (1 = the physical maximum):
-    a misread meter or a wrong capacity in the register.  Fact rows are
-    reduced per (unit, month) before the unit join.
+    (unit, year, month) whose electricity, summed over the month's bills, has
+    a load factor above ``limit`` (1 = the physical maximum): a misread meter
+    or a wrong capacity in the register.  ``bills`` are deduplicated, dated
+    bills before imputation and capping, so only real readings count, at
+    their full height.  They are summed per (unit, month) before the join.
     """
-    dated = fact.join(F.broadcast(date_dim.select("id_waktu", "tahun", "bulan_angka", "tanggal_tagihan")),
-                      "id_waktu")
-    per_month = dated.groupBy("id_properti", "tahun", "bulan_angka").agg(
+    read = bills.where(F.col("pemakaian_listrik").isNotNull() & F.col("tanggal").isNotNull())
+    per_month = read.groupBy(F.col("properti_id").alias("id_properti"), F.year("tanggal").alias("tahun"),
+                             F.month("tanggal").alias("bulan_angka")).agg(
         F.sum("pemakaian_listrik").alias("pemakaian_listrik"),
-        F.max(F.dayofmonth(F.last_day("tanggal_tagihan"))).alias("_days"))
+        F.max(F.dayofmonth(F.last_day("tanggal"))).alias("_days"))
     units = broadcast_if_small(unit_dim.select("id_properti", "kode_blok", "tipe_unit", "kapasitas_listrik")
                                .where(F.col("kapasitas_listrik") > 0))
     joined = per_month.join(units, "id_properti")

@@ -16,7 +16,7 @@ the few located buckets reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +26,10 @@ SCALE = 4
 _UNIT = 10**SCALE
 DEFAULT_BUCKETS = 1 << 22
 # Half-width, in rank fraction, of the first window around the middle; well
-# above the error of the quantile sketch (1 / SKETCH_ACCURACY).
-WINDOW = 0.001
-SKETCH_ACCURACY = 10_000
+# above the error of the quantile sketch (1 / SKETCH_ACCURACY).  A small sketch
+# and a wide window keep what tasks send on small; counting makes it exact.
+WINDOW = 0.005
+SKETCH_ACCURACY = 1_000
 
 
 def _stack_unscaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -85,11 +86,7 @@ def _unscaled(c: str) -> Column:
 
 
 def median_stats_columns(cols: Sequence[str]) -> list[Column]:
-    """Aggregates the median search starts from: count, range, quantile window.
-
-    They can be computed by a plain aggregate or observed during another
-    action (``DataFrame.observe``), which saves a pass over the data.
-    """
+    """Aggregates the median search starts from: count, range, quantile window."""
     out = []
     for i, c in enumerate(cols):
         u = _unscaled(c)
@@ -98,17 +95,15 @@ def median_stats_columns(cols: Sequence[str]) -> list[Column]:
     return out
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-                  stats: Mapping[str, object] | None = None) -> dict[str, Decimal | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str],
+                  buckets: int = DEFAULT_BUCKETS) -> dict[str, Decimal | None]:
     """Exact median of each column over its non-null values.
 
     The middle value, or for an even count the mean of the two middle values,
     rounded half up to 4 places.  A column without values gives ``None``.
-    ``stats`` are the values of ``median_stats_columns`` when already known.
     The input is read once per pass; pass a materialized DataFrame.
     """
-    if stats is None:
-        stats = df.agg(*median_stats_columns(cols)).first().asDict()
+    stats = df.agg(*median_stats_columns(cols)).first().asDict()
     targets: list[dict] = []
     for i in range(len(cols)):
         n = stats[f"n{i}"]

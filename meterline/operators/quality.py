@@ -89,14 +89,17 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def find_orphans(fact: DataFrame, dims: Mapping[str, DataFrame],
                  keys: Sequence[tuple[str, str]] = FACT_FOREIGN_KEYS) -> DataFrame:
-    """Fact rows whose non-NULL key has no row in its dimension; one row per key."""
+    """Fact rows whose non-NULL key has no row in its dimension; one row per key.
+
+    Fact rows are counted per key value before the join, so a value that many
+    rows share reaches it as one row.
+    """
     parts = []
     for key, dim_name in keys:
-        dim_keys = broadcast_if_small(dims[dim_name].select(key).distinct())
-        missing = fact.where(F.col(key).isNotNull()).join(dim_keys, key, "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-            F.lit(key).alias("key_column"), F.lit(dim_name).alias("dimension"),
-            F.col("bad_rows").cast("bigint")))
+        used = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = used.join(dims[dim_name].select(key), key, "left_anti")
+        parts.append(missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows")).select(
+            F.lit(key).alias("key_column"), F.lit(dim_name).alias("dimension"), "bad_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -219,14 +222,14 @@ def export_footer_reconcile(parsed_tenant_lines: DataFrame, bill_rows: DataFrame
         F.coalesce(F.col("stated_rows") == F.col("data_rows"), F.lit(False)).alias("ok"))
 
 
-def metric_table(metrics: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack one-row, one-column metric DataFrames into (metric, value)."""
+def metric_table(*aggregates: DataFrame) -> DataFrame:
+    """The columns of one-row aggregates as (metric, value); columns of the same name are added up."""
     out = None
-    for name, df in metrics:
-        part = df.toDF(*[f"_c{i}" for i in range(len(df.columns))]).select(
-            F.lit(name).alias("metric"), F.col("_c0").cast("decimal(38,4)").alias("value"))
+    for df in aggregates:
+        part = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("decimal(28,4)").alias("value")) for c in df.columns])))
         out = part if out is None else out.unionByName(part)
-    return out
+    return out.groupBy("metric").agg(F.sum("value").cast("decimal(38,4)").alias("value"))
 
 
 # A reading this many times above (or below) its unit's typical month is flagged.

@@ -307,8 +307,8 @@ def unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-months whose electricity exceeds what the unit's connection can deliver."""
-    b = StarBuild(spark, data_dir)
-    return marts.capacity_pressure(b.fact_rows, b.date_dim, b.unit_dim)
+    bills = cleaning.parse_mixed_dates(repaired_records(spark, data_dir))
+    return marts.capacity_pressure(bills, unit_dim(spark, data_dir))
 
 
 def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +322,7 @@ def approx_active_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning found and changed at each stage, with the medians used."""
+    from meterline.functions.text import whole_number
     from meterline.operators import quality
 
     raw = tables.bill_rows(spark, data_dir)
@@ -330,37 +331,28 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.dedup_keep_last(cleaning.parse_locale_numbers(cleaning.null_fault_tokens(records))))
     repaired = cleaning.repair_negatives(latest)
     used = medians.exact_medians(repaired, MEASURES)
-    master = tenant_master(spark, data_dir)
-    changed = cleaning.standardize_labels(master.select("tenant_id", "sektor_industri"))
+    changed = cleaning.standardize_labels(tenant_master(spark, data_dir))
     median_of = {"pemakaian_listrik": "median_electricity", "pemakaian_air": "median_water",
                  "service_charge_base": "median_service_charge"}
     elec = F.coalesce(F.abs(F.col("pemakaian_listrik")),
                       F.lit(used["pemakaian_listrik"]).cast("decimal(18,4)"))
-    from meterline.functions.text import whole_number
-
-    bill_stats = raw.select(whole_number("trx_id").alias("k")).agg(
-        F.count(F.lit(1)).alias("raw"), F.count("k").alias("read"), F.count_distinct("k").alias("ids"))
-    latest_stats = latest.agg(
-        F.count_if(F.col("pemakaian_listrik") < 0).alias("negative_electricity"),
-        F.count_if(F.col("pemakaian_listrik").isNull()).alias("null_electricity"),
-        F.count_if(F.col("pemakaian_air").isNull()).alias("null_water"),
-        F.count_if(F.col("service_charge_base").isNull()).alias("null_service_charge"),
-        F.count_if(elec > F.lit(cleaning.ELECTRICITY_CAP)).alias("capped_electricity"),
-        F.count(F.lit(1)).alias("fact_rows"))
-    metrics = [
-        ("tenant_rows", tenant_records(spark, data_dir).agg(F.count(F.lit(1)))),
-        ("sector_typos", changed.agg(F.count_if("changed"))),
-        ("null_names", master.agg(F.count_if(F.col("nama_perusahaan").isNull()))),
-        ("bill_rows_read", bill_stats.select("read")),
-        ("dropped_bill_rows", bill_stats.select(F.col("raw") - F.col("read"))),
-        ("duplicate_bills", bill_stats.select(F.col("read") - F.col("ids"))),
-    ]
-    metrics += [(c, latest_stats.select(c)) for c in
-                ("negative_electricity", "null_electricity", "null_water", "null_service_charge")]
-    metrics += [(median_of[c], spark.range(1).select(F.lit(used[c]).cast("decimal(38,4)")))
-                for c in MEASURES]
-    metrics += [(c, latest_stats.select(c)) for c in ("capped_electricity", "fact_rows")]
-    return quality.metric_table(metrics)
+    n, key = F.count(F.lit(1)), whole_number("trx_id")
+    return quality.metric_table(
+        tenant_records(spark, data_dir).agg(n.alias("tenant_rows")),
+        changed.agg(F.count_if("changed").alias("sector_typos"),
+                    F.count_if(F.col("nama_perusahaan").isNull()).alias("null_names")),
+        raw.agg(F.count(key).alias("bill_rows_read"), (n - F.count(key)).alias("dropped_bill_rows"),
+                F.count(key).alias("duplicate_bills")),
+        latest.agg(
+            # Added to the rows read: what deduplication dropped.
+            (-n).alias("duplicate_bills"),
+            F.count_if(F.col("pemakaian_listrik") < 0).alias("negative_electricity"),
+            F.count_if(F.col("pemakaian_listrik").isNull()).alias("null_electricity"),
+            F.count_if(F.col("pemakaian_air").isNull()).alias("null_water"),
+            F.count_if(F.col("service_charge_base").isNull()).alias("null_service_charge"),
+            *[F.max(F.lit(used[c]).cast("decimal(28,4)")).alias(median_of[c]) for c in MEASURES],
+            F.count_if(elec > F.lit(cleaning.ELECTRICITY_CAP)).alias("capped_electricity"),
+            n.alias("fact_rows")))
 
 
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Incremental loads driven by the export log: restartable staging and bill upserts.
-
-Export files are taken in batches, each batch one Spark job over its files'
-rows, so the number of jobs depends on the batch count and not on the number
-of files.  Every step writes new folders and then records them; a record is
-the only thing readers trust, so a stop between writing and recording leaves
-an unreferenced folder that the restart ignores and redoes.
+"""Incremental loads of export files: restartable staging, bill upserts and the tenant master.
+
+Each load keeps a log of the rows it took and of the files they came from.
+Rows are written first and their files are recorded after that, and readers
+trust only recorded batches, so a stop in between leaves rows that nobody
+reads and files that the next run takes again.  Should a stop cut the record
+itself short, some rows are stored twice; every reader keeps the latest row
+per key, so they count once.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +22,20 @@ from meterline.operators import cleaning, tenants
 from meterline.operators.serial import with_serial_id
 from meterline.operators.star import broadcast_if_small
 from meterline.plans.jobs import StarBuild
-from meterline.plans.store import TableStore, new_version
+from meterline.plans.store import new_version
 from meterline.plans.warehouse import quarantine_load, warehouse_root_for
 from meterline.sources import reports, tables
 from meterline.streaming.bills import CURRENT_COLUMNS, parsed_bills
 
 DONE_SCHEMA = "export_id bigint, received_at timestamp, batch string"
+FILES_PER_BATCH = 10_000_000  # about a billion bills
 
 
-def delivery_status(log: DataFrame) -> DataFrame:
-    """Every export-log row with ``loaded`` for the first delivery of its file, else ``repeat``."""
-    first = log.groupBy("export_id").agg(F.min("received_at").alias("_first"))
-    return (log.join(first, "export_id")
-               .select("export_id", "received_at",
-                       F.when(F.col("received_at") == F.col("_first"), F.lit("loaded"))
-                        .otherwise(F.lit("repeat")).alias("status")))
-
-
-class StagedLoad:
-    """Stage export files in order of arrival under ``root``, then rebuild the warehouse.
+class FileLog:
+    """Rows taken from export files under ``root``, every file once.
 
-    Layout: ``root/staged/{bills,tenants}/batch=<id>`` hold staged rows and
-    ``root/done/batch=<id>`` records the files of each completed batch.
+    ``root/rows/<name>/batch=<id>`` hold the rows and ``root/done/batch=<id>``
+    the files of each finished batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,183 +43,140 @@ class StagedLoad:
         self.root = root.rstrip("/")
 
     def done(self) -> DataFrame:
+        """The files taken so far, with the batch that took them."""
         try:
             return self.spark.read.schema(DONE_SCHEMA).parquet(f"{self.root}/done")
         except AnalysisException:
             return self.spark.createDataFrame([], DONE_SCHEMA)
 
-    def pending(self, log: DataFrame) -> DataFrame:
-        """First deliveries not yet recorded as done."""
-        firsts = delivery_status(log).where(F.col("status") == "loaded").select("export_id", "received_at")
-        return firsts.join(self.done().select("export_id"), "export_id", "left_anti")
+    def untaken(self, rows: DataFrame) -> DataFrame:
+        """The rows whose file was not taken yet."""
+        return rows.join(broadcast_if_small(self.done().select("export_id").distinct()), "export_id", "left_anti")
 
-    def stage_batch(self, files: DataFrame, bill_rows: DataFrame, tenant_lines: DataFrame) -> str:
-        """Stage the rows of ``files`` (one copy per line), then record the files as done."""
+    def take(self, files: DataFrame, rows: Mapping[str, DataFrame]) -> None:
+        """Store the rows of some files, then record the files (``export_id``, ``received_at``)."""
         batch = f"{new_version()}-{uuid.uuid4().hex[:6]}"
-        ids = broadcast_if_small(files.select("export_id"))
-        for name, rows in (("bills", bill_rows), ("tenants", tenant_lines)):
-            staged = (rows.join(ids, "export_id", "left_semi")
-                          .dropDuplicates(["export_id", "line_no"]))
-            staged.write.mode("errorifexists").parquet(f"{self.root}/staged/{name}/batch={batch}")
-        (files.select("export_id", "received_at")
-              .write.mode("errorifexists").parquet(f"{self.root}/done/batch={batch}"))
-        return batch
-
-    def staged(self, name: str, like: DataFrame) -> DataFrame:
-        """Rows of the recorded batches only, with the columns of ``like``."""
+        for name, part in rows.items():
+            part.write.mode("errorifexists").parquet(f"{self.root}/rows/{name}/batch={batch}")
+        files.write.mode("errorifexists").parquet(f"{self.root}/done/batch={batch}")
+
+    def rows(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows of all finished batches, with the columns of ``like``."""
         batches = self.done().select("batch").distinct()
         try:
-            rows = self.spark.read.parquet(f"{self.root}/staged/{name}")
+            rows = self.spark.read.parquet(f"{self.root}/rows/{name}")
         except AnalysisException:
             return like.limit(0)
         return rows.join(broadcast_if_small(batches), "batch", "left_semi").select(*like.columns)
 
-    def run(self, log: DataFrame, bill_rows: DataFrame, tenant_lines: DataFrame,
-            batches: int = 8, stop_after: int | None = None) -> bool:
-        """Take pending files batch by batch; ``stop_after`` stops early (for drills).
-
-        Pending files are ranked by arrival once per call, then taken in
-        consecutive groups.  Returns True once every file is taken.
-        """
-        ordered = with_serial_id(self.pending(log), ["received_at", "export_id"], "_arrival")
-        n = ordered.count()
-        size = max(1, math.ceil(n / batches))
-        group = ((F.col("_arrival") - 1) / size).cast("bigint")
-        for taken, b in enumerate(range(math.ceil(n / size) if n else 0)):
-            if stop_after is not None and taken >= stop_after:
-                return False
-            self.stage_batch(ordered.where(group == b).drop("_arrival"), bill_rows, tenant_lines)
-        return True
-
-
-def restartable_reload(spark: SparkSession, data_dir: str, root: str | None = None,
-                       batches: int = 8, stop_after: int | None = None,
+
+# ---------------------------------------------------------------- staged reload
+
+
+def delivery_status(log: DataFrame, done: DataFrame) -> DataFrame:
+    """Every export-log row: ``loaded`` if this delivery was taken, ``repeat`` if another one was, else ``pending``."""
+    taken = done.groupBy("export_id").agg(F.min("received_at").alias("_taken"))
+    return log.join(taken, "export_id", "left").select(
+        "export_id", "received_at",
+        F.when(F.col("_taken").isNull(), F.lit("pending"))
+         .when(F.col("received_at") == F.col("_taken"), F.lit("loaded"))
+         .otherwise(F.lit("repeat")).alias("status"))
+
+
+def stage_files(staging: FileLog, log: DataFrame, bill_rows: DataFrame, tenant_lines: DataFrame,
+                files_per_batch: int = FILES_PER_BATCH, stop_after: int | None = None) -> bool:
+    """Stage the first delivery of every file not taken yet, in order of arrival.
+
+    A batch is ``files_per_batch`` files and the most that a stopped run has
+    to repeat.  ``stop_after`` ends the run after so many batches.  Returns
+    True once every file is taken.
+    """
+    first = log.groupBy("export_id").agg(F.min("received_at").alias("received_at"))
+    ordered = with_serial_id(staging.untaken(first), ["received_at", "export_id"], "_arrival")
+    for number, start in enumerate(range(0, ordered.count(), files_per_batch)):
+        if number == stop_after:
+            return False
+        files = ordered.where(F.col("_arrival").between(start + 1, start + files_per_batch)).drop("_arrival")
+        ids = broadcast_if_small(files.select("export_id"))
+        # Later files have larger ids, so the range lets the scan skip most other files' rows.
+        low, high = files.agg(F.min("export_id"), F.max("export_id")).first()
+        staging.take(files, {
+            name: rows.where(F.col("export_id").between(low, high)).join(ids, "export_id", "left_semi")
+                      .dropDuplicates(["export_id", "line_no"])
+            for name, rows in (("bills", bill_rows), ("tenants", tenant_lines))})
+    return True
+
+
+def restartable_reload(spark: SparkSession, data_dir: str, root: str,
+                       files_per_batch: int = FILES_PER_BATCH, stop_after: int | None = None,
                        loaded_at: datetime | None = None) -> DataFrame:
     """Stage export files in arrival order, then rebuild the warehouse from staged rows.
 
-    A stopped run (``stop_after``) resumes from the done records on the next
-    call.  Once every file is staged the four tables, quarantine and
+    A stopped run resumes from its records on the next call with the same
+    ``root``.  Once every file is staged the four tables, quarantine and
     dashboard are rebuilt exactly as ``quarantine_load`` builds them.
     Returns one row per export-log row with its delivery status.
     """
-    root = root or warehouse_root_for(spark, data_dir)
-    staging = StagedLoad(spark, f"{root}/staging")
+    staging = FileLog(spark, f"{root}/staging")
     log = tables.export_log(spark, data_dir)
     bills, lines = tables.bill_rows(spark, data_dir), tables.tenant_lines(spark, data_dir)
-    finished = staging.run(log, bills, lines, batches, stop_after)
-    if finished:
+    if stage_files(staging, log, bills, lines, files_per_batch, stop_after):
         build = StarBuild(spark, None, loaded_at,
-                          bills=staging.staged("bills", bills),
-                          tenant_text=staging.staged("tenants", lines),
+                          bills=staging.rows("bills", bills),
+                          tenant_text=staging.rows("tenants", lines),
                           register=tables.unit_register(spark, data_dir))
         quarantine_load(spark, None, root, loaded_at, build=build)
-    return delivery_status(log)
+    return delivery_status(log, staging.done())
 
 
 def warehouse_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restartable staged reload over a data folder (see ``restartable_reload``)."""
-    return restartable_reload(spark, data_dir, f"{warehouse_root_for(spark, data_dir)}/restartable-{uuid.uuid4().hex[:8]}")
+    return restartable_reload(spark, data_dir, f"{warehouse_root_for(spark, data_dir)}/restartable")
 
 
-# ---------------------------------------------------------------- bill upsert
+# ---------------------------------------------------------------- upserts
 
 
-BILLS = "bills_by_trx"
+def _take_new(log: FileLog, rows: DataFrame, name: str, latest: DataFrame) -> None:
+    """Log ``latest``, the latest row per key of the new files' ``rows``, unless there are none."""
+    if not rows.isEmpty():
+        files = rows.select(F.col("export_id").cast("bigint").alias("export_id")).distinct()
+        log.take(files.withColumn("received_at", F.lit(None).cast("timestamp")), {name: latest})
 
 
-def merge_bill_files(store: TableStore, rows: DataFrame) -> int:
-    """Upsert the rows of some bill files into the stored bill table.
+def upsert_bill_exports(bill_rows: DataFrame, root: str) -> DataFrame:
+    """Merge the bill files not merged before into the bills under ``root``: one row per ``trx_id``.
 
-    Per ``trx_id`` the files' last row replaces the stored row when its
-    ``(export_id, line_no)`` is later, and is inserted when the id is new.
-    Returns the number of changed ids; when nothing changes (for example the
-    same files merged again) no new version is written.
-    """
-    incoming = cleaning.dedup_keep_last(parsed_bills(rows)).select(*CURRENT_COLUMNS)
-    try:
-        current = store.read(BILLS)
-    except KeyError:
-        current = None
-    if current is None:
-        changes = incoming
-    else:
-        stored_pos = current.select("trx_id", F.struct("export_id", "line_no").alias("_was"))
-        changes = (incoming.join(stored_pos, "trx_id", "left")
-                           .where(F.col("_was").isNull()
-                                  | (F.struct("export_id", "line_no") > F.col("_was")))
-                           .drop("_was"))
-    changes = cleaning.materialize(changes)
-    n = changes.count()
-    if n == 0:
-        return 0
-    merged = changes if current is None else (
-        current.join(changes.select("trx_id"), "trx_id", "left_anti").unionByName(changes))
-    store.replace({BILLS: merged}, new_version())
-    return n
-
-
-def upsert_bill_exports(spark: SparkSession, data_dir: str, root: str, batches: int = 8) -> DataFrame:
-    """Merge every bill export file into the stored bill table, in export id order.
-
-    Files are merged in ``batches`` consecutive groups of export ids; merging
-    file by file gives the same table because a later row always wins.
+    New files add their latest row per ``trx_id`` to the log, and the current
+    table is the latest of those.  As ``(export_id, line_no)`` decides, that
+    equals merging file by file, and a file merged again changes nothing.
     """
-    store = TableStore(spark, root)
-    rows = tables.bill_rows(spark, data_dir)
-    files = rows.select("export_id").distinct()
-    ranked = with_serial_id(files, ["export_id"], "_n")
-    total = ranked.count()
-    size = max(1, math.ceil(total / batches))
-    groups = ranked.select("export_id", ((F.col("_n") - 1) / size).cast("int").alias("_g"))
-    tagged = rows.join(broadcast_if_small(groups), "export_id")
-    for g in range(math.ceil(total / size) if total else 0):
-        merge_bill_files(store, tagged.where(F.col("_g") == g).drop("_g"))
-    return store.read(BILLS)
+    log = FileLog(bill_rows.sparkSession, root)
+    new = log.untaken(bill_rows)
+    latest = cleaning.dedup_keep_last(parsed_bills(new)).select(*CURRENT_COLUMNS)
+    _take_new(log, new, "bills", latest)
+    return cleaning.dedup_keep_last(log.rows("bills", latest)).select(*CURRENT_COLUMNS)
 
 
 def bill_upsert_by_trx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all bill export files of a data folder into a fresh stored bill table."""
-    root = f"{warehouse_root_for(spark, data_dir)}/bill-upsert-{uuid.uuid4().hex[:8]}"
-    return upsert_bill_exports(spark, data_dir, root)
+    """Upsert the bill export files of a data folder into its stored bills."""
+    return upsert_bill_exports(tables.bill_rows(spark, data_dir),
+                               f"{warehouse_root_for(spark, data_dir)}/bills-by-trx")
 
 
-# ---------------------------------------------------------------- tenant master
+def merge_tenant_exports(tenant_lines: DataFrame, root: str) -> DataFrame:
+    """Merge the tenant exports not merged before into the tenant master under ``root``.
 
-
-MASTER = "tenant_master"
-
-
-def merge_tenant_exports(spark: SparkSession, data_dir: str, root: str, batches: int = 8) -> DataFrame:
-    """Merge every tenant export, in export order, into a stored tenant master.
-
-    Exports are merged in up to ``batches`` consecutive groups (one export per
-    merge when there are at most that many); each merge writes a new version
-    of the stored master.  The result equals ``tenant_master_merge`` over all
-    records, because a later record always wins.
+    Works as ``upsert_bill_exports``; the result equals ``tenants.tenant_master_merge`` over all records.
     """
-    store = TableStore(spark, root)
-    records = tenants.tenant_records_for_merge(reports.read_tenant_report(tables.tenant_lines(spark, data_dir)))
-    exports = records.select(F.col("_o_export_id").alias("export_id")).distinct()
-    ranked = with_serial_id(exports, ["export_id"], "_n")
-    total = ranked.count()
-    size = max(1, math.ceil(total / batches))
-    groups = ranked.select(F.col("export_id").alias("_o_export_id"),
-                           ((F.col("_n") - 1) / size).cast("int").alias("_g"))
-    tagged = records.join(broadcast_if_small(groups), "_o_export_id")
-    for g in range(math.ceil(total / size) if total else 0):
-        try:
-            current = store.read(MASTER)
-        except KeyError:
-            current = None
-        batch = tagged.where(F.col("_g") == g).drop("_g")
-        store.replace({MASTER: tenants.merge_tenant_batch(current, batch)}, new_version())
-    if total == 0:
-        return spark.createDataFrame([], "tenant_id bigint, nama_perusahaan string, sektor_industri string, "
-                                         "asal_negara string, first_export_id bigint, last_export_id bigint")
-    return store.read(MASTER).select(*tenants.MASTER_COLUMNS)
+    log = FileLog(tenant_lines.sparkSession, root)
+    new = log.untaken(tenant_lines)
+    latest = tenants.merge_tenant_batch(None, tenants.tenant_records_for_merge(reports.read_tenant_report(new)))
+    _take_new(log, new, "tenants", latest)
+    return tenants.merge_tenant_batch(None, log.rows("tenants", latest)).select(*tenants.MASTER_COLUMNS)
 
 
 def tenant_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the tenant exports of a data folder into a fresh stored tenant master."""
-    root = f"{warehouse_root_for(spark, data_dir)}/tenant-master-{uuid.uuid4().hex[:8]}"
-    return merge_tenant_exports(spark, data_dir, root)
+    """Merge the tenant exports of a data folder into its stored tenant master."""
+    return merge_tenant_exports(tables.tenant_lines(spark, data_dir),
+                                f"{warehouse_root_for(spark, data_dir)}/tenant-master")

@@ -20,14 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """On a single machine, give a scan at least one partition per core.
 
-    A large input already has many file splits and is returned unchanged.  A
-    small file with few row groups would otherwise leave most cores idle
-    during the text parsing that follows every scan here, so it is spread
-    with a round-robin repartition (cheap at that size).
+    A small file with few row groups would otherwise leave most cores idle
+    during the text parsing that follows every scan here.  A cluster reads the
+    file splits as they are and shuffles nothing.
     """
     try:
+        if not df.sparkSession.sparkContext.master.startswith("local"):
+            return df
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:

@@ -142,15 +142,17 @@ def test_export_report_round_trips(spark, sf01, scratch):
     assert sorted(back.drop("export_id", "line_no").collect()) == sorted(dim.collect())
 
 
-def test_stored_master_merged_per_export(spark, sf01, scratch):
+def test_stored_master_takes_each_export_once(spark, sf01, scratch):
     from meterline.plans import staged
-    from meterline.plans.store import TableStore
 
     root = f"{scratch}/master-{id(spark)}"
-    merged = staged.merge_tenant_exports(spark, sf01, root)
+    lines = spark.read.parquet(f"{sf01}/tenant_report_lines.parquet")
+    first = lines.agg(F.min("export_id")).first()[0]
+    for rows in (lines.where(F.col("export_id") == first), lines, lines):
+        merged = staged.merge_tenant_exports(rows, root)
     assert sorted(merged.collect()) == sorted(jobs.tenant_master(spark, sf01).collect())
-    n_exports = jobs.tenant_records(spark, sf01).select("export_id").distinct().count()
-    assert len(TableStore(spark, root).commits().collect()) == min(n_exports, 8)
+    done = staged.FileLog(spark, root).done()
+    assert done.count() == lines.select("export_id").distinct().count()
 
 
 def test_report_in_ordered_parts(spark, scratch):

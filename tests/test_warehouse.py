@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from meterline.operators import quality, star
+from meterline.operators import cleaning, quality, star
 from meterline.plans import staged, warehouse
 from meterline.plans.jobs import StarBuild
 from meterline.plans.store import TableStore
@@ -90,13 +90,13 @@ def test_quarantine_load_passes_all_rules(spark, sf001, scratch):
 
 def test_restart_resumes_to_the_same_tables(spark, sf001, scratch):
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    first = staged.restartable_reload(spark, sf001, root, batches=5, stop_after=2, loaded_at=AT)
+    first = staged.restartable_reload(spark, sf001, root, files_per_batch=5, stop_after=2, loaded_at=AT)
     assert "fact_tagihan_utilitas" not in TableStore(spark, root).current_paths()
-    done_after_stop = staged.StagedLoad(spark, f"{root}/staging").done().count()
-    status = staged.restartable_reload(spark, sf001, root, batches=5, loaded_at=AT)
+    done_after_stop = staged.FileLog(spark, f"{root}/staging").done().count()
+    status = staged.restartable_reload(spark, sf001, root, files_per_batch=7, loaded_at=AT)
     statuses = status.collect()
     assert {r.status for r in statuses} <= {"loaded", "repeat"}
-    done = staged.StagedLoad(spark, f"{root}/staging").done()
+    done = staged.FileLog(spark, f"{root}/staging").done()
     assert done.count() == done.select("export_id").distinct().count() == \
         sum(r.status == "loaded" for r in statuses) > done_after_stop
     ref_root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
@@ -109,16 +109,29 @@ def test_restart_resumes_to_the_same_tables(spark, sf001, scratch):
 
 def test_upsert_merges_and_repeats_change_nothing(spark, sf001, scratch):
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    table = staged.upsert_bill_exports(spark, sf001, root, batches=3)
+    rows = spark.read.parquet(f"{sf001}/bill_rows.parquet")
+    middle = rows.agg(F.percentile_approx("export_id", 0.5)).first()[0]
+    # Later files first: the order of merging does not matter.
+    staged.upsert_bill_exports(rows.where(F.col("export_id") > middle), root)
+    table = staged.upsert_bill_exports(rows, root)
     log_dir = tempfile.mkdtemp(prefix="log-", dir=scratch)
     streamed = streams.ingest_current_bills(spark, sf001, f"{log_dir}/log", pattern="bill_rows*.parquet")
     assert _same(table, streamed)
-    store = TableStore(spark, root)
-    versions = len(store.commits().collect())
+    log = staged.FileLog(spark, root)
+    assert log.done().select("batch").distinct().count() == 2
+    assert _same(staged.upsert_bill_exports(rows, root), streamed)
+    assert log.done().select("batch").distinct().count() == 2
+
+
+def test_rows_without_a_record_are_taken_again(spark, sf001, scratch):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     rows = spark.read.parquet(f"{sf001}/bill_rows.parquet")
-    some = rows.where(F.col("export_id") == rows.agg(F.max("export_id")).first()[0])
-    assert staged.merge_bill_files(store, some) == 0
-    assert len(store.commits().collect()) == versions
+    staged.upsert_bill_exports(rows.limit(0), root)
+    # Rows that a stopped run wrote without recording their files.
+    lost = cleaning.dedup_keep_last(streams.parsed_bills(rows)).select(*streams.CURRENT_COLUMNS)
+    lost.withColumn("line_no", F.lit(10**6)).write.parquet(f"{root}/rows/bills/batch=stopped")
+    got = staged.upsert_bill_exports(rows, root)
+    assert _same(got, lost)
 
 
 def test_stream_in_several_batches_equals_batch_summary(spark, sf001, scratch):
