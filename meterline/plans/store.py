@@ -10,6 +10,7 @@ operator prunes them.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -84,6 +85,8 @@ class TableStore:
         rows = [(t, version, p, now) for t, p in paths.items()]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
              .write.mode("errorifexists").json(f"{self.commit_dir}/c={version}"))
+        if self.spark.catalog.databaseExists(self.database):
+            self._point({t: p for t, p in paths.items() if self.spark.catalog.tableExists(f"{self.database}.{t}")})
 
     def replace(self, tables: Mapping[str, DataFrame], version: str | None = None,
                 partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
@@ -95,10 +98,21 @@ class TableStore:
         self.commit(paths, version)
         return paths
 
-    def register_views(self, tables: Sequence[str] | None = None) -> list[str]:
-        """Expose current versions as temporary views named after the tables."""
+    # ---------------------------------------------------------- catalog
+
+    @property
+    def database(self) -> str:
+        """The catalog database of this store's published tables."""
+        return f"meterline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+
+    def publish(self, tables: Sequence[str]) -> str:
+        """Expose current tables in the catalog, where later commits keep them current; returns the database."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         paths = self.current_paths()
-        names = list(tables) if tables is not None else sorted(paths)
-        for t in names:
-            self.spark.read.parquet(paths[t]).createOrReplaceTempView(t)
-        return names
+        self._point({t: paths[t] for t in tables})
+        return self.database
+
+    def _point(self, paths: Mapping[str, str]) -> None:
+        # A view names its files anew in every query, so no session keeps reading an old version.
+        for table, path in paths.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{table} AS SELECT * FROM parquet.`{path}`")

@@ -15,9 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import cleaning, marts, quality, star
+from meterline.operators import cleaning, quality, star
 from meterline.plans.jobs import StarBuild
 from meterline.plans.store import TableStore, new_version
+from meterline.plans.summary_views import SUMMARY_VIEWS
 from meterline.sources.storage import default_warehouse_root, warehouse_root_for
 
 WAREHOUSE_TABLES: tuple[str, ...] = ("dim_waktu", "dim_tenant", "dim_unit_properti",
@@ -59,14 +60,14 @@ def declared_columns(table: str) -> list[str]:
 def reset_warehouse(store: TableStore) -> dict[str, str]:
     """Make every warehouse table current as an empty table of its declared types.
 
-    Also drops the dashboard and summary views of this session.  Earlier
-    versions stay on storage; only the commit log moves.
+    Also drops the summary views.  Earlier versions stay on storage; only the
+    commit log moves.
     """
     spark = store.spark
     empty = {t: spark.createDataFrame([], schema) for t, schema in WAREHOUSE_SCHEMAS.items()}
     paths = store.replace(empty)
-    for view in (DASHBOARD, *SUMMARY_VIEWS):
-        spark.catalog.dropTempView(view)
+    for view in SUMMARY_VIEWS:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
     return paths
 
 
@@ -212,32 +213,32 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
 # ---------------------------------------------------------------- views
 
 
-SUMMARY_VIEWS: tuple[str, ...] = (
-    "vw_ringkasan_kuartal", "vw_ringkasan_sektor_bulanan", "vw_ringkasan_negara", "vw_top_tenant")
-
-
 def register_summary_views(store: TableStore) -> DataFrame:
-    """Create or replace the four summary views over the current stored tables.
+    """Create or replace the four summary views in the session's current database.
 
-    Views are lazy plans over the stored tables, so every query of a view
-    recomputes it from the current data.  Returns each view's row count.
+    They are SQL over the store's published tables, so they follow every later
+    load and are seen by all sessions that share the catalog.  Returns each
+    view's row count.
     """
-    fact, date_dim = store.read(FACT), store.read("dim_waktu")
-    tenant_dim = store.read("dim_tenant")
-    views = {
-        "vw_ringkasan_kuartal": marts.order_quarters(marts.quarterly_summary(fact, date_dim)),
-        "vw_ringkasan_sektor_bulanan": marts.order_by_period(
-            marts.sector_monthly_summary(fact, date_dim, tenant_dim)),
-        "vw_ringkasan_negara": marts.country_summary(fact, tenant_dim),
-        "vw_top_tenant": marts.top_tenants(marts.tenant_totals(fact, tenant_dim)),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    spark = store.spark
+    spark, db = store.spark, store.publish(WAREHOUSE_TABLES)
+    for name, statement in SUMMARY_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement.format(db=db)}")
     counts = [(name, spark.table(name).count()) for name in SUMMARY_VIEWS]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
+def stored_columns(store: TableStore) -> DataFrame:
+    """One row per column of the stored warehouse tables: place, type, whether required, and the table's rows."""
+    rows = []
+    for table in WAREHOUSE_TABLES:
+        stored = store.read(table)
+        n = stored.count()
+        rows += [(table, i, name, kind, name not in quality.NULLABLE_COLUMNS, n)
+                 for i, (name, kind) in enumerate(stored.dtypes, 1)]
+    return store.spark.createDataFrame(rows, "table_name string, position int, column_name string, "
+                                             "data_type string, required boolean, stored_rows bigint")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -273,3 +274,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)register the four summary views over the current warehouse tables."""
     return register_summary_views(current_warehouse(spark, data_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the warehouse of a data folder up anew: empty typed tables, a load, the dashboard and the views."""
+    store = store_for(spark, warehouse_root_for(spark, data_dir))
+    reset_warehouse(store)
+    quarantine_load(spark, data_dir, store.root)
+    register_summary_views(store)
+    return stored_columns(store)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.text import csv_line, is_blank, strip_ws, whole_number
+from meterline.sources.storage import materialize
 
 TENANT_FIELDS: tuple[str, ...] = ("tenant_id", "nama_perusahaan", "sektor_industri", "asal_negara")
 BILL_MEASURES: tuple[str, ...] = ("pemakaian_listrik", "pemakaian_air", "service_charge_base")
@@ -26,6 +27,26 @@ NA_TOKENS: tuple[str, ...] = (
 )
 
 
+def read_report_lines(spark: SparkSession, path: str | Sequence[str], log: DataFrame) -> DataFrame:
+    """The numbered lines of report files: export_id, file_name, line_no and line.
+
+    Large files are read in splits; a line's number is its place in its split
+    after the lines of the splits before.  ``log`` (``export_id``,
+    ``file_name``) names the export of each file, NULL for a file it lacks.
+    """
+    place = ["file", "split"]
+    lines = materialize(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line")), "report-lines")
+    splits = lines.groupBy(*place).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(*place, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    exports = log.groupBy("file_name").agg(F.min("export_id").alias("export_id"))
+    return lines.join(starts, place).join(exports, "file_name", "left").select(
+        "export_id", "file_name", (F.col("at") + F.col("shift") + 1).cast("int").alias("line_no"), "line")
+
+
 def _null_if_na(c: Column, na_tokens: Sequence[str]) -> Column:
     return F.when(~(c.isin(*na_tokens) | (c == F.lit(""))), c)
 

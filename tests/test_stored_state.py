@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from meterline.operators import cleaning, quality
+from meterline.operators import cleaning, marts, quality
 from meterline.plans import jobs, warehouse
 from meterline.sources import reports, tables
 from meterline.streaming import bills as streams
@@ -64,3 +64,41 @@ def test_tenant_file_cut_off_in_its_titles_is_listed(spark, sf001):
                                             tables.export_log(spark, sf001), both.select("export_id"))
     row = found.where("export_id = -5").first()
     assert (row.stated_rows, row.data_rows, row.ok) == (None, 0, False)
+
+
+def test_views_follow_the_tables_in_every_session(spark, sf001):
+    layout = warehouse.rebuild_warehouse(spark, sf001).collect()
+    store = warehouse.current_warehouse(spark, sf001)
+    fact, dates, tenants = (store.read(t) for t in (warehouse.FACT, "dim_waktu", "dim_tenant"))
+    expected = {
+        "vw_ringkasan_kuartal": marts.quarterly_summary(fact, dates),
+        "vw_ringkasan_sektor_bulanan": marts.sector_monthly_summary(fact, dates, tenants),
+        "vw_ringkasan_negara": marts.country_summary(fact, tenants),
+        "vw_top_tenant": marts.top_tenants(marts.tenant_totals(fact, tenants))}
+    other = spark.newSession()
+    for name, df in expected.items():
+        rows = df.collect()
+        assert rows and sorted(map(str, other.table(name).collect())) == sorted(map(str, rows))
+        assert other.table(name).dtypes == df.dtypes
+    assert {(r.table_name, r.stored_rows) for r in layout} == {(t, store.count(t)) for t in warehouse.WAREHOUSE_TABLES}
+    assert [r.data_type for r in layout if r.column_name == "luas_tanah"] == ["decimal(10,2)"]
+    store.replace({warehouse.FACT: fact.limit(0)})
+    assert spark.table("vw_ringkasan_kuartal").count() == other.table("vw_ringkasan_kuartal").count() == 0
+    store.replace({warehouse.FACT: fact})
+
+
+def test_report_files_read_back_over_several_splits(spark, sf001, scratch):
+    folder = tempfile.mkdtemp(prefix="reports-", dir=scratch)
+    written = [jobs.export_report(spark, sf001, f"{folder}/{i}") for i in range(2)]
+    names = [next(f for f in os.listdir(f"{folder}/{i}") if f.startswith("part-")) for i in range(2)]
+    log = spark.createDataFrame(list(enumerate(names)), "export_id bigint, file_name string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = reports.read_report_lines(spark, [f"{folder}/0", f"{folder}/1"], log)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for i, report in enumerate(written):
+        back = lines.where(F.col("export_id") == i).select("line_no", "line")
+        assert sorted(back.collect()) == sorted(report.collect())
+    records = reports.read_tenant_report(lines, len(jobs.TENANT_REPORT_TITLES), tuple(jobs.tenant_dim(spark, sf001).columns))
+    assert records.count() == 2 * jobs.tenant_dim(spark, sf001).count()
