@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,19 @@ import numpy as np
 MAX_CACHED = 600_000  # pieces kept per worker, about 150 MB
 AT_ONCE = 256         # texts split into pieces at a time
 _WORD_STARTS = re.compile(r"(?= \S)")
+# A word of letters and the marks after it: two tokens' worth of text that never merge.
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
+_SPACE = chr(_BYTE_CHARACTERS[ord(" ")])
 
 
 def default_tokenizer() -> str:
@@ -28,7 +42,7 @@ class TextEncoder:
     """Encodes texts with a tokenizer definition (JSON); special-token strings are ordinary text."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -43,15 +57,46 @@ class TextEncoder:
         self.widths = np.zeros(self.size, np.int64)
         self.widths[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.known: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        # Takes words already written in the vocabulary's characters, which is faster.
+        self.words = Tokenizer.from_str(definition)
+        self.words.encode_special_tokens = True
+        self.words.pre_tokenizer = pre_tokenizers.Split(_SPACE, "merged_with_next")
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many to a text, and cut the ids where the pieces end."""
+        """Encode new pieces: words of letters once, whatever marks follow them."""
+        marked, other, words = [], [], set()
+        for piece in pieces:
+            if found := _WORD_AND_MARKS.fullmatch(piece):
+                word, marks = found.groups()
+                words.add(word)
+                if marks:
+                    marked.append((piece, word, marks))
+            else:
+                other.append(piece)
+        self._keep([w for w in words if w not in self.known], self._spelled)
+        self._keep(other, self._plain)
+        for piece, word, marks in marked:
+            if marks not in self.marks:
+                if len(self.marks) > MAX_CACHED // 10:
+                    self.marks = {"": b""}
+                self.marks[marks] = self._plain([marks])[0]
+            self.known[piece] = self.known[word] + self.marks[marks]
+
+    def _spelled(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts of space-led words of letters."""
+        spelled = [t.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for t in texts]
+        found = self.words.encode_batch_fast(spelled, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _keep(self, pieces: list[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        """Encode pieces, many to a text, and cut the ids where the pieces end."""
         texts = [" " + " ".join(pieces[i:i + 64]) for i in range(0, len(pieces), 64)]
-        ids = np.frombuffer(b"".join(self._plain(texts)), "<u4")
+        ids = np.frombuffer(b"".join(encode(texts)), "<u4")
         ends = np.cumsum([len(p.encode()) + 1 for p in pieces])
         cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
         raw, start = ids.tobytes(), 0
