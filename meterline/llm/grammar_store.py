@@ -52,7 +52,9 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS, per_round:
         chosen = ordered[ends[often]]
         heads = np.zeros(top + 1, bool)
         heads[(chosen >> kind(shift)).astype(np.int64)] = True
-        at = np.flatnonzero(heads[left[:-1]])
+        tails = np.zeros(top + 1, bool)
+        tails[(chosen & kind((1 << shift) - 1)).astype(np.int64)] = True
+        at = np.flatnonzero(heads[left[:-1]] & tails[left[1:]])
         rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         hit = chosen[rule] == pairs[at]
         at, rule = at[hit], rule[hit]
