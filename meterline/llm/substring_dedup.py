@@ -1,16 +1,18 @@
 """Remove passages that repeat, by hashing every run of several consecutive sentences.
 
-A sentence ends at its stop or line; one of more than ``MOST_WORDS`` words
-counts as several.  A run starts at every sentence and takes as many as make
-up ``sentences`` sentences and ``words`` words.  Runs are joined over all
-documents: the first place that holds a run keeps it, and every sentence that
-another place's run covers is removed.
+A sentence ends at its stop or line.  A long one counts as several: of any few
+words in a row without a sentence's start, the one with the smallest hash starts
+a part, so equal words are parted alike wherever they stand.  A run goes from
+the start of a sentence or part over at least ``words`` words to the start of
+another.  Runs are joined over all documents: the first place that holds a run
+keeps it, and all words that another place's run covers are removed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +21,91 @@ from pyspark.sql import functions as F
 
 from meterline.sources.storage import materialize
 
-SENTENCES, WORDS, MOST_WORDS = 3, 25, 20
-_ENDS = re.compile(r"(?<=[.!?])\s+|\n\s*")
-_LONG = re.compile(rf"(?:\S+\s+){{{MOST_WORDS}}}")
+SENTENCES, WORDS = 3, 25
+STOPS = tuple(".!?")
+LINE_END = "\udc0a"  # stands for a line's end; no valid text holds it
+_WORD = re.compile(r"\S+")
+_BASE = 0x9E3779B97F4A7C13  # odd, so that it has an inverse modulo 2 ** 64
+_LOW = np.uint64((1 << 32) - 1)
 
 
-def sentence_starts(text: str) -> list[int]:
-    """Where each sentence starts; the first is 0 and white space belongs to the sentence before."""
-    starts = [0, *(m.end() for m in _ENDS.finditer(text))]
-    if len(starts) > 1 and starts[-1] == len(text):
-        starts.pop()
-    out = []
-    for a, b in zip(starts, [*starts[1:], len(text)], strict=True):
-        out.append(a)
-        if b - a > 2 * MOST_WORDS:
-            out += [m.end() for m in _LONG.finditer(text, a, b) if m.end() < b]
-    return out
+class WordHashes(dict):
+    """Hashes of words, kept for their next occurrence; the lowest bit tells whether a stop ends the word."""
 
+    def __missing__(self, word: str) -> int:
+        from xxhash import xxh64_intdigest
 
-def runs(text: str, sentences: int, words: int) -> tuple[list[int], list[int]]:
-    """Hashes of the runs that start at each sentence, and the sentences each takes.
+        if len(self) > 500_000:
+            self.clear()
+        found = 0 if word == LINE_END else xxh64_intdigest(word) & ~3 | 2 | word.endswith(STOPS)
+        self[word] = found
+        return found
+
+
+_hashes = WordHashes()
+
+
+@lru_cache(maxsize=8)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo 2 ** 64."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
 
-    Runs compare without case and white space; those cut short by the text's end are left out.
-    """
-    from xxhash import xxh64_intdigest
 
-    starts = sentence_starts(text)
-    units = [text[a:b].lower().split() for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
-    before = np.append(0, np.cumsum([len(u) for u in units]))
-    joined = [" ".join(u) for u in units]
-    first = np.arange(len(units))
-    stop = np.maximum(first + sentences, np.searchsorted(before, before[:-1] + words))
-    stop = stop[stop <= len(units)].tolist()
-    hashes = [xxh64_intdigest("\n".join(joined[i:j])) - (1 << 63) for i, j in enumerate(stop)]
-    return hashes, [j - i for i, j in enumerate(stop)]
+def smallest(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring keys."""
+    size = 1
+    while 2 * size <= width:
+        keys, size = np.minimum(keys[:-size], keys[size:]), 2 * size
+    return keys if size == width else np.minimum(keys[:size - width], keys[width - size:])
+
+
+def runs(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs, and the words each takes: its first above the lower 32 bits, the one after it in them.
+
+    Runs compare without case and white space.  Parts have at most so many
+    words that a run has ``sentences`` of them.  From every start, a run goes to
+    the best place beyond ``words`` words, and to every start comes one from the
+    best place before them, so that runs reach both ends of a repeated passage.
+    Each place depends on the words around it alone.
+    """
+    tokens = text.lower().replace("\n", f" {LINE_END} ").split()
+    values = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
+    at = np.flatnonzero(values)
+    values, n = values[at], len(at)
+    if n < words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    opens = np.ones(n + 1, bool)
+    opens[1:n] = (values[:-1] & np.uint64(1)).astype(bool) | (np.diff(at) > 1)
+    width = max(1, (words - 1) // max(1, sentences - 1))
+    keys = np.full(n + 2 * width - 1, ~np.uint64(0))
+    own = keys[width - 1:n + width]
+    own[:n] = values & ~_LOW
+    own[opens] = 0
+    own |= np.arange(n + 1, dtype=np.uint64)
+    best = (smallest(keys, width) & _LOW).astype(np.int64)
+    opens[best] = True
+    starts = np.flatnonzero(opens)
+    first, last = starts[starts <= n - words], starts[starts >= words]
+    spans = np.unique(np.append(first << 32 | best[first + words + width - 1], best[last - words] << 32 | last))
+    first, last = spans >> 32, spans & int(_LOW)
+    size = 1 << n.bit_length()
+    sums = np.append(np.uint64(0), np.cumsum(values * powers(_BASE, size)[:n]))
+    hashes = (sums[last] - sums[first]) * powers(pow(_BASE, -1, 1 << 64), size)[first]
+    return hashes.view(np.int64), spans
 
 
 def without_sentences(text: str, drops: list[int]) -> str:
-    starts = sentence_starts(text)
-    gone = set(drops)
-    return "".join(text[a:b] for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(text)], strict=True))
-                   if i not in gone)
+    """The text without the words of these runs; white space belongs to the word before."""
+    if not drops:
+        return text
+    starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+    starts[0], kept, done = 0, [], 0
+    for span in sorted(drops):
+        first, last = span >> 32, span & int(_LOW)
+        if first > done:
+            kept.append(text[starts[done]:starts[first]])
+        done = max(done, last)
+    return "".join([*kept, text[starts[done]:]])
 
 
 def remove_repeated_passages(docs: DataFrame, *, sentences: int = SENTENCES, words: int = WORDS,
@@ -78,20 +124,24 @@ def remove_repeated_passages(docs: DataFrame, *, sentences: int = SENTENCES, wor
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [runs(t, sentences, words) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([h for h, _ in found], pa.list_(pa.int64())),
-                 pa.array([n for _, n in found], pa.list_(pa.int32()))], names=["id", "mark", "runs", "sizes"])
+            ends = pa.array(np.cumsum([0, *(len(h) for h, _ in found)]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["id", "mark", "runs", "spans"])
 
-    stored = materialize(rows.mapInArrow(hashed, f"id {kind}, mark bigint, runs array<bigint>, sizes array<int>"),
+    stored = materialize(rows.mapInArrow(hashed, f"id {kind}, mark bigint, runs array<bigint>, spans array<bigint>"),
                          "runs")
-    place = F.struct("id", "mark", "at")
-    each = stored.select("id", "mark", F.posexplode("runs").alias("at", "run"))
-    repeated = materialize(each.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-                           .where("n > 1").drop("n"), "repeated-runs")
-    sized = stored.select("id", "mark", F.posexplode(F.arrays_zip("runs", "sizes")).alias("at", "r"))
-    covered = (sized.select("id", "mark", "at", F.col("r.runs").alias("run"), F.col("r.sizes").alias("size"))
-               .join(repeated, "run").where(~place.eqNullSafe(F.col("first")))
-               .groupBy("id", "mark").agg(F.collect_set(F.struct("at", "size")).alias("covered")))
+    # Most runs occur once, so places are compared only for the others.
+    repeated = materialize(stored.select(F.explode("runs").alias("run")).groupBy("run").count()
+                           .where("count > 1").select("run"), "repeated-runs")
+    each = stored.select("id", "mark", F.explode(F.arrays_zip("runs", "spans")).alias("r"))
+    places = materialize(each.select("id", "mark", F.col("r.spans").alias("span"), F.col("r.runs").alias("run"))
+                         .join(repeated, "run"), "repeated-places")
+    place = F.struct("id", "mark", "span")
+    # Stored, so that the join can split a run that very many places hold.
+    firsts = materialize(places.groupBy("run").agg(F.min(place).alias("first")), "first-places")
+    covered = (places.join(firsts, "run")
+               .where(~place.eqNullSafe(F.col("first")))
+               .groupBy("id", "mark").agg(F.collect_set("span").alias("covered")))
     covered = materialize(covered, "covered").select(F.col("id").alias("id_"), F.col("mark").alias("mark_"), "covered")
 
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -104,8 +154,7 @@ def remove_repeated_passages(docs: DataFrame, *, sentences: int = SENTENCES, wor
             columns, texts = batch.columns[:-1], batch.column(place_of_text).to_pylist()
             for i, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if found:
-                    drops = [k for c in found for k in range(c["at"], c["at"] + c["size"])]
-                    texts[i] = without_sentences(texts[i], drops)
+                    texts[i] = without_sentences(texts[i], found)
             columns[place_of_text] = pa.array(texts, columns[place_of_text].type)
             yield pa.RecordBatch.from_arrays(columns, names=docs_columns)
 

@@ -94,6 +94,36 @@ def test_repeated_passages_stay_once(spark, words):
     assert found == {1: rows[0][1], 2: own[1], 3: own[2], 4: own[3] + " ", 5: own[4] + "\n", 6: None, 7: "", 8: ""}
 
 
+@pytest.mark.parametrize("stops", [0, 0.05])
+def test_passages_inside_long_sentences_stay_once(spark, words, stops):
+    draw = np.random.default_rng(7)
+    prose = lambda n: " ".join(w + "." * int(draw.random() < stops) for w in draw.choice(words, n))
+    passages = [prose(60) for _ in range(30)]
+    around = lambda p: f"{prose(draw.integers(1, 60))} {p} {prose(draw.integers(1, 60))}"
+    rows = [(2 * i + k, around(p)) for i, p in enumerate(passages) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    for i, p in enumerate(passages):
+        (_, first), (_, second) = rows[2 * i:2 * i + 2]
+        assert found[2 * i] == first
+        before, after = second.split(p)
+        left = found[2 * i + 1]
+        assert left.startswith(before) and left.endswith(after)
+        assert len(left.split()) <= len(second.split()) - 25
+
+
+def test_both_ends_of_repeated_sentences_go(spark, words):
+    draw = np.random.default_rng(8)
+    prose = lambda: " ".join(" ".join(draw.choice(words, draw.integers(2, 25))) + "." for _ in range(8))
+    rows = []
+    for i in range(0, 60, 2):
+        passage, own = prose(), [prose() for _ in range(4)]
+        rows += [(i, f"{own[0]} {passage} {own[1]}"), (i + 1, f"{own[2]} {passage} {own[3]}", f"{own[2]} {own[3]}")]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {r[0]: r[-1] for r in rows}
+
+
 def test_sentences_cover_the_text(texts):
     for t in texts.values():
         assert substring_dedup.without_sentences(t or "", []) == (t or "")
