@@ -6,11 +6,15 @@ a part, so equal words are parted alike wherever they stand.  A run goes from
 the start of a sentence or part over at least ``words`` words to the start of
 another.  Runs are joined over all documents: the first place that holds a run
 keeps it, and all words that another place's run covers are removed.
+
+In scripts without spaces between words every character stands for a word, and
+``CHARACTERS`` of them count as one towards a run's length.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,22 +26,34 @@ from pyspark.sql import functions as F
 from meterline.sources.storage import materialize
 
 SENTENCES, WORDS = 3, 25
-STOPS = tuple(".!?")
+CHARACTERS = 2  # of a script without spaces, for one word
+STOPS = tuple(".!?。．！？｡।॥؟۔։።၊။།។")
 LINE_END = "\udc0a"  # stands for a line's end; no valid text holds it
-_WORD = re.compile(r"\S+")
+# Thai, Lao, Tibetan, Burmese, Khmer; Chinese and Japanese with their punctuation.
+_SCRIPTS = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+            "\u3001-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff")
+_MARKS = "".join(c for c in map(chr, [*range(0x300, 0x370), *range(0xE00, 0x10A0), *range(0x1780, 0x1800),
+                                      *range(0x3000, 0x3100), *range(0xFE00, 0xFE10)])
+                 if unicodedata.category(c).startswith("M"))
+_CHARACTER = re.compile(f"[{_SCRIPTS}][{_MARKS}]*")
+_WORD = re.compile(rf"{_CHARACTER.pattern}|[^\s{_SCRIPTS}]+")
 _BASE = 0x9E3779B97F4A7C13  # odd, so that it has an inverse modulo 2 ** 64
 _LOW = np.uint64((1 << 32) - 1)
 
 
 class WordHashes(dict):
-    """Hashes of words, kept for their next occurrence; the lowest bit tells whether a stop ends the word."""
+    """Hashes of words, kept for their next occurrence.
+
+    The lowest bit tells whether a stop ends the word, the next whether it is a character that stands for one.
+    """
 
     def __missing__(self, word: str) -> int:
         from xxhash import xxh64_intdigest
 
         if len(self) > 500_000:
             self.clear()
-        found = 0 if word == LINE_END else xxh64_intdigest(word) & ~3 | 2 | word.endswith(STOPS)
+        kind = 4 | bool(_CHARACTER.match(word)) << 1 | word.endswith(STOPS)
+        found = 0 if word == LINE_END else xxh64_intdigest(word) & ~7 | kind
         self[word] = found
         return found
 
@@ -68,11 +84,14 @@ def runs(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray]
     best place before them, so that runs reach both ends of a repeated passage.
     Each place depends on the words around it alone.
     """
-    tokens = text.lower().replace("\n", f" {LINE_END} ").split()
+    text = text.lower().replace("\n", f" {LINE_END} ")
+    tokens = _CHARACTER.sub(r" \g<0> ", text).split()
     values = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
     at = np.flatnonzero(values)
     values, n = values[at], len(at)
-    if n < words:
+    before = np.append(0, np.cumsum(np.where(values & np.uint64(2), 1, CHARACTERS)))
+    least = words * CHARACTERS
+    if before[-1] < least:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     opens = np.ones(n + 1, bool)
     opens[1:n] = (values[:-1] & np.uint64(1)).astype(bool) | (np.diff(at) > 1)
@@ -85,8 +104,10 @@ def runs(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray]
     best = (smallest(keys, width) & _LOW).astype(np.int64)
     opens[best] = True
     starts = np.flatnonzero(opens)
-    first, last = starts[starts <= n - words], starts[starts >= words]
-    spans = np.unique(np.append(first << 32 | best[first + words + width - 1], best[last - words] << 32 | last))
+    first, last = starts[before[starts] <= before[-1] - least], starts[before[starts] >= least]
+    stops = best[np.searchsorted(before, before[first] + least) + width - 1]
+    begins = best[np.searchsorted(before, before[last] - least, "right") - 1]
+    spans = np.unique(np.append(first << 32 | stops, begins << 32 | last))
     first, last = spans >> 32, spans & int(_LOW)
     size = 1 << n.bit_length()
     sums = np.append(np.uint64(0), np.cumsum(values * powers(_BASE, size)[:n]))

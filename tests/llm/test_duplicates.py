@@ -124,6 +124,27 @@ def test_both_ends_of_repeated_sentences_go(spark, words):
     assert found == {r[0]: r[-1] for r in rows}
 
 
+@pytest.mark.parametrize(("letters", "stop"), [((0x4E00, 0x9000), "。"), ((0x3042, 0x3090), "！"), ((0x0E01, 0x0E2F), " ")])
+def test_passages_without_spaces_stay_once(spark, letters, stop):
+    # Letters drawn at random, not real sentences.
+    draw = np.random.default_rng(9)
+    sentence = lambda: "".join(map(chr, draw.integers(*letters, draw.integers(10, 40)))) + stop
+    prose = lambda n: "".join(sentence() for _ in range(n))
+    passage, own = prose(8), [prose(3) for _ in range(4)]
+    rows = [(1, own[0] + passage + own[1]), (2, own[2] + passage + own[3]), (3, own[0][:40])]
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert (found[1], found[3]) == (rows[0][1], rows[2][1])
+    assert found[2].startswith(own[2]) and found[2].endswith(own[3])
+    assert len(found[2]) <= len(own[2] + own[3]) + (24 if stop == " " else 0)
+
+
+def test_words_are_the_same_when_hashed_and_removed(texts):
+    for t in [*texts.values(), "ก็ดี ab漢字cd。Ef\u0301 x\n か\u3099\u3000y"]:
+        tokens = substring_dedup._CHARACTER.sub(r" \g<0> ", t or "").split()
+        assert tokens == substring_dedup._WORD.findall(t or "")
+
+
 def test_sentences_cover_the_text(texts):
     for t in texts.values():
         assert substring_dedup.without_sentences(t or "", []) == (t or "")
