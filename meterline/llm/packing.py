@@ -10,7 +10,7 @@ own documents, with all deficits carried, from the totals alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,7 @@ from meterline.sources.storage import materialize
 
 SEQUENCE_TOKENS = 2048
 WINDOW_SEQUENCES = 64  # a window is one training batch
-MAX_QUEUES = 1000      # sources beyond the largest share one queue
+MAX_QUEUES = 1000      # sources beyond those with a target and the largest share one queue
 
 
 class Mixture:
@@ -82,10 +82,11 @@ class Mixture:
                 done, at = done + length, at + length
 
 
-def largest_sources(docs: DataFrame, source_col: str, most: int) -> dict[str | None, int]:
-    """Queue numbers of the sources with most documents; the rest share the next number."""
+def own_queues(docs: DataFrame, source_col: str, most: int, named: Collection[str | None]) -> dict[str | None, int]:
+    """Queue numbers of all named sources and of those with most documents; the rest share the next number."""
     counts = docs.groupBy(F.col(source_col).cast("string").alias("s")).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.orderBy(F.desc("n"), "s").limit(most).collect()
+    first = F.when(F.col("s").isNull(), None in named).otherwise(F.col("s").isin([s for s in named if s is not None]))
+    rows = counts.orderBy(F.desc(first), F.desc("n"), "s").limit(max(most, len(named))).collect()
     return {r["s"]: i for i, r in enumerate(rows)}
 
 
@@ -135,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int = 1,
     Columns: doc_id, start and length (tokens of the document), doc_tokens,
     sequence_id, offset (in the sequence), ids (little-endian unsigned 32-bit).
     """
-    queues = largest_sources(docs, source_col, max_queues - 1)
+    queues = own_queues(docs, source_col, max_queues - 1, shares or {})
     stored = materialize(queued_tokens(docs, tokenizer_path, end_id, queues, id_col, text_col, source_col),
                          "tokens")
     parts = materialize(stored.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("n")), "queue-parts")

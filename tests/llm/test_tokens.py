@@ -42,6 +42,16 @@ def test_every_token_is_packed_once(docs, expected, shares):
         i: raw + end for i, raw in expected.items()}
 
 
+@pytest.mark.parametrize("named", ["small", None])
+def test_a_small_source_keeps_its_target(spark, named):
+    rows = [(i, "one two three " * 20, "large" if i % 4 else "middle") for i in range(80)]
+    rows += [(100 + i, "one two three " * 20, named) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    packed = packing.pack_documents(docs, default_tokenizer(), shares={named: 0.5}, sequence_tokens=64,
+                                    window_sequences=4, max_queues=2).where("sequence_id < 4").collect()
+    assert 0.3 < sum(r.length for r in packed if r.doc_id >= 100) / sum(r.length for r in packed) < 0.4
+
+
 def test_windows_hold_the_target_shares():
     totals = np.array([70_000, 20_000, 10_000, 3])
     mixture = packing.Mixture(totals, np.array([0.5, 0.3, 0.2, 1e-6]), 1000, 100)
