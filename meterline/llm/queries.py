@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import (
-    ball_tree, grammar_store, line_dedup, packing, piece_path, quality_network, quality_rules, simhash,
-    substring_dedup, toxicity,
+    ball_tree, byte_pairs, grammar_store, lexical_search, line_dedup, packing, piece_path, quality_network,
+    quality_rules, simhash, spelling, substring_dedup, toxicity,
 )
 from meterline.llm.labelled import held_out
 from meterline.llm.tokens import default_tokenizer
@@ -101,3 +101,22 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "chunk", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.crc32("ids").alias("ids_crc32"), F.length("text").cast("bigint").alias("n_chars"),
                           F.sha2("text", 256).alias("text_sha256"))
+
+
+def items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with every benchmark item, by weighted words."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by ranked byte pairs and decode it again, with digests of both."""
+    ranks = byte_pairs.default_ranks()
+    encoded = byte_pairs.encode_documents(table(spark, data_dir, "documents"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it is a variant of."""
+    return spelling.spelling_forms(spelling.vocabulary(table(spark, data_dir, "documents")))
