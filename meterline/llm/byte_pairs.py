@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.storage import materialize
 
-COMMON_WORDS = 2_000_000  # words in the shipped table, at most; about 60 MB
+COMMON_WORDS = 1_000_000  # words in the shipped table, at most; about 30 MB
 BUCKETS = 1 << 16
 SHORT = 62                # bytes of a word whose cuts fit one long integer
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -113,8 +113,8 @@ def _rank(table: Column, name: Column) -> Column:
 
 def _short_word(word: Column, size: Column, table: Column, longest: int) -> Column:
     """Ranks of the pieces of a word of 1 to ``SHORT`` bytes; bit i of the fold's state is a cut before byte i."""
-    merges = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(size - i, F.lit(longest))),
+    merges = F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0))), lambda i: F.transform(
+        F.sequence(F.lit(2), F.greatest(F.least(size - i, F.lit(longest)), F.lit(2))),
         lambda n: _rank(table, F.substring(word, i + 1, n)) * 4096 + (i * 64 + n))))
 
     def merge(cuts: Column, x: Column) -> Column:
@@ -167,8 +167,8 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
     return _let(rank_table(ranks), lambda table: F.transform(words, lambda w: encoded(w, table)))
 
 
-def _common_words(words: DataFrame, ranks: dict[bytes, int], most: int) -> bytes:
-    """The most frequent words, at most ``most``, with their ids, as an Arrow stream."""
+def _common_words(words: DataFrame, ranks: dict[bytes, int], most: int) -> pa.Table:
+    """The most frequent words, at most ``most``, with their ids."""
     counts = materialize(words.select(F.explode("words").alias("word")).groupBy("word")
                          .agg(F.count(F.lit(1)).alias("n")), "words")
     level = F.floor(F.log2("n") * 8)
@@ -180,11 +180,7 @@ def _common_words(words: DataFrame, ranks: dict[bytes, int], most: int) -> bytes
             break
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = counts.where(level >= least).select("word").repartition(tasks)
-    table = common.select("word", F.get(encode_words(F.array("word"), ranks), F.lit(0)).alias("ids")).toArrow()
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as stream:
-        stream.write_table(table.combine_chunks())
-    return sink.getvalue().to_pybytes()
+    return common.select("word", F.get(encode_words(F.array("word"), ranks), F.lit(0)).alias("ids")).toArrow()
 
 
 def _look_up(batch: pa.RecordBatch, known: pa.Array, starts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -219,7 +215,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     shipped = spark.sparkContext.broadcast(_common_words(words, ranks, common_words))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.ipc.open_stream(shipped.value).read_all().combine_chunks()
+        table = shipped.value
         known = pa.concat_arrays(table["word"].chunks) if len(table) else pa.array([], pa.string())
         lists = pa.concat_arrays(table["ids"].chunks) if len(table) else pa.array([[]], pa.list_(pa.int32()))
         starts, ids = np.append(lists.offsets.to_numpy(), 0), lists.flatten().to_numpy()
