@@ -136,7 +136,7 @@ def tenant_history(records: DataFrame, log: DataFrame, clean: DataFrame) -> Data
     by_time = Window.partitionBy("tenant_id").orderBy("periode")
     now = F.struct(*TENANT_ATTRIBUTES)
     versions = (labelled.withColumn("opens", ~now.eqNullSafe(F.lag(now).over(by_time))).where("opens")
-                        .withColumns({"versi": F.row_number().over(by_time).cast("bigint"),
+                        .withColumns({"versi": F.row_number().over(by_time),
                                       "until": F.lead("periode").over(by_time)}))
     versions = materialize(versions, "tenant-versions")
     billed = (with_amount(clean).where("tanggal is not null and tenant_id is not null")

@@ -8,8 +8,11 @@ footer lines as rows whose first cell holds the footer text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,8 @@ from meterline.functions.text import csv_line, is_blank, strip_ws, whole_number
 from meterline.sources.storage import materialize
 
 TENANT_FIELDS: tuple[str, ...] = ("tenant_id", "nama_perusahaan", "sektor_industri", "asal_negara")
+BILL_FIELDS: tuple[str, ...] = ("trx_id", "tanggal", "tenant_id", "properti_id",
+                                "pemakaian_listrik", "pemakaian_air", "service_charge_base")
 BILL_MEASURES: tuple[str, ...] = ("pemakaian_listrik", "pemakaian_air", "service_charge_base")
 
 # Cell texts read as missing values, as spreadsheet and pandas exports write them.
@@ -103,6 +108,107 @@ def read_tenant_report(lines: DataFrame, title_lines: int = 3,
     return parsed.where("is_record").select("export_id", "line_no", *fields)
 
 
+# ---------------------------------------------------------------- records over several lines
+
+_PLACE = ["file", "split"]
+_LINE_COUNTS = "export_id bigint, file string, split bigint, line string, nth int, quotes int, starts int, starts_open int"
+
+
+def _count_in_splits(title_lines: int):
+    """Adds to every line what its split holds up to it: lines, quotes and record starts.
+
+    Whether a quoted cell is open where a split begins is not known yet, so
+    record starts are counted for both cases.  Quotes in the titles don't count.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = None, np.zeros(4, np.int64)
+        for batch in batches:
+            _, files, splits, lines = batch.columns
+            places = list(zip(files.to_pylist(), splits.to_pylist(), strict=True))
+            new = np.array([a != b for a, b in zip(places, [last, *places], strict=False)], bool)
+            marks = pc.count_substring(lines, '"').to_numpy(zero_copy_only=False).astype(np.int64)
+            out = np.zeros((len(batch), 4), np.int64)
+            edges = [*np.flatnonzero(new).tolist(), len(batch)]
+            for a, b in zip([0, *edges], edges, strict=False):
+                if a == b:
+                    continue
+                before = np.zeros(4, np.int64) if new[a] else carried
+                nth = before[0] + np.arange(1, b - a + 1)
+                some = np.where((nth <= title_lines) & (places[a][1] == 0), 0, marks[a:b])
+                quotes = before[1] + np.cumsum(some)
+                even = (quotes - some) % 2 == 0
+                out[a:b] = np.stack([nth, quotes, before[2] + np.cumsum(even), before[3] + np.cumsum(~even)], 1)
+                carried = out[b - 1]
+            last = places[-1] if places else last
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, pa.int32()) for c in out.T)],
+                                             names=[c.split()[0] for c in _LINE_COUNTS.split(", ")])
+
+    return count
+
+
+def _whole_records(spark: SparkSession, path: str | Sequence[str], title_lines: int) -> DataFrame:
+    """The records of report files, line breaks in quoted cells included, in the split where each begins.
+
+    ``record`` numbers a file's records from 1, titles included.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("export_id").cast("bigint").alias("export_id"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+    lines = materialize(text.mapInArrow(_count_in_splits(title_lines), _LINE_COUNTS), "report-lines")
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy(*_PLACE).agg(*[F.max(c).alias(c) for c in ("quotes", "starts", "starts_open")])
+              .withColumn("open", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1)
+              .withColumn("own", F.when(F.col("open"), F.col("starts_open")).otherwise(F.col("starts")))
+              .select(*_PLACE, "open", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("earlier")))
+    placed = lines.join(splits, _PLACE).select(
+        "export_id", *_PLACE, "nth", "line",
+        (F.col("earlier") + F.when(F.col("open"), F.col("starts_open")).otherwise(F.col("starts"))).alias("record"),
+        ((F.col("quotes") + F.col("open").cast("int")) % 2 == 1).alias("goes_on"),
+        F.when((F.col("nth") > title_lines) | (F.col("split") > 0), F.regexp_count("line", F.lit('"')) % 2 == 1)
+         .otherwise(F.lit(False)).alias("odd"))
+    # A line of its own neither opens nor continues a quoted cell; only the others are brought together.
+    alone = ~F.col("goes_on") & ~F.col("odd")
+    parts = F.sort_array(F.collect_list(F.struct("split", "nth", "line")))
+    joined = placed.where(~alone).groupBy("export_id", "file", "record").agg(parts.alias("parts")).select(
+        "export_id", "file", F.col("parts")[0]["split"].alias("split"), "record",
+        F.array_join("parts.line", "\n").alias("line"))
+    return placed.where(alone).select("export_id", *_PLACE, "record", "line").unionByName(joined)
+
+
+def open_bill_reports(spark: SparkSession, path: str | Sequence[str], title_lines: int = 4,
+                      fields: Sequence[str] = BILL_FIELDS, na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """The bill records of report files as delivered, each in a folder ``export_id=<id>``.
+
+    A file has title lines, a header naming ``fields``, CSV records and a footer.
+    Quoted cells may hold commas, doubled quotes and line breaks, also where a
+    large file is split: every split counts its quotes, and the counts before it
+    tell whether it begins inside a cell.  Records whose ``trx_id`` is no whole
+    number (footer, blank lines) are left out; the others are numbered by
+    ``record_no`` in each file.  Cells that are empty or an NA token become NULL,
+    all other text is kept.  A file without the expected header raises an error.
+    """
+    records = materialize(_whole_records(spark, path, title_lines), "report-records")
+    titled = records.groupBy("file").agg(F.max(F.when(F.col("record") == title_lines + 1, F.rtrim("line"))).alias("header"))
+    titled = titled.withColumn("ok", F.coalesce(F.col("header") == ",".join(fields), F.lit(False)))
+    # Empty files have no records, so the files with a header are counted against the listing.
+    if titled.where("ok").count() < len(spark.read.text(path).inputFiles()):
+        wrong = [r["file"] for r in titled.where("NOT ok").limit(3).collect()]
+        raise ValueError(f"no header {','.join(fields)} in {wrong or 'an empty file'}")
+    cells = F.from_csv(F.regexp_replace("line", "\r$", ""), ", ".join(f"{f} string" for f in fields),
+                       {"quote": '"', "escape": '"', "multiLine": "true"})
+    bills = (records.where(F.col("record") > title_lines + 1).select("export_id", *_PLACE, "record", cells.alias("c"))
+             .withColumn("trx_id", whole_number("c.trx_id")).where("trx_id IS NOT NULL"))
+    # Numbered within each split, after the records of the splits before.
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = bills.groupBy(*_PLACE).agg(F.count(F.lit(1)).alias("n")).select(
+        *_PLACE, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    nth = F.row_number().over(Window.partitionBy(*_PLACE).orderBy("record"))
+    return bills.withColumn("nth", nth).join(earlier, _PLACE).select(
+        "export_id", (F.col("earlier") + F.col("nth")).cast("int").alias("record_no"), "trx_id",
+        *[(whole_number(f"c.{f}") if f in ("tenant_id", "properti_id") else _null_if_na(F.col(f"c.{f}"), na_tokens))
+          .alias(f) for f in fields if f != "trx_id"])
+
+
 def read_bill_export(rows: DataFrame,
                      order: Sequence[str] = ("export_id", "line_no")) -> DataFrame:
     """Turn bill export rows into bill records.
