@@ -1,73 +1,27 @@
 """Incremental loads of export files: restartable staging, bill upserts and the tenant master.
 
-Each load keeps a log of the rows it took and of the files they came from.
-Rows are written first and their files are recorded after that, and readers
-trust only recorded batches, so a stop in between leaves rows that nobody
-reads and files that the next run takes again.  Should a stop cut the record
-itself short, some rows are stored twice; every reader keeps the latest row
-per key, so they count once.
+Every load merges rows by key into a stored table.  Merging the same rows again
+changes nothing, so a run that stopped anywhere is simply run again.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from meterline.operators import cleaning, tenants
 from meterline.operators.serial import with_serial_id
 from meterline.operators.star import broadcast_if_small
+from meterline.plans.catalog import Tables
 from meterline.plans.jobs import StarBuild
-from meterline.plans.store import new_version
 from meterline.plans.warehouse import quarantine_load, warehouse_root_for
 from meterline.sources import reports, tables
 from meterline.streaming.bills import CURRENT_COLUMNS, parsed_bills
 
-DONE_SCHEMA = "export_id bigint, received_at timestamp, batch string"
 FILES_PER_BATCH = 10_000_000  # about a billion bills
-
-
-class FileLog:
-    """Rows taken from export files under ``root``, every file once.
-
-    ``root/rows/<name>/batch=<id>`` hold the rows and ``root/done/batch=<id>``
-    the files of each finished batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def done(self) -> DataFrame:
-        """The files taken so far, with the batch that took them."""
-        try:
-            return self.spark.read.schema(DONE_SCHEMA).parquet(f"{self.root}/done")
-        except AnalysisException:
-            return self.spark.createDataFrame([], DONE_SCHEMA)
-
-    def untaken(self, rows: DataFrame) -> DataFrame:
-        """The rows whose file was not taken yet."""
-        return rows.join(broadcast_if_small(self.done().select("export_id").distinct()), "export_id", "left_anti")
-
-    def take(self, files: DataFrame, rows: Mapping[str, DataFrame]) -> None:
-        """Store the rows of some files, then record the files (``export_id``, ``received_at``)."""
-        batch = f"{new_version()}-{uuid.uuid4().hex[:6]}"
-        for name, part in rows.items():
-            part.write.mode("errorifexists").parquet(f"{self.root}/rows/{name}/batch={batch}")
-        files.write.mode("errorifexists").parquet(f"{self.root}/done/batch={batch}")
-
-    def rows(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows of all finished batches, with the columns of ``like``."""
-        batches = self.done().select("batch").distinct()
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/rows/{name}")
-        except AnalysisException:
-            return like.limit(0)
-        return rows.join(broadcast_if_small(batches), "batch", "left_semi").select(*like.columns)
+TAKEN, BILLS, LINES = "taken_files", "staged_bills", "staged_tenant_lines"
 
 
 # ---------------------------------------------------------------- staged reload
@@ -83,16 +37,27 @@ def delivery_status(log: DataFrame, done: DataFrame) -> DataFrame:
          .otherwise(F.lit("repeat")).alias("status"))
 
 
-def stage_files(staging: FileLog, log: DataFrame, bill_rows: DataFrame, tenant_lines: DataFrame,
+def _stored(stored: Tables, table: str, like: DataFrame) -> DataFrame:
+    return stored.read(table).select(*like.columns) if stored.has(table) else like.limit(0)
+
+
+def _deliveries(log: DataFrame) -> DataFrame:
+    """The first delivery of every export file."""
+    return log.groupBy("export_id").agg(F.min("received_at").alias("received_at"))
+
+
+def stage_files(staging: Tables, log: DataFrame, bill_rows: DataFrame, tenant_lines: DataFrame,
                 files_per_batch: int = FILES_PER_BATCH, stop_after: int | None = None) -> bool:
     """Stage the first delivery of every file not taken yet, in order of arrival.
 
     A batch is ``files_per_batch`` files and the most that a stopped run has
-    to repeat.  ``stop_after`` ends the run after so many batches.  Returns
-    True once every file is taken.
+    to repeat; its files count as taken once their rows are staged.
+    ``stop_after`` ends the run after so many batches.  Returns True once every
+    file is taken.
     """
-    first = log.groupBy("export_id").agg(F.min("received_at").alias("received_at"))
-    ordered = with_serial_id(staging.untaken(first), ["received_at", "export_id"], "_arrival")
+    first = _deliveries(log)
+    taken = broadcast_if_small(_stored(staging, TAKEN, first).select("export_id"))
+    ordered = with_serial_id(first.join(taken, "export_id", "left_anti"), ["received_at", "export_id"], "_arrival")
     for number, start in enumerate(range(0, ordered.count(), files_per_batch)):
         if number == stop_after:
             return False
@@ -100,10 +65,10 @@ def stage_files(staging: FileLog, log: DataFrame, bill_rows: DataFrame, tenant_l
         ids = broadcast_if_small(files.select("export_id"))
         # Later files have larger ids, so the range lets the scan skip most other files' rows.
         low, high = files.agg(F.min("export_id"), F.max("export_id")).first()
-        staging.take(files, {
-            name: rows.where(F.col("export_id").between(low, high)).join(ids, "export_id", "left_semi")
-                      .dropDuplicates(["export_id", "line_no"])
-            for name, rows in (("bills", bill_rows), ("tenants", tenant_lines))})
+        for table, rows in ((BILLS, bill_rows), (LINES, tenant_lines)):
+            new = rows.where(F.col("export_id").between(low, high)).join(ids, "export_id", "left_semi")
+            staging.merge(table, new.dropDuplicates(["export_id", "line_no"]), ["export_id", "line_no"])
+        staging.merge(TAKEN, files, ["export_id"])
     return True
 
 
@@ -117,16 +82,14 @@ def restartable_reload(spark: SparkSession, data_dir: str, root: str,
     dashboard are rebuilt exactly as ``quarantine_load`` builds them.
     Returns one row per export-log row with its delivery status.
     """
-    staging = FileLog(spark, f"{root}/staging")
+    staging = Tables(spark, f"{root}/staging")
     log = tables.export_log(spark, data_dir)
     bills, lines = tables.bill_rows(spark, data_dir), tables.tenant_lines(spark, data_dir)
     if stage_files(staging, log, bills, lines, files_per_batch, stop_after):
-        build = StarBuild(spark, None, loaded_at,
-                          bills=staging.rows("bills", bills),
-                          tenant_text=staging.rows("tenants", lines),
-                          register=tables.unit_register(spark, data_dir))
+        build = StarBuild(spark, None, loaded_at, bills=_stored(staging, BILLS, bills),
+                          tenant_text=_stored(staging, LINES, lines), register=tables.unit_register(spark, data_dir))
         quarantine_load(spark, None, root, loaded_at, build=build)
-    return delivery_status(log, staging.done())
+    return delivery_status(log, _stored(staging, TAKEN, _deliveries(log)))
 
 
 def warehouse_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,25 +100,14 @@ def warehouse_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- upserts
 
 
-def _take_new(log: FileLog, rows: DataFrame, name: str, latest: DataFrame) -> None:
-    """Log ``latest``, the latest row per key of the new files' ``rows``, unless there are none."""
-    if not rows.isEmpty():
-        files = rows.select(F.col("export_id").cast("bigint").alias("export_id")).distinct()
-        log.take(files.withColumn("received_at", F.lit(None).cast("timestamp")), {name: latest})
-
-
 def upsert_bill_exports(bill_rows: DataFrame, root: str) -> DataFrame:
-    """Merge the bill files not merged before into the bills under ``root``: one row per ``trx_id``.
+    """Merge the rows of bill files into the bills under ``root``: one row per ``trx_id``.
 
-    New files add their latest row per ``trx_id`` to the log, and the current
-    table is the latest of those.  As ``(export_id, line_no)`` decides, that
-    equals merging file by file, and a file merged again changes nothing.
+    As ``(export_id, line_no)`` decides which row stays, the order of merging
+    does not matter, and a file merged again changes nothing.
     """
-    log = FileLog(bill_rows.sparkSession, root)
-    new = log.untaken(bill_rows)
-    latest = cleaning.dedup_keep_last(parsed_bills(new)).select(*CURRENT_COLUMNS)
-    _take_new(log, new, "bills", latest)
-    return cleaning.dedup_keep_last(log.rows("bills", latest)).select(*CURRENT_COLUMNS)
+    latest = cleaning.dedup_keep_last(parsed_bills(bill_rows)).select(*CURRENT_COLUMNS)
+    return Tables(bill_rows.sparkSession, root).merge("bills", latest, ["trx_id"], cleaning.FILE_ORDER)
 
 
 def bill_upsert_by_trx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,15 +117,12 @@ def bill_upsert_by_trx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_tenant_exports(tenant_lines: DataFrame, root: str) -> DataFrame:
-    """Merge the tenant exports not merged before into the tenant master under ``root``.
-
-    Works as ``upsert_bill_exports``; the result equals ``tenants.tenant_master_merge`` over all records.
-    """
-    log = FileLog(tenant_lines.sparkSession, root)
-    new = log.untaken(tenant_lines)
-    latest = tenants.merge_tenant_batch(None, tenants.tenant_records_for_merge(reports.read_tenant_report(new)))
-    _take_new(log, new, "tenants", latest)
-    return tenants.merge_tenant_batch(None, log.rows("tenants", latest)).select(*tenants.MASTER_COLUMNS)
+    """Merge tenant exports into the tenant master under ``root``, whatever their order and however often."""
+    records = tenants.tenant_records_for_merge(reports.read_tenant_report(tenant_lines))
+    order = [f"_o_{c}" for c in cleaning.FILE_ORDER]
+    master = Tables(tenant_lines.sparkSession, root).merge(
+        "tenants", tenants.merge_tenant_batch(None, records), ["tenant_id"], order, keep_min=["first_export_id"])
+    return master.select(*tenants.MASTER_COLUMNS)
 
 
 def tenant_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:

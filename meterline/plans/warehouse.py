@@ -2,9 +2,8 @@
 
 The four warehouse tables are ``dim_waktu``, ``dim_tenant``,
 ``dim_unit_properti`` and ``fact_tagihan_utilitas``; ``mvw_dashboard`` is the
-stored star join.  Tables live in a ``TableStore`` (versioned folders plus a
-commit log), so a run that fails validation or stops half way leaves the
-previous tables current.
+stored star join.  They are catalog tables with declared types (see
+``plans.catalog``); a run that fails or stops half way leaves the previous ones.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, quality, star
+from meterline.plans.catalog import Staged, Tables
 from meterline.plans.jobs import StarBuild
-from meterline.plans.store import TableStore, new_version
 from meterline.plans.summary_views import SUMMARY_VIEWS
 from meterline.sources.storage import default_warehouse_root, warehouse_root_for
 
@@ -53,26 +52,39 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
 }
 
 
-def declared_columns(table: str) -> list[str]:
-    return [c.split()[0] for c in WAREHOUSE_SCHEMAS[table].split(", ")]
+def _declared(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns of a warehouse table, with their types."""
+    return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in
+                         (c.split(" ", 1) for c in WAREHOUSE_SCHEMAS[table].split(", "))])
 
 
-def reset_warehouse(store: TableStore) -> dict[str, str]:
-    """Make every warehouse table current as an empty table of its declared types.
+def reset_warehouse(tables: Tables) -> None:
+    """Drop the warehouse tables, dashboard and summary views, whichever exist, and create the tables empty.
 
-    Also drops the summary views.  Earlier versions stay on storage; only the
-    commit log moves.
+    Until the next load the warehouse counts as not loaded.
     """
-    spark = store.spark
-    empty = {t: spark.createDataFrame([], schema) for t, schema in WAREHOUSE_SCHEMAS.items()}
-    paths = store.replace(empty)
     for view in SUMMARY_VIEWS:
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
-    return paths
+        tables.spark.sql(f"DROP VIEW IF EXISTS {view}")
+    tables.drop([DASHBOARD, *WAREHOUSE_TABLES])
+    tables.create(WAREHOUSE_SCHEMAS)
 
 
-def store_for(spark: SparkSession, root: str | None = None) -> TableStore:
-    return TableStore(spark, root or default_warehouse_root(spark))
+def tables_for(spark: SparkSession, root: str | None = None) -> Tables:
+    return Tables(spark, root or default_warehouse_root(spark))
+
+
+def _stage_warehouse(tables: Tables, loaded: Mapping[str, DataFrame]) -> dict[str, Staged]:
+    """Write the four tables and the dashboard of just these rows."""
+    staged = {t: tables.stage(t, _declared(t, loaded[t])) for t in WAREHOUSE_TABLES}
+    return staged | {DASHBOARD: _stage_dashboard(tables, {t: new.rows for t, new in staged.items()})}
+
+
+def _stage_dashboard(tables: Tables, loaded: Mapping[str, DataFrame]) -> Staged:
+    """Write the dashboard rows by date, so that filters on a period skip most of the files."""
+    rows = star.dashboard(*(loaded[t] for t in (FACT, "dim_waktu", "dim_tenant", "dim_unit_properti")))
+    # The amount splits days that hold very many bills.
+    return tables.stage(DASHBOARD, rows.repartitionByRange("tanggal_tagihan", "biaya_akhir")
+                                       .sortWithinPartitions("tanggal_tagihan"))
 
 
 def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,16 +97,10 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rules.unionByName(orphans)
 
 
-def refresh_dashboard(store: TableStore) -> DataFrame:
-    """Rebuild ``mvw_dashboard`` in full from the current warehouse tables.
-
-    The new version is partitioned by year, so dashboard filters on a period
-    prune files.  Returns the stored rows.  Errors propagate.
-    """
-    rows = star.dashboard(store.read(FACT), store.read("dim_waktu"),
-                          store.read("dim_tenant"), store.read("dim_unit_properti"))
-    store.replace({DASHBOARD: rows}, partition_by={DASHBOARD: ("tahun",)})
-    return store.read(DASHBOARD).select(*rows.columns)
+def refresh_dashboard(tables: Tables) -> DataFrame:
+    """Rebuild ``mvw_dashboard`` in full from the current warehouse tables and return it.  Errors propagate."""
+    tables.publish({DASHBOARD: _stage_dashboard(tables, {t: tables.read(t) for t in WAREHOUSE_TABLES})})
+    return tables.read(DASHBOARD)
 
 
 def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -107,7 +113,7 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
     ``loaded``, or ``count_mismatch`` with the difference when the rows read
     back are not as many as were prepared.
     """
-    store = store_for(spark, root)
+    stored = tables_for(spark, root)
     # The built tables read stored stages (clean bills, dimensions, numbered
     # fact), so validating and then writing them does not rebuild them.
     tables = StarBuild(spark, data_dir, loaded_at).tables()
@@ -116,23 +122,20 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
         return spark.createDataFrame(
             [(r["table_name"], r["rule"], r["bad_rows"], None) for r in bad], LOAD_RESULT_SCHEMA)
     prepared = {t: tables[t].count() for t in WAREHOUSE_TABLES}
-    store.replace({t: tables[t] for t in WAREHOUSE_TABLES})
-    stored = {t: store.count(t) for t in WAREHOUSE_TABLES}
-    refresh_dashboard(store)
+    stored.publish(_stage_warehouse(stored, tables))
+    found = {t: stored.count(t) for t in WAREHOUSE_TABLES}
     return spark.createDataFrame(
-        [(t, "loaded" if stored[t] == prepared[t] else "count_mismatch", abs(stored[t] - prepared[t]), stored[t])
+        [(t, "loaded" if found[t] == prepared[t] else "count_mismatch", abs(found[t] - prepared[t]), found[t])
          for t in WAREHOUSE_TABLES], LOAD_RESULT_SCHEMA)
 
 
 def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None = None,
                          loaded_at: datetime | None = None) -> DataFrame:
     """Write the built tables, read each back and compare row counts."""
-    store = store_for(spark, root)
-    tables = StarBuild(spark, data_dir, loaded_at).tables()
-    expected = {t: tables[t].count() for t in WAREHOUSE_TABLES}
-    store.replace({t: tables[t] for t in WAREHOUSE_TABLES})
-    stored = {t: store.count(t) for t in WAREHOUSE_TABLES}
-    return quality.reconcile_counts(spark, expected, stored)
+    stored, built = tables_for(spark, root), StarBuild(spark, data_dir, loaded_at).tables()
+    expected = {t: built[t].count() for t in WAREHOUSE_TABLES}
+    stored.replace({t: _declared(t, built[t]) for t in WAREHOUSE_TABLES})
+    return quality.reconcile_counts(spark, expected, {t: stored.count(t) for t in WAREHOUSE_TABLES})
 
 
 # ---------------------------------------------------------------- quarantine
@@ -165,9 +168,10 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
     A dimension row breaking a rule is quarantined with every row sharing its
     duplicated key; a fact row is quarantined when it breaks a fact rule or a
     key has no loaded dimension row.  Loaded fact rows are renumbered 1..n in
-    file order.  Fails when a stored table has not as many rows as passed.  The quarantine table keeps table name, source key and rules.
+    file order.  The quarantine table keeps table name, source key and rules.  Fails, and
+    leaves the tables as they were, when a written table has not as many rows as passed.
     """
-    store = store_for(spark, root)
+    tables = tables_for(spark, root)
     build = build or StarBuild(spark, data_dir, loaded_at)
     dims = {"dim_waktu": build.date_dim, "dim_tenant": build.tenant_dim,
             "dim_unit_properti": build.unit_dim}
@@ -196,59 +200,57 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
         q = _quarantine_rows(t, f)
         quarantine = q if quarantine is None else quarantine.unionByName(q)
 
-    version = new_version()
-    loaded = {t: df.select(*declared_columns(t)) for t, df in {**loaded_dims, FACT: loaded_fact}.items()}
-    store.replace({**loaded, QUARANTINE: quarantine}, version)
-    refresh_dashboard(store)
-    set_aside = {r["table_name"]: r["n"] for r in
-                 store.read(QUARANTINE).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    staged = _stage_warehouse(tables, {**loaded_dims, FACT: loaded_fact})
+    staged[QUARANTINE] = tables.stage(QUARANTINE, quarantine)
+    stored = {t: staged[t].rows.count() for t in (*WAREHOUSE_TABLES, QUARANTINE)}
     passed = {t: f.where(F.size("_reasons") == 0).count() for t, f in {**flagged, FACT: fact_flagged}.items()}
-    rows = [(t, store.count(t), int(set_aside.get(t, 0))) for t in WAREHOUSE_TABLES]
-    if wrong := {t: (n, passed[t]) for t, n, _ in rows if n != passed[t]}:
+    if wrong := {t: (stored[t], n) for t, n in passed.items() if n != stored[t]}:
         raise RuntimeError(f"stored and prepared row counts differ: {wrong}")
-    rows.append((QUARANTINE, store.count(QUARANTINE), 0))
-    return spark.createDataFrame(rows, QUARANTINE_RESULT_SCHEMA)
+    set_aside = {r["table_name"]: r["count"] for r in staged[QUARANTINE].rows.groupBy("table_name").count().collect()}
+    tables.publish(staged)
+    return spark.createDataFrame([(t, n, set_aside.get(t, 0)) for t, n in stored.items()], QUARANTINE_RESULT_SCHEMA)
 
 
 # ---------------------------------------------------------------- views
 
 
-def register_summary_views(store: TableStore) -> DataFrame:
+def register_summary_views(tables: Tables) -> DataFrame:
     """Create or replace the four summary views in the session's current database.
 
-    They are SQL over the store's published tables, so they follow every later
-    load and are seen by all sessions that share the catalog.  Returns each
-    view's row count.
+    They are SQL over the warehouse tables, so they follow every later load and
+    are seen by all sessions that share the catalog.  Returns each view's row count.
     """
-    spark, db = store.spark, store.publish(WAREHOUSE_TABLES)
+    spark = tables.spark
     for name, statement in SUMMARY_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement.format(db=db)}")
+        query = statement.format(db=tables.database)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        spark.sql(f"ALTER VIEW {name} AS {query}")
     counts = [(name, spark.table(name).count()) for name in SUMMARY_VIEWS]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def stored_columns(store: TableStore) -> DataFrame:
+def stored_columns(tables: Tables) -> DataFrame:
     """One row per column of the stored warehouse tables: place, type, whether required, and the table's rows."""
     rows = []
     for table in WAREHOUSE_TABLES:
-        stored = store.read(table)
+        stored = tables.read(table)
         n = stored.count()
         rows += [(table, i, name, kind, name not in quality.NULLABLE_COLUMNS, n)
                  for i, (name, kind) in enumerate(stored.dtypes, 1)]
-    return store.spark.createDataFrame(rows, "table_name string, position int, column_name string, "
-                                             "data_type string, required boolean, stored_rows bigint")
+    return tables.spark.createDataFrame(rows, "table_name string, position int, column_name string, "
+                                              "data_type string, required boolean, stored_rows bigint")
 
 
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def current_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+def current_warehouse(spark: SparkSession, data_dir: str) -> Tables:
     """The stored warehouse of ``data_dir``; loaded first, with bad rows set aside, if there is none."""
     root = warehouse_root_for(spark, data_dir)
-    store = store_for(spark, root)
-    if not set(WAREHOUSE_TABLES) <= store.current_paths().keys():
+    tables = tables_for(spark, root)
+    if not tables.loaded(WAREHOUSE_TABLES):
         quarantine_load(spark, data_dir, root)
-    return store
+    return tables
 
 
 def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +280,8 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the warehouse of a data folder up anew: empty typed tables, a load, the dashboard and the views."""
-    store = store_for(spark, warehouse_root_for(spark, data_dir))
-    reset_warehouse(store)
-    quarantine_load(spark, data_dir, store.root)
-    register_summary_views(store)
-    return stored_columns(store)
+    tables = tables_for(spark, warehouse_root_for(spark, data_dir))
+    reset_warehouse(tables)
+    quarantine_load(spark, data_dir, tables.root)
+    register_summary_views(tables)
+    return stored_columns(tables)

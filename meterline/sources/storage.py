@@ -41,10 +41,16 @@ def default_warehouse_root(spark: SparkSession) -> str:
 
 
 def warehouse_root_for(spark: SparkSession, data_dir: str) -> str:
-    """Store location of the warehouse built from ``data_dir``, told apart by its full path."""
+    """Store location of the warehouse built from ``data_dir``, told apart by its full path.
+
+    An in-memory catalog forgets its tables when the application ends, so there
+    every application has a location of its own.
+    """
     path = data_dir.rstrip("/")
     name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path.rsplit("/", 1)[-1])
-    return f"{default_warehouse_root(spark)}/{name or 'default'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    root = f"{default_warehouse_root(spark)}/{name or 'default'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    kept = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    return root if kept else f"{root}/{spark.conf.get('spark.app.id')}"
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

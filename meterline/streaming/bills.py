@@ -1,18 +1,15 @@
 """Bill export rows as a stream: current bills and a current quarterly summary.
 
 Bill rows arrive as Parquet files in a folder.  Each micro-batch is parsed
-exactly like the batch path (ids, fault notes, numbers, dates) and reduced
-to its latest row per ``trx_id``; that reduced batch is appended to a change
-log under its epoch number.  Because "latest" is decided by the rows' own
-``(export_id, line_no)``, not by arrival, the current table is simply the
-latest row per ``trx_id`` over the whole log, whatever the order and grouping
-of the micro-batches.  Progress (offsets, committed epochs) lives in the
-stream's checkpoint folder, so a stopped stream restarts where it stopped.  A
-replayed epoch is written again beside what its first attempt left: rows that
-the log then holds twice are the same rows, and the latest one still counts.
+exactly like the batch path (ids, fault notes, numbers, dates), reduced to its
+latest row per ``trx_id`` and merged into a stored table.  "Latest" is decided
+by the rows' own ``(export_id, line_no)``, not by arrival, so the table is the
+same whatever the order and grouping of the micro-batches, and a batch replayed
+after a stop changes nothing.  The stream's checkpoint folder records the files
+taken.
 
 The quarterly summary depends on whole-table medians, which move as data
-arrives, so it is recomputed exactly from the current log after every
+arrives, so it is recomputed exactly from the current bills after every
 micro-batch rather than maintained incrementally.
 """
 
@@ -24,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import cleaning, marts, star
-from meterline.plans.store import TableStore, new_version
+from meterline.plans.catalog import Tables
 from meterline.sources import reports
 from meterline.sources.storage import checkpoint_dir, warehouse_root_for
 
@@ -49,16 +46,6 @@ def bill_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet"
     return reader.parquet(source_dir)
 
 
-def _append_epoch(log_dir: str, batch: DataFrame, epoch_id: int) -> None:
-    """Append one reduced micro-batch; every attempt at an epoch has a folder of its own."""
-    batch.write.mode("errorifexists").parquet(f"{log_dir}/epoch={epoch_id:012d}-{uuid.uuid4().hex}")
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All rows appended to a change log so far."""
-    return spark.read.parquet(log_dir).drop("epoch")
-
-
 def _run(spark: SparkSession, stream: DataFrame, name: str,
          on_batch: Callable[[DataFrame, int], None], checkpoint: str | None) -> str:
     location = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/meterline-stream-{name}-{uuid.uuid4().hex}"
@@ -73,59 +60,56 @@ def _run(spark: SparkSession, stream: DataFrame, name: str,
     return location
 
 
-def ingest_current_bills(spark: SparkSession, source_dir: str, log_dir: str,
+def ingest_current_bills(spark: SparkSession, source_dir: str, root: str,
                          pattern: str = "*.parquet", files_per_trigger: int | None = None,
                          checkpoint: str | None = None) -> DataFrame:
-    """Run the stream over everything available and return the current bills.
+    """Run the stream over everything available and return the current bills stored under ``root``.
 
     One row per ``trx_id``: the row latest in ``(export_id, line_no)`` order,
     parsed, with dates as dates and measures as decimal(18,4).
     """
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        _append_epoch(log_dir, cleaning.dedup_keep_last(parsed_bills(batch)), epoch_id)
+        latest = cleaning.dedup_keep_last(parsed_bills(batch)).select(*CURRENT_COLUMNS)
+        Tables(batch.sparkSession, root).merge("bills", latest, ["trx_id"], cleaning.FILE_ORDER)
 
     _run(spark, bill_stream(spark, source_dir, pattern, files_per_trigger), "bills", on_batch, checkpoint)
-    return cleaning.dedup_keep_last(read_log(spark, log_dir)).select(*CURRENT_COLUMNS)
+    return Tables(spark, root).read("bills")
 
 
-def maintain_quarterly_summary(spark: SparkSession, source_dir: str, log_dir: str,
-                               summary_root: str, pattern: str = "*.parquet",
+def maintain_quarterly_summary(spark: SparkSession, source_dir: str, root: str, pattern: str = "*.parquet",
                                files_per_trigger: int | None = None,
                                checkpoint: str | None = None) -> DataFrame:
-    """Keep a stored quarterly summary current while bill rows stream in.
+    """Keep a quarterly summary stored under ``root`` current while bill rows stream in.
 
-    Each micro-batch appends its latest raw records to the log, then the
-    summary is recomputed from the whole log (cleaning with fresh medians,
-    pricing, dates) and stored as a new version.  Returns the final summary.
+    Each micro-batch merges its latest records, then the summary is recomputed
+    from all of them (cleaning with fresh medians, pricing, dates) and replaced.
+    Returns the final summary.
     """
-    store = TableStore(spark, summary_root)
-
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        records = reports.read_bill_export(batch)
-        _append_epoch(log_dir, cleaning.dedup_keep_last(records), epoch_id)
-        clean = cleaning.clean_bills(read_log(spark, log_dir))
+        tables = Tables(batch.sparkSession, root)
+        latest = cleaning.dedup_keep_last(reports.read_bill_export(batch))
+        clean = cleaning.clean_bills(tables.merge("records", latest, ["trx_id"], cleaning.FILE_ORDER))
         date_dim = star.build_date_dim(clean)
-        summary = marts.quarterly_summary(star.build_fact(clean, date_dim), date_dim)
-        store.replace({"quarterly_summary": summary}, new_version())
+        tables.replace({"quarterly_summary": marts.quarterly_summary(star.build_fact(clean, date_dim), date_dim)})
 
     _run(spark, bill_stream(spark, source_dir, pattern, files_per_trigger), "quarterly", on_batch,
          checkpoint)
-    return store.read("quarterly_summary")
+    return Tables(spark, root).read("quarterly_summary")
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str, str]:
-    """Source files of a data folder, and the log, summary and checkpoint folders that belong to it."""
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    """Source files of a data folder, and the table and checkpoint folders that belong to it."""
     run = f"{warehouse_root_for(spark, data_dir)}/streams/{name}"
-    return f"{data_dir.rstrip('/')}/bill_rows*.parquet", f"{run}/log", f"{run}/summary", f"{run}/checkpoint"
+    return f"{data_dir.rstrip('/')}/bill_rows*.parquet", f"{run}/tables", f"{run}/checkpoint"
 
 
 def bill_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new bill rows of ``data_dir`` into its current bills (one row per trx_id)."""
-    source, log_dir, _, checkpoint = _stream_dirs(spark, data_dir, "bills")
-    return ingest_current_bills(spark, source, log_dir, checkpoint=checkpoint)
+    source, root, checkpoint = _stream_dirs(spark, data_dir, "bills")
+    return ingest_current_bills(spark, source, root, checkpoint=checkpoint)
 
 
 def quarterly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new bill rows of ``data_dir`` while keeping its quarterly summary current."""
-    source, log_dir, summary_root, checkpoint = _stream_dirs(spark, data_dir, "quarterly")
-    return maintain_quarterly_summary(spark, source, log_dir, summary_root, checkpoint=checkpoint)
+    source, root, checkpoint = _stream_dirs(spark, data_dir, "quarterly")
+    return maintain_quarterly_summary(spark, source, root, checkpoint=checkpoint)

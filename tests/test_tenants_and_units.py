@@ -142,7 +142,7 @@ def test_export_report_round_trips(spark, sf01, scratch):
     assert sorted(back.drop("export_id", "line_no").collect()) == sorted(dim.collect())
 
 
-def test_stored_master_takes_each_export_once(spark, sf01, scratch):
+def test_exports_merged_again_change_nothing(spark, sf01, scratch):
     from meterline.plans import staged
 
     root = f"{scratch}/master-{id(spark)}"
@@ -151,8 +151,6 @@ def test_stored_master_takes_each_export_once(spark, sf01, scratch):
     for rows in (lines.where(F.col("export_id") == first), lines, lines):
         merged = staged.merge_tenant_exports(rows, root)
     assert sorted(merged.collect()) == sorted(jobs.tenant_master(spark, sf01).collect())
-    done = staged.FileLog(spark, root).done()
-    assert done.count() == lines.select("export_id").distinct().count()
 
 
 def test_report_in_ordered_parts(spark, scratch):

@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import cleaning, quality, star
+from meterline.operators import quality, star
 from meterline.plans import staged, warehouse
+from meterline.plans.catalog import Tables, merged
 from meterline.plans.jobs import StarBuild
-from meterline.plans.store import TableStore
 from meterline.streaming import bills as streams
 
 AT = datetime(2026, 6, 1, 12, 0, 0)
@@ -28,7 +30,7 @@ def test_gated_reload_writes_nothing_when_rules_fail(spark, sf01, scratch):
     assert out and all(r.stored_rows is None and r.bad_rows > 0 for r in out)
     rules = {(r.table_name, r.rule) for r in out}
     assert ("fact_tagihan_utilitas", "orphan:id_tenant") in rules
-    assert TableStore(spark, root).current_paths() == {}
+    assert not Tables(spark, root).has(warehouse.FACT)
 
 
 def test_gated_reload_loads_clean_input(spark, sf001, scratch):
@@ -49,7 +51,7 @@ def test_gated_reload_loads_clean_input(spark, sf001, scratch):
     }
     assert warehouse.validation_report(clean_tables).count() == 0
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    store = TableStore(spark, root)
+    store = Tables(spark, root)
     store.replace(clean_tables)
     dash = warehouse.refresh_dashboard(store)
     again = warehouse.refresh_dashboard(store)
@@ -72,7 +74,7 @@ def test_reconcile_counts_after_load(spark, sf001, scratch):
 def test_quarantine_load_passes_all_rules(spark, sf001, scratch):
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     out = {r.table_name: r for r in warehouse.quarantine_load(spark, sf001, root, AT).collect()}
-    store = TableStore(spark, root)
+    store = Tables(spark, root)
     loaded = {t: store.read(t) for t in warehouse.WAREHOUSE_TABLES}
     assert quality.check_constraints(loaded).count() == 0
     assert quality.find_orphans(loaded["fact_tagihan_utilitas"], loaded).where("bad_rows > 0").count() == 0
@@ -83,7 +85,7 @@ def test_quarantine_load_passes_all_rules(spark, sf001, scratch):
     assert q.where(F.size("reasons") == 0).count() == 0
     second_root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     warehouse.quarantine_load(spark, sf001, second_root, AT)
-    other = TableStore(spark, second_root)
+    other = Tables(spark, second_root)
     for t in warehouse.WAREHOUSE_TABLES:
         assert _same(loaded[t], other.read(t))
 
@@ -91,17 +93,17 @@ def test_quarantine_load_passes_all_rules(spark, sf001, scratch):
 def test_restart_resumes_to_the_same_tables(spark, sf001, scratch):
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     first = staged.restartable_reload(spark, sf001, root, files_per_batch=5, stop_after=2, loaded_at=AT)
-    assert "fact_tagihan_utilitas" not in TableStore(spark, root).current_paths()
-    done_after_stop = staged.FileLog(spark, f"{root}/staging").done().count()
-    status = staged.restartable_reload(spark, sf001, root, files_per_batch=7, loaded_at=AT)
+    assert not Tables(spark, root).has(warehouse.FACT)
+    done_after_stop = Tables(spark, f"{root}/staging").count(staged.TAKEN)
+    status = staged.restartable_reload(spark, sf001, root, loaded_at=AT)
     statuses = status.collect()
     assert {r.status for r in statuses} <= {"loaded", "repeat"}
-    done = staged.FileLog(spark, f"{root}/staging").done()
+    done = Tables(spark, f"{root}/staging").read(staged.TAKEN)
     assert done.count() == done.select("export_id").distinct().count() == \
         sum(r.status == "loaded" for r in statuses) > done_after_stop
     ref_root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     warehouse.quarantine_load(spark, sf001, ref_root, AT)
-    a, b = TableStore(spark, root), TableStore(spark, ref_root)
+    a, b = Tables(spark, root), Tables(spark, ref_root)
     for t in (*warehouse.WAREHOUSE_TABLES, "quarantine"):
         assert _same(a.read(t), b.read(t)), t
     assert first.count() == status.count()
@@ -114,24 +116,39 @@ def test_upsert_merges_and_repeats_change_nothing(spark, sf001, scratch):
     # Later files first: the order of merging does not matter.
     staged.upsert_bill_exports(rows.where(F.col("export_id") > middle), root)
     table = staged.upsert_bill_exports(rows, root)
-    log_dir = tempfile.mkdtemp(prefix="log-", dir=scratch)
-    streamed = streams.ingest_current_bills(spark, sf001, f"{log_dir}/log", pattern="bill_rows*.parquet")
+    streamed = streams.ingest_current_bills(spark, sf001, f"{root}/stream", pattern="bill_rows*.parquet")
     assert _same(table, streamed)
-    log = staged.FileLog(spark, root)
-    assert log.done().select("batch").distinct().count() == 2
     assert _same(staged.upsert_bill_exports(rows, root), streamed)
-    assert log.done().select("batch").distinct().count() == 2
 
 
-def test_rows_without_a_record_are_taken_again(spark, sf001, scratch):
+def test_a_merge_shuffles_only_the_new_rows(spark, scratch):
+    tables = Tables(spark, tempfile.mkdtemp(prefix="wh-", dir=scratch))
+    make = lambda rows: spark.createDataFrame(rows, "k bigint, at int, first int, v string")
+    tables.merge("t", make([(1, 1, 5, "a"), (2, 9, 5, "b"), (3, 1, 5, None)]), ["k"], ["at"], ["first"])
+    new = make([(1, 2, 7, None), (2, 3, 1, "old"), (4, 1, 1, "new")])
+    plan = merged(tables.read("t"), new, ["k"], ["at"], ["first"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    for _ in range(2):
+        table = tables.merge("t", new, ["k"], ["at"], ["first"])
+        assert sorted(map(tuple, table.collect())) == [(1, 2, 5, None), (2, 9, 1, "b"), (3, 1, 5, None), (4, 1, 1, "new")]
+
+
+def test_a_failed_load_leaves_the_tables(spark, scratch):
+    tables = Tables(spark, tempfile.mkdtemp(prefix="wh-", dir=scratch))
+    tables.replace({"a": spark.range(3), "b": spark.range(4)})
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("made up"))).otherwise("x").alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        tables.replace({"a": spark.range(7), "b": broken})
+    assert (tables.count("a"), tables.count("b")) == (3, 4)
+
+
+def test_two_loads_at_once(spark, sf001, scratch):
     root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    rows = spark.read.parquet(f"{sf001}/bill_rows.parquet")
-    staged.upsert_bill_exports(rows.limit(0), root)
-    # Rows that a stopped run wrote without recording their files.
-    lost = cleaning.dedup_keep_last(streams.parsed_bills(rows)).select(*streams.CURRENT_COLUMNS)
-    lost.withColumn("line_no", F.lit(10**6)).write.parquet(f"{root}/rows/bills/batch=stopped")
-    got = staged.upsert_bill_exports(rows, root)
-    assert _same(got, lost)
+    with ThreadPoolExecutor(2) as pool:
+        for load in [pool.submit(warehouse.quarantine_load, spark, sf001, root, AT) for _ in range(2)]:
+            load.result()
+    tables = Tables(spark, root)
+    assert tables.count(warehouse.DASHBOARD) == tables.count(warehouse.FACT) > 0
 
 
 def test_stream_in_several_batches_equals_batch_summary(spark, sf001, scratch):
@@ -146,22 +163,24 @@ def test_stream_in_several_batches_equals_batch_summary(spark, sf001, scratch):
             if f.endswith(".parquet"):
                 shutil.copy(f"{src}/part{i}/{f}", f"{src}/bill_rows_{i}.parquet")
     run = tempfile.mkdtemp(prefix="stream-", dir=scratch)
-    summary = streams.maintain_quarterly_summary(spark, src, f"{run}/log", f"{run}/summary",
-                                                 pattern="bill_rows_*.parquet", files_per_trigger=1)
-    store = TableStore(spark, f"{run}/summary")
-    assert len(store.commits().collect()) == 3
+    summary = streams.maintain_quarterly_summary(spark, src, f"{run}/tables", pattern="bill_rows_*.parquet",
+                                                 files_per_trigger=1)
     from meterline.plans import jobs
     assert _same(summary, jobs.quarterly_summary(spark, sf001))
 
 
-def test_reset_makes_empty_typed_tables(spark, scratch):
-    root = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    store = TableStore(spark, root)
-    warehouse.reset_warehouse(store)
+def test_reset_and_an_empty_warehouse(spark, sf001):
+    tables = warehouse.current_warehouse(spark, sf001)
+    warehouse.reset_warehouse(tables)
+    assert not tables.has(warehouse.DASHBOARD)
     for t, schema in warehouse.WAREHOUSE_SCHEMAS.items():
-        df = store.read(t)
+        df = tables.read(t)
         assert df.count() == 0
         assert df.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    assert [warehouse.refresh_dashboard(tables).count() for _ in range(2)] == [0, 0]
+    # A reset that stopped here is no loaded warehouse.
+    assert warehouse.dashboard_refresh(spark, sf001).count() == tables.count(warehouse.FACT) > 0
+    assert warehouse.rebuild_warehouse(spark, sf001).where("stored_rows = 0").isEmpty()
 
 
 def test_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
@@ -178,16 +197,16 @@ def test_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
         shutil.copy(f"{src}/stage{i}/{name}", f"{src}/bill_rows_{i}.parquet")
 
     add(0)
-    first = streams.ingest_current_bills(spark, src, f"{run}/log", pattern="bill_rows_*.parquet",
+    first = streams.ingest_current_bills(spark, src, f"{run}/tables", pattern="bill_rows_*.parquet",
                                          checkpoint=f"{run}/checkpoint")
-    epochs_after_first = len([d for d in os.listdir(f"{run}/log") if d.startswith("epoch=")])
+    taken = lambda: len(os.listdir(f"{run}/checkpoint/commits"))
+    n_first, batches = first.count(), taken()
     add(1)
-    second = streams.ingest_current_bills(spark, src, f"{run}/log", pattern="bill_rows_*.parquet",
+    second = streams.ingest_current_bills(spark, src, f"{run}/tables", pattern="bill_rows_*.parquet",
                                           checkpoint=f"{run}/checkpoint")
-    epochs = len([d for d in os.listdir(f"{run}/log") if d.startswith("epoch=")])
-    assert epochs == epochs_after_first + 1
+    assert taken() > batches
     from meterline.plans import jobs
     from meterline.operators import cleaning
     batch = cleaning.parse_mixed_dates(jobs.latest_records(spark, sf001)).select(*streams.CURRENT_COLUMNS)
     assert _same(second, batch)
-    assert first.count() < second.count()
+    assert n_first < second.count()
