@@ -27,6 +27,7 @@ from meterline.functions.numbers import (
 )
 from meterline.functions.text import strip_ws
 from meterline.operators.medians import exact_medians
+from meterline.operators.serial import in_order
 from meterline.sources.reports import BILL_MEASURES
 from meterline.sources.storage import materialize as store_stage
 
@@ -127,14 +128,17 @@ def repaired_bills(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> Dat
 
 
 def clean_bills(records: DataFrame, order: Sequence[str] = FILE_ORDER,
-                medians: Mapping[str, Decimal | None] | None = None) -> DataFrame:
+                medians: Mapping[str, Decimal | None] | None = None, placed: bool = False) -> DataFrame:
     """Whole bill cleaning, from bill records to one clean bill per ``trx_id``.
 
     ``records`` are the output of ``read_bill_export`` (or any table with the
     same columns and its own ``order`` columns).  The deduplicated bills are
     materialized once, because the medians and the final rows both read them.
+    With ``placed`` they are stored in ``order`` and keep their places, from
+    which ``serial.numbered`` numbers them.
     """
-    repaired = materialize(repaired_bills(records, order))
+    repaired = repaired_bills(records, order)
+    repaired = materialize(in_order(repaired, order) if placed else repaired)
     if medians is None:
         medians = exact_medians(repaired, BILL_MEASURES)
     filled = impute_median(repaired, BILL_MEASURES, medians)

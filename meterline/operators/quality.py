@@ -7,6 +7,7 @@ the (small) violation or metric tables come back.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ NON_NEGATIVE: frozenset[str] = frozenset({"pemakaian_listrik", "pemakaian_air"})
 FACT_FOREIGN_KEYS: tuple[tuple[str, str], ...] = (
     ("id_waktu", "dim_waktu"), ("id_tenant", "dim_tenant"), ("id_properti", "dim_unit_properti"))
 
+
 def _row_rules(columns: Sequence[str]) -> list[tuple[str, Column]]:
     """(rule name, 'row breaks it' predicate) for the per-row rules of a table."""
     rules: list[tuple[str, Column]] = []
@@ -50,22 +52,23 @@ def row_rule_flags(df: DataFrame) -> list[tuple[str, Column]]:
     return _row_rules(df.columns)
 
 
-def _row_violations(table: str, df: DataFrame) -> DataFrame:
-    rules = _row_rules(df.columns)
-    counts = df.agg(*[F.count_if(pred).alias(f"r{i}") for i, (_, pred) in enumerate(rules)])
-    stacked = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("bad_rows"))
-                        for i, (name, _) in enumerate(rules)])
-    return counts.select(F.explode(stacked).alias("v")).select(
-        F.lit(table).alias("table_name"), F.col("v.rule").alias("rule"),
-        F.col("v.bad_rows").cast("bigint").alias("bad_rows"))
+def _violations(table: str, df: DataFrame) -> DataFrame:
+    """Bad rows of every rule of one table, from one scan.
 
+    Every row gives its keys and the rules that it breaks; equal ones are
+    counted before they are shuffled.
+    """
+    def found(rule: str, key: Column, when: Column) -> Column:
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), key.cast("string").alias("key")))
 
-def _unique_violations(table: str, df: DataFrame, col: str) -> DataFrame:
-    dup = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1))
-    return dup.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bad_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(f"unique:{col}").alias("rule"),
-        F.col("bad_rows").cast("bigint").alias("bad_rows"))
+    keys = [c for c in UNIQUE_COLUMNS.get(table, ()) if c in df.columns]
+    rows = [found(f"unique:{c}", F.col(c), F.col(c).isNotNull()) for c in keys]
+    rows += [found(rule, F.lit(None), broken) for rule, broken in _row_rules(df.columns)]
+    counts = (df.select(F.inline(F.array_compact(F.array(*rows)))).groupBy("rule", "key")
+                .agg(F.count(F.lit(1)).alias("n")))
+    bad = counts.where(~F.startswith("rule", F.lit("unique:")) | (F.col("n") > 1))
+    return bad.groupBy("rule").agg(F.sum("n").alias("bad_rows")).select(
+        F.lit(table).alias("table_name"), "rule", "bad_rows")
 
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,16 +78,7 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     NULL columns, text lengths in characters and non-negative usage.  An
     empty result means the tables may be written.
     """
-    parts = []
-    for table, df in tables.items():
-        parts.append(_row_violations(table, df))
-        for col in UNIQUE_COLUMNS.get(table, ()):
-            if col in df.columns:
-                parts.append(_unique_violations(table, df, col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("bad_rows") > 0)
+    return reduce(DataFrame.unionByName, [_violations(table, df) for table, df in tables.items()])
 
 
 def find_orphans(fact: DataFrame, dims: Mapping[str, DataFrame],

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.storage import materialize
 
+PLACE = ("_sp_pid", "_sp_pos")
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -27,6 +28,33 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_order(df: DataFrame, order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned and sorted by ``order``, with their ``PLACE``.
+
+    Store the result before ``numbered`` reads it, so that places stay as they are.
+    """
+    pid = F.spark_partition_id().cast("bigint")
+    return (df.repartitionByRange(_partitions(df, partitions), *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_sp_pid", pid)
+              .withColumn("_sp_pos", F.monotonically_increasing_id() - F.shiftleft(pid, _POS_BITS)))
+
+
+def numbered(rows: DataFrame, name: str, start: int = 1, stored: DataFrame | None = None) -> DataFrame:
+    """Add ``name`` from the places of ``in_order``, which are dropped.
+
+    ``stored`` is the stored table that ``rows`` come from one for one, by
+    default themselves; its rows are counted.
+    """
+    counts = (rows if stored is None else stored).groupBy("_sp_pid").agg(F.count(F.lit(1)).alias("_sp_cnt"))
+    offsets = counts.select(
+        "_sp_pid",
+        (F.sum("_sp_cnt").over(Window.orderBy("_sp_pid")) - F.col("_sp_cnt")).alias("_sp_off"))
+    return (rows.join(F.broadcast(offsets), "_sp_pid")
+                .withColumn(name, (F.col("_sp_off") + F.col("_sp_pos") + F.lit(start)).cast("bigint"))
+                .drop(*PLACE, "_sp_off"))
+
+
 def with_serial_id(df: DataFrame, order: Sequence[str | Column], name: str,
                    start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order``.
@@ -35,17 +63,4 @@ def with_serial_id(df: DataFrame, order: Sequence[str | Column], name: str,
     reproducible; it is when the keys identify rows, as ``(export_id,
     line_no)`` does for clean bills.
     """
-    pid = F.spark_partition_id().cast("bigint")
-    placed = materialize(
-        df.repartitionByRange(_partitions(df, partitions), *order)
-          .sortWithinPartitions(*order)
-          .withColumn("_sp_pid", pid)
-          .withColumn("_sp_pos", F.monotonically_increasing_id() - F.shiftleft(pid, _POS_BITS)),
-        "serial")
-    counts = placed.groupBy("_sp_pid").agg(F.count(F.lit(1)).alias("_sp_cnt"))
-    offsets = counts.select(
-        "_sp_pid",
-        (F.sum("_sp_cnt").over(Window.orderBy("_sp_pid")) - F.col("_sp_cnt")).alias("_sp_off"))
-    return (placed.join(F.broadcast(offsets), "_sp_pid")
-                  .withColumn(name, (F.col("_sp_off") + F.col("_sp_pos") + F.lit(start)).cast("bigint"))
-                  .drop("_sp_pid", "_sp_pos", "_sp_off"))
+    return numbered(materialize(in_order(df, order, partitions), "serial"), name, start)

@@ -130,8 +130,12 @@ def stamp_fact(fact: DataFrame, loaded_at: datetime, order: Sequence[str] = FILE
 
     ``keep`` names extra columns to carry along (for example ``trx_id``).
     """
-    stamped = with_serial_id(fact, list(order), "id_fakta_tagihan")
-    return stamped.select(
+    return with_load_time(with_serial_id(fact, list(order), "id_fakta_tagihan"), loaded_at, keep)
+
+
+def with_load_time(numbered: DataFrame, loaded_at: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The stored columns of fact rows that have their ids."""
+    return numbered.select(
         "id_fakta_tagihan", *FACT_KEYS, *FACT_MEASURES,
         F.lit(loaded_at).cast("timestamp_ntz").alias("etl_loaded_at"),
         *keep)

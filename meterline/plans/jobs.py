@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import billing, cleaning, marts, medians, star, tenants, units
+from meterline.operators.serial import PLACE, numbered
 from meterline.sources import reports, tables
 from meterline.sources.storage import materialize as store_stage
 
@@ -159,15 +160,19 @@ class StarBuild:
 
     def __init__(self, spark: SparkSession, data_dir: str | None, loaded_at: datetime | None = None,
                  bills: DataFrame | None = None, tenant_text: DataFrame | None = None,
-                 register: DataFrame | None = None):
-        """Build from the tables of ``data_dir``, or from the given raw DataFrames."""
+                 register: DataFrame | None = None, numbered: bool = False):
+        """Build from the tables of ``data_dir``, or from the given raw DataFrames.
+
+        ``numbered`` stores the clean bills in file order, for jobs that need fact ids.
+        """
         self.spark = spark
         self.data_dir = data_dir
         self.loaded_at = loaded_at or run_timestamp()
         bills = bills if bills is not None else tables.bill_rows(spark, data_dir)
         self._tenant_text = tenant_text
         self._register = register
-        self.clean = cleaning.clean_bills(reports.read_bill_export(bills))
+        self.numbered = numbered
+        self.clean = cleaning.clean_bills(reports.read_bill_export(bills), placed=numbered)
         self._stamped: DataFrame | None = None
 
     @cached_property
@@ -191,19 +196,22 @@ class StarBuild:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return star.build_fact(self.clean, self.date_dim)
+        places = PLACE if self.numbered else ()
+        return star.build_fact(self.clean, self.date_dim, (*cleaning.FILE_ORDER, *places))
 
     def unstamped_fact(self) -> DataFrame:
         """Fact rows with the load time but without serial ids (for summaries)."""
         return self.fact_rows.withColumn(
             "etl_loaded_at", F.lit(self.loaded_at).cast("timestamp_ntz"))
 
-    def fact(self, keep: tuple[str, ...] = ()) -> DataFrame:
+    def fact(self) -> DataFrame:
         """Stamped fact rows: serial ids in file order and the load time."""
-        if keep:
-            return star.stamp_fact(self.fact_rows, self.loaded_at, keep=keep)
         if self._stamped is None:
-            self._stamped = star.stamp_fact(self.fact_rows, self.loaded_at)
+            if self.numbered:
+                ids = numbered(self.fact_rows, "id_fakta_tagihan", stored=self.clean)
+                self._stamped = star.with_load_time(ids, self.loaded_at)
+            else:
+                self._stamped = star.stamp_fact(self.fact_rows, self.loaded_at)
         return self._stamped
 
     def tables(self) -> dict[str, DataFrame]:
@@ -235,7 +243,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with serial ids in file order and one load timestamp."""
-    return StarBuild(spark, data_dir).fact()
+    return StarBuild(spark, data_dir, numbered=True).fact()
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +254,7 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to the date and tenant dimensions."""
-    b = StarBuild(spark, data_dir)
+    b = StarBuild(spark, data_dir, numbered=True)
     return star.sector_rows(b.fact(), b.date_dim, b.tenant_dim)
 
 
@@ -367,14 +375,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of the four built warehouse tables."""
     from meterline.operators import quality
 
-    return quality.check_constraints(StarBuild(spark, data_dir).tables())
+    return quality.check_constraints(StarBuild(spark, data_dir, numbered=True).tables())
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose key has no row in its dimension, per key."""
     from meterline.operators import quality
 
-    t = StarBuild(spark, data_dir).tables()
+    t = StarBuild(spark, data_dir, numbered=True).tables()
     return quality.find_orphans(t["fact_tagihan_utilitas"], t)
 
 

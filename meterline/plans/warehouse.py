@@ -116,7 +116,7 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
     stored = tables_for(spark, root)
     # The built tables read stored stages (clean bills, dimensions, numbered
     # fact), so validating and then writing them does not rebuild them.
-    tables = StarBuild(spark, data_dir, loaded_at).tables()
+    tables = StarBuild(spark, data_dir, loaded_at, numbered=True).tables()
     bad = validation_report(tables).collect()
     if bad:
         return spark.createDataFrame(
@@ -132,7 +132,7 @@ def full_reload(spark: SparkSession, data_dir: str, root: str | None = None,
 def reconcile_after_load(spark: SparkSession, data_dir: str, root: str | None = None,
                          loaded_at: datetime | None = None) -> DataFrame:
     """Write the built tables, read each back and compare row counts."""
-    stored, built = tables_for(spark, root), StarBuild(spark, data_dir, loaded_at).tables()
+    stored, built = tables_for(spark, root), StarBuild(spark, data_dir, loaded_at, numbered=True).tables()
     expected = {t: built[t].count() for t in WAREHOUSE_TABLES}
     stored.replace({t: _declared(t, built[t]) for t in WAREHOUSE_TABLES})
     return quality.reconcile_counts(spark, expected, {t: stored.count(t) for t in WAREHOUSE_TABLES})
