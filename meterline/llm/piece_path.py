@@ -4,16 +4,23 @@ A text's pieces are the path with the highest sum of piece scores.  Giant
 documents are split into chunks.  A piece may reach over a chunk's end, so the
 state at a boundary is how far it reaches; a chunk's transfer matrix holds the
 best score from each state before it to each state after it.  These matrices
-combine by maximum and plus, in any grouping; once the best states are known,
-every chunk finds its own pieces.
+combine by maximum and plus, ``FAN`` neighbours at a time in rounds, until one is
+left for each document.  The best states then go back the same way, and every chunk
+finds its own pieces.  Whole words of letters come from the library's own search for
+the best path.
+
+The ids are those of the best total score, also where the vocabulary was made for
+merging pairs; the library's own ids for such a vocabulary differ (README).
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -24,9 +31,11 @@ from pyspark.sql import functions as F
 from meterline.sources.storage import materialize
 
 CHUNK = 32_768          # characters
+FAN = 16                # neighbouring chunks, or blocks of chunks, combined at a time
 SPACE, LITERAL = "▁", "\udc81"  # a space, and what stands for a real "▁" in the text
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
 NEVER = -np.inf
+_LETTERS = re.compile(f"{SPACE}[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 
 
 def default_model() -> str:
@@ -41,12 +50,16 @@ class Pieces:
     table: dict[str, tuple[int, float] | None]
     bytes_: list[int]
     texts: list[bytes]
+    library: Any
     longest: int = 0
     unknown: float = 0.0
     known: dict[str, tuple[float, bytes]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.table))
+        self.scores = [0.0] * len(self.texts)
+        for piece in filter(None, self.table.values()):
+            self.scores[piece[0]] = piece[1]
         self.unknown = min(p[1] for p in self.table.values() if p) - UNKNOWN_PENALTY
 
     def paths(self, text: str, start: int, stop: int):
@@ -84,20 +97,28 @@ class Pieces:
             stop = i
         return np.array(out[::-1], "<i4").tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Take new words of letters from the library, all at once."""
+        new = [w for w in {*words} if w not in self.known and _LETTERS.fullmatch(w)]
+        if len(self.known) + len(new) > 500_000:
+            self.known.clear()
+        for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1), strict=True):
+            self.known[word] = (sum(map(self.scores.__getitem__, ids)), np.array(ids, "<i4").tobytes())
+
     def word(self, text: str) -> tuple[float, bytes]:
         """Score and ids of a whole word, kept for its next occurrence."""
         found = self.known.get(text)
         if found is None:
-            if len(self.known) > 500_000:
-                self.known.clear()
             score, begin = self.paths(text, 0, len(text))
             found = self.known[text] = (score[-1], self.spell(text, begin, 0, len(text)))
         return found
 
     def split(self, chunk: str) -> tuple[str, list[str], str]:
         """What comes before the first space, the whole words, and the last word of a chunk."""
-        words = chunk.split(SPACE)
-        return words[0], [SPACE + w for w in words[1:-1]], SPACE + words[-1] if len(words) > 1 else ""
+        first, *words = chunk.split(SPACE)
+        words = [SPACE + w for w in words]
+        self.learn(words)
+        return first, words[:-1], words[-1] if words else ""
 
     def transfer(self, chunk: str, ahead: str) -> np.ndarray:
         """Best score from each state before the chunk to each state after it.
@@ -148,22 +169,54 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, None] + right[None]).max(1)
 
 
-def best_states(matrices: list[np.ndarray]) -> list[int]:
-    """The states at all boundaries of the best path, from no reach to no reach."""
-    scores = [np.where(np.arange(len(matrices[0])) == 0, 0.0, NEVER)]
+def best_states(matrices: list[np.ndarray], start: int = 0, stop: int = 0) -> list[int]:
+    """The states at all boundaries of the best path between two states (0: no reach)."""
+    scores = [np.where(np.arange(len(matrices[0])) == start, 0.0, NEVER)]
     for m in matrices:
         scores.append((scores[-1][:, None] + m).max(0))
-    states = [0]
+    states = [stop]
     for m, before in zip(matrices[::-1], scores[-2::-1], strict=True):
         states.append(int((before + m[:, states[-1]]).argmax()))
     return states[::-1]
 
 
+def _boundaries(steps: DataFrame, size: int) -> DataFrame:
+    """``mark``, ``chunk``, ``state`` and ``to``: the best states before and after every chunk.
+
+    No task holds more than ``FAN`` matrices of a document at a time.
+    """
+    def matrices(rows: pd.DataFrame) -> list[np.ndarray]:
+        return [np.array(m).reshape(size, size) for m in rows["matrix"]]
+
+    def up(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        return pd.DataFrame({"mark": rows["mark"][:1], "chunk": rows["chunk"][:1] // FAN,
+                             "matrix": [reduce(combine, matrices(rows)).ravel().tolist()]})
+
+    def down(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        found = best_states(matrices(rows), int(rows["state"].iloc[0]), int(rows["to"].iloc[0]))
+        return rows[["mark", "chunk"]].assign(state=found[:-1], to=found[1:])
+
+    block, levels = F.floor(F.col("chunk") / FAN).cast("int"), [steps]
+    while not levels[-1].where("chunk > 0").isEmpty():
+        levels.append(materialize(levels[-1].groupBy("mark", block.alias("block")).applyInPandas(
+            up, "mark bigint, chunk int, matrix array<double>"), "matrices"))
+    states = levels.pop().select("mark", "chunk", F.lit(0).alias("state"), F.lit(0).alias("to"))
+    for level in reversed(levels):
+        above = states.withColumnRenamed("chunk", "block")
+        states = materialize(level.withColumn("block", block).join(above, ["mark", "block"]).groupBy("mark", "block")
+                             .applyInPandas(down, "mark bigint, chunk int, state int, to int"), "chunk-states")
+    return states
+
+
 @lru_cache(maxsize=2)
 def load_pieces(model: bytes) -> Pieces:
     """The normal pieces of a model; those with a space inside are left out."""
-    from sentencepiece import SentencePieceProcessor
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+    best = sentencepiece_model_pb2.ModelProto.FromString(model)
+    best.trainer_spec.model_type = 1  # the library then looks for the best path
     sp = SentencePieceProcessor(model_proto=model)
     table, single, texts = {}, [0] * 256, []
     for i in range(sp.get_piece_size()):
@@ -177,7 +230,7 @@ def load_pieces(model: bytes) -> Pieces:
         if texts[-1] and not sp.is_unused(i) and SPACE not in piece[1:]:
             table[piece] = (i, sp.get_score(i))
     begins = {piece[:n]: None for piece in table for n in range(1, len(piece))}
-    return Pieces(begins | table, single, texts)
+    return Pieces(begins | table, single, texts, SentencePieceProcessor(model_proto=best.SerializeToString()))
 
 
 def _marked(text: str) -> str:
@@ -193,8 +246,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, chunk: int = CHUNK, id
     and empty texts have the one piece that stands for the leading space.
     Characters without a piece become the pieces of their bytes, so that
     ``decode_documents`` restores every text.  Of ways that score alike any may
-    be taken.  Repeated rows of documents of one chunk are all returned, those
-    of longer ones once; other columns are ignored.
+    be taken.  Repeated rows are all returned; other columns are ignored.
     """
     with open(model_path, "rb") as f:
         model = f.read()
@@ -229,13 +281,8 @@ def encode_documents(docs: DataFrame, model_path: str, *, chunk: int = CHUNK, id
         pieces = load_pieces(model)
         for batch in batches:
             found = [pieces.transfer(*c).ravel().tolist() for c in read(batch)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64()))],
-                                             names=["doc_id", "mark", "chunk", "matrix"])
-
-    def states(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("chunk").sort_values("chunk")
-        found = best_states([np.array(m).reshape(ahead, ahead) for m in rows["matrix"]])
-        return rows[["mark", "chunk"]].assign(state=found[:-1], to=found[1:])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array(found, pa.list_(pa.float64()))],
+                                             names=["mark", "chunk", "matrix"])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
@@ -246,14 +293,12 @@ def encode_documents(docs: DataFrame, model_path: str, *, chunk: int = CHUNK, id
                                              names=["doc_id", "chunk", "ids"])
 
     fields = f"doc_id {kind}, chunk int, ids binary"
-    giant = rows.where(F.length("text") > chunk).withColumn("mark", F.xxhash64("doc_id", "text"))
+    giant = rows.where(F.length("text") > chunk).withColumn("mark", F.monotonically_increasing_id())
     chunks = materialize(giant.mapInArrow(cut, f"doc_id {kind}, mark bigint, chunk int, text string, ahead string")
-                         .repartition("mark", "chunk").dropDuplicates(["mark", "chunk"]), "chunks")
-    steps = chunks.mapInArrow(matrices, f"doc_id {kind}, mark bigint, chunk int, matrix array<double>")
+                         .repartition("mark", "chunk"), "chunks")
     # A document's matrices take a sixteenth of its text.
-    known = materialize(steps.groupBy("mark").applyInPandas(states, "mark bigint, chunk int, state int, to int"),
-                        "chunk-states")
-    long = chunks.join(known, ["mark", "chunk"]).mapInArrow(spell, fields)
+    steps = materialize(chunks.mapInArrow(matrices, "mark bigint, chunk int, matrix array<double>"), "matrices")
+    long = chunks.join(_boundaries(steps, ahead), ["mark", "chunk"]).mapInArrow(spell, fields)
     return rows.where(F.length("text") <= chunk).mapInArrow(short, fields).unionAll(long)
 
 

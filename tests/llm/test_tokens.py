@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
 import numpy as np
 import pytest
@@ -105,6 +106,32 @@ def test_pieces_restore_texts_and_chunks_agree(docs, texts):
     assert results[0] == results[1]
 
 
+def test_repeated_giants_in_many_blocks(docs, texts):
+    model = piece_path.default_model()
+    twice = docs.where("doc_id = 67").unionAll(docs.where("doc_id IN (67, 65)"))
+    encoded = piece_path.encode_documents(twice, model, chunk=20)
+    rows = piece_path.decode_documents(encoded, model).orderBy("doc_id", "chunk").collect()
+    assert len({r.chunk for r in rows}) > piece_path.FAN ** 2
+    for i, copies in ((65, 1), (67, 2)):
+        own = [r.text for r in rows if r.doc_id == i]
+        assert all("".join(own[n::copies]) == texts[i] for n in range(copies))
+
+
+def test_matrices_combine_in_any_grouping():
+    draw = np.random.default_rng(2)
+    parts = [np.where(draw.random((4, 4)) < 0.3, -np.inf, -draw.integers(1, 99, (4, 4))) for _ in range(5)]
+    combine = piece_path.combine
+    whole = combine(combine(parts[0], parts[1]), combine(combine(parts[2], parts[3]), parts[4]))
+    for start in range(4):
+        for stop in range(4):
+            ways = [sum(m[a, b] for m, a, b in zip(parts, (start, *way), (*way, stop), strict=True))
+                    for way in product(range(4), repeat=4)]
+            assert whole[start, stop] == max(ways)
+            if max(ways) > -np.inf:
+                states = piece_path.best_states(parts, start, stop)
+                assert sum(m[a, b] for m, a, b in zip(parts, states, states[1:])) == max(ways)
+
+
 def test_pieces_are_the_best_path(words):
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -117,6 +144,9 @@ def test_pieces_are_the_best_path(words):
     scores = {p[0]: p[1] for p in pieces.table.values() if p}
     for word in words[:200]:
         found = np.frombuffer(pieces.word("▁" + word)[1], "<i4").tolist()
+        pieces.learn(["▁" + word + "x"])
+        score, begin = pieces.paths("▁" + word + "x", 0, len(word) + 2)
+        assert pieces.word("▁" + word + "x")[0] == pytest.approx(score[-1]) and begin[-1] >= 0
         assert sum(scores[i] for i in found) == sum(scores[i] for i in library.encode(word))
 
 
