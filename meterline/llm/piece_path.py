@@ -35,6 +35,8 @@ FAN = 16                # neighbouring chunks, or blocks of chunks, combined at
 SPACE, LITERAL = "▁", "\udc81"  # a space, and what stands for a real "▁" in the text
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
 NEVER = -np.inf
+MAX_KNOWN = 200_000     # words kept by each worker, about 60 MB
+AT_ONCE = 1024          # rows held as Python strings at a time
 _LETTERS = re.compile(f"{SPACE}[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 
 
@@ -100,7 +102,7 @@ class Pieces:
     def learn(self, words: list[str]) -> None:
         """Take new words of letters from the library, all at once."""
         new = [w for w in {*words} if w not in self.known and _LETTERS.fullmatch(w)]
-        if len(self.known) + len(new) > 500_000:
+        if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
         for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1), strict=True):
             self.known[word] = (sum(map(self.scores.__getitem__, ids)), np.array(ids, "<i4").tobytes())
@@ -238,6 +240,12 @@ def _marked(text: str) -> str:
     return SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch.slice(at, AT_ONCE)
+
+
 def encode_documents(docs: DataFrame, model_path: str, *, chunk: int = CHUNK, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """The pieces of every whole text: one row for each document and chunk.
@@ -257,7 +265,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, chunk: int = CHUNK, id
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [pieces.encode_chunk(_marked(t), "", 0, 0) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([0] * len(ids), pa.int32()),
                                               pa.array(ids, pa.binary())], names=["doc_id", "chunk", "ids"])
@@ -312,7 +320,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [pieces.decode(raw)[chunk == 0:] for chunk, raw in
                      zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
