@@ -31,6 +31,10 @@ MEASURE_TYPE = "decimal(18,4)"
 # exponent.  ``inf``, ``nan``, underscores and a second point do not match.
 _NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# English grouping that cannot be an Indonesian number: several comma groups,
+# or one with a decimal point after it.
+_ENGLISH = r"^-?[0-9]{1,3}((,[0-9]{3}){2,}(\.[0-9]+)?|,[0-9]{3}\.[0-9]+)$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -101,6 +105,15 @@ def parse_locale_number(col: Column | str, target_type: str = MEASURE_TYPE,
     return numeral_to_decimal(normalize_number_text(col, marks), target_type)
 
 
+def english_numeral(col: Column | str) -> Column:
+    """The numeral that English number text stands for (``Rp 12,345.67`` gives ``12345.67``).
+
+    Text that is not English for certain, such as ``12,345``, gives NULL.
+    """
+    s = strip_ws(F.regexp_replace(strip_ws(col), r"^(Rp|RP)\.?", ""))
+    return F.when(s.rlike(_ENGLISH), F.replace(s, F.lit(","), F.lit("")))
+
+
 def parse_number_columns(df: DataFrame, cols: Sequence[str], target_type: str = MEASURE_TYPE,
                          marks: Sequence[str] = CURRENCY_MARKS) -> DataFrame:
     """Parse several measure columns of ``df`` in place.

@@ -390,3 +390,104 @@ FROM (
 
 FILL_MISSING_LABEL_SQL = TENANT_CTES + (
     "SELECT id_tenant AS tenant_id, nama_perusahaan, sektor_industri, asal_negara FROM tenant_dim")
+
+REVENUE_BRIDGE_SQL = _FACT_CTES + """,
+lease_months AS (
+    SELECT d.tahun * 12 + d.bulan_angka AS m, coalesce(f.id_tenant, -1) AS t, coalesce(f.id_properti, -1) AS u,
+        sum(coalesce(f.tagihan_listrik, 0) + coalesce(f.pajak_pju, 0)) AS power,
+        sum(coalesce(f.tagihan_air, 0)) AS water, sum(coalesce(f.biaya_akhir, 0)) AS total
+    FROM fact f JOIN date_dim d USING (id_waktu) GROUP BY ALL
+),
+pairs AS (
+    SELECT m, lag(m) OVER (ORDER BY m) AS before FROM (SELECT DISTINCT m FROM lease_months)
+),
+spans AS (SELECT t, u, min(m) AS first, max(m) AS last FROM lease_months GROUP BY t, u),
+sides AS (
+    SELECT p.m, p.before, s.first, s.last, a.total AS now, b.total AS old, a.power - b.power AS power,
+        a.water - b.water AS water
+    FROM pairs p CROSS JOIN spans s
+    LEFT JOIN lease_months a ON a.m = p.m AND a.t = s.t AND a.u = s.u
+    LEFT JOIN lease_months b ON b.m = p.before AND b.t = s.t AND b.u = s.u
+    WHERE a.m IS NOT NULL OR b.m IS NOT NULL
+),
+sums AS (
+    SELECT m, coalesce(sum(old), 0) AS old, coalesce(sum(now), 0) AS now,
+        coalesce(sum(now) FILTER (first = m), 0) AS gained,
+        -coalesce(sum(old) FILTER (last = before), 0) AS ended,
+        coalesce(sum(now) FILTER (old IS NULL AND first < m), 0)
+            - coalesce(sum(old) FILTER (now IS NULL AND last > before), 0) AS missed,
+        coalesce(sum(power), 0) AS power, coalesce(sum(water), 0) AS water,
+        coalesce(sum(now - old), 0) AS both_
+    FROM sides GROUP BY m
+)
+SELECT CAST((m - 1) // 12 AS INT) AS tahun, CAST((m - 1) % 12 + 1 AS INT) AS bulan_angka,
+    CAST(old AS DECIMAL(25,2)) AS pendapatan_lalu, CAST(gained AS DECIMAL(25,2)) AS sewa_baru,
+    CAST(ended AS DECIMAL(25,2)) AS sewa_berakhir, CAST(missed AS DECIMAL(25,2)) AS sewa_terlewat,
+    CAST(power AS DECIMAL(25,2)) AS listrik, CAST(water AS DECIMAL(25,2)) AS air,
+    CAST(both_ - power - water AS DECIMAL(25,2)) AS layanan, CAST(now AS DECIMAL(25,2)) AS pendapatan
+FROM sums
+"""
+
+UNIT_BENCHMARK_SQL = BILL_CLEANING_CTES + """,
+units AS (
+""" + BUILD_UNIT_DIM_SQL + """
+),
+readings AS (
+    SELECT c.properti_id, CAST(year(c.tanggal) AS INT) AS tahun, x.meter, x.v
+    FROM repaired r JOIN clean_bills c USING (trx_id),
+        LATERAL (SELECT 'listrik' AS meter, r.pemakaian_listrik AS v
+                 UNION ALL SELECT 'air', r.pemakaian_air) x
+    WHERE c.tanggal IS NOT NULL AND x.v >= 0
+),
+places AS (
+    SELECT *, row_number() OVER (PARTITION BY properti_id, tahun, meter ORDER BY v) AS r,
+        count(*) OVER (PARTITION BY properti_id, tahun, meter) AS n
+    FROM readings
+),
+usual AS (
+    SELECT p.properti_id AS id_properti, p.tahun, p.meter, u.tipe_unit,
+        -- Whole ten-thousandths, halves rounded up, without a division of decimals.
+        CAST((CAST((min(p.v) + max(p.v)) * 10000 AS HUGEINT) * 100 + CAST(any_value(u.luas_bangunan) * 100 AS HUGEINT))
+            // (2 * CAST(any_value(u.luas_bangunan) * 100 AS HUGEINT)) AS DECIMAL(26,0)) AS units_
+    FROM places p JOIN units u ON u.id_properti = p.properti_id
+    WHERE p.r IN ((p.n + 1) // 2, p.n // 2 + 1) AND u.tipe_unit IS NOT NULL AND u.luas_bangunan > 0
+    GROUP BY ALL
+)
+SELECT a.id_properti, a.tahun, a.meter, a.tipe_unit,
+    CAST(a.units_ * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(22,4)) AS per_m2,
+    count(b.id_properti) AS pembanding,
+    CASE WHEN count(b.id_properti) > 0
+         THEN CAST(count(*) FILTER (b.units_ < a.units_) AS DOUBLE) / count(b.id_properti) END AS persentil
+FROM usual a LEFT JOIN usual b ON b.tipe_unit = a.tipe_unit AND b.tahun = a.tahun AND b.meter = a.meter
+    AND b.id_properti <> a.id_properti
+GROUP BY ALL
+"""
+
+_MEANT = "CAST(replace(regexp_extract(t_{0}, '[-0-9].*'), ',', '') AS DECIMAL(18,4))"
+_CHARGE = "round({0} * 1650 + {1} * 5000 + {2}, 2)"
+
+MISREAD_NUMBERS_SQL = BILL_CLEANING_CTES + """,
+texts AS (
+    SELECT DISTINCT ON (trx_id) trx_id,
+        trim(pemakaian_listrik) AS t_e, trim(pemakaian_air) AS t_w, trim(service_charge_base) AS t_s
+    FROM records ORDER BY trx_id, export_id DESC, line_no DESC
+),
+flagged AS (
+    SELECT *, regexp_full_match(t_e, p) AS e, regexp_full_match(t_w, p) AS w, regexp_full_match(t_s, p) AS s
+    FROM texts, (SELECT '((Rp|RP)[.]?[ ]*)?-?[0-9]{1,3}(,[0-9]{3}[.][0-9]+|(,[0-9]{3}){2,}([.][0-9]+)?)' AS p)
+),
+meant AS (
+    SELECT c.*, concat_ws(',', CASE WHEN e THEN 'pemakaian_listrik' END, CASE WHEN w THEN 'pemakaian_air' END,
+                          CASE WHEN s THEN 'service_charge_base' END) AS salah_baca,
+        CASE WHEN e THEN least(abs(""" + _MEANT.format("e") + """), 50000) ELSE c.pemakaian_listrik END AS new_e,
+        CASE WHEN w THEN """ + _MEANT.format("w") + """ ELSE c.pemakaian_air END AS new_w,
+        CASE WHEN s THEN """ + _MEANT.format("s") + """ ELSE c.service_charge_base END AS new_s
+    FROM flagged JOIN clean_bills c USING (trx_id) WHERE e OR w OR s
+)
+SELECT trx_id, tanggal, tenant_id AS id_tenant, properti_id AS id_properti, salah_baca,
+    CAST(""" + _CHARGE.format("pemakaian_listrik", "pemakaian_air", "service_charge_base") + """ AS DECIMAL(15,2)) AS biaya_akhir,
+    CAST(""" + _CHARGE.format("new_e", "new_w", "new_s") + """ AS DECIMAL(15,2)) AS biaya_benar,
+    CAST(""" + _CHARGE.format("new_e", "new_w", "new_s") + " - " + _CHARGE.format(
+        "pemakaian_listrik", "pemakaian_air", "service_charge_base") + """ AS DECIMAL(16,2)) AS selisih
+FROM meant
+"""

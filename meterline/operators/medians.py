@@ -128,19 +128,24 @@ def exact_medians(df: DataFrame, cols: Sequence[str],
     return out
 
 
-def group_medians(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
-    """Exact median of ``col`` for each ``key`` that has values, as column ``name``.
+def group_middles(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """The two middle values of ``col`` for each group that has values, as ``low`` and ``high``.
 
     Equal values are counted before the shuffle, and ranks come from running
     sums of the counts, so no group is held in memory.
     """
-    counts = df.where(F.col(key).isNotNull() & F.col(col).isNotNull()).groupBy(key, col).agg(
-        F.count(F.lit(1)).alias("_n"))
-    group = Window.partitionBy(key)
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
     ranked = counts.withColumns({"_upto": F.sum("_n").over(group.orderBy(col)), "_all": F.sum("_n").over(group)})
-    low = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(col)))
-    high = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col(col)))
-    return ranked.groupBy(key).agg(F.round((low + high) / 2, SCALE).cast(f"decimal(18,{SCALE})").alias(name))
+    return ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(col))).alias("low"),
+        F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col(col))).alias("high"))
+
+
+def group_medians(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
+    """Exact median of ``col`` for each ``key`` that has values, as column ``name``."""
+    middle = F.round((F.col("low") + F.col("high")) / 2, SCALE).cast(f"decimal(18,{SCALE})")
+    return group_middles(df.where(F.col(key).isNotNull()), [key], col).select(key, middle.alias(name))
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:

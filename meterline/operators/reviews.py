@@ -83,6 +83,22 @@ def missed_bills(records: DataFrame, repaired: DataFrame, medians: Medians) -> D
         F.coalesce("n", F.lit(0)).cast("bigint").alias("jumlah_diterima"), F.col("biaya_akhir").alias("nilai_hilang"))
 
 
+def known_bills(bills: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every record that was once the current one of its bill id: known from ``periode`` until ``until``.
+
+    ``bills`` are records with every row of a bill id; ``until`` is null for the current ones.
+    """
+    others = [c for c in bills.columns if c != "trx_id"]
+    latest = bills.join(periods, "export_id").groupBy("trx_id", "periode").agg(
+        F.max(F.struct(*FILE_ORDER)).alias("place"),
+        F.max_by(F.struct(*others), F.struct(*FILE_ORDER)).alias("bill"))
+    by_time = Window.partitionBy("trx_id").orderBy("periode")
+    best = F.max("place").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (latest.withColumn("best", best).where("best is null or place > best")
+                  .withColumn("until", F.lead("periode").over(by_time))
+                  .select("trx_id", "periode", "until", "bill.*"))
+
+
 def restated_revenue(bills: DataFrame, exports: DataFrame, log: DataFrame, medians: Medians) -> DataFrame:
     """Each month's bills and revenue as known after every period's deliveries.
 
@@ -96,15 +112,7 @@ def restated_revenue(bills: DataFrame, exports: DataFrame, log: DataFrame, media
     # One row for each calendar month in which files came.
     came = exports.distinct().join(small, "export_id").select("periode").distinct()
     times = sorted(r.periode for r in came.collect())
-    others = [c for c in bills.columns if c != "trx_id"]
-    latest = bills.join(small, "export_id").groupBy("trx_id", "periode").agg(
-        F.max(F.struct(*FILE_ORDER)).alias("place"),
-        F.max_by(F.struct(*others), F.struct(*FILE_ORDER)).alias("bill"))
-    by_time = Window.partitionBy("trx_id").orderBy("periode")
-    best = F.max("place").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    kept = (latest.withColumn("best", best).where("best is null or place > best")
-                  .withColumn("until", F.lead("periode").over(by_time)))
-    priced = parse_mixed_dates(with_amount(fill_with(kept.select("trx_id", "periode", "until", "bill.*"), medians)))
+    priced = parse_mixed_dates(with_amount(fill_with(known_bills(bills, small), medians)))
     changes = F.array(F.struct(F.col("periode").alias("periode"), F.lit(1).alias("sign")),
                       F.struct(F.col("until").alias("periode"), F.lit(-1).alias("sign")))
     month = ["tahun", "bulan_angka"]

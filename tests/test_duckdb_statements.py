@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff
 from meterline.operators import duckdb_sql as sql
-from meterline.plans import jobs, staged
+from meterline.plans import jobs, reviews, staged
 from meterline.streaming import bills as streams
 
 PAIRS = {
@@ -47,6 +47,9 @@ PAIRS = {
     "join_dimensions": (jobs.join_dimensions, sql.JOIN_DIMENSIONS_SQL),
     "standardized_tenants": (jobs.standardized_tenants, sql.STANDARDIZE_LABELS_SQL),
     "named_tenants": (jobs.named_tenants, sql.FILL_MISSING_LABEL_SQL),
+    "misread_numbers": (reviews.misread_numbers, sql.MISREAD_NUMBERS_SQL),
+    "revenue_bridge": (reviews.revenue_bridge, sql.REVENUE_BRIDGE_SQL),
+    "unit_benchmark": (reviews.unit_benchmark, sql.UNIT_BENCHMARK_SQL),
     "bill_stream_ingest": (streams.bill_stream_ingest, sql.CURRENT_BILLS_SQL),
     "bill_upsert_by_trx": (staged.bill_upsert_by_trx, sql.CURRENT_BILLS_SQL),
 }
