@@ -1,10 +1,14 @@
 """Exact top-k search by integer inner product, with ball trees and shared bounds.
 
-Vectors lie in shards, each with a ball tree.  No product with a vector in a
-ball exceeds ``query . centre + |query| * radius``, so a query visits the balls
-of a shard from the highest bound down and stops at its k-th best score.  Every
-query starts in its own shard; the k-th score found there goes with it to all
-other shards, which mostly end before they begin.
+Vectors that lie close together share shards, each with a ball tree.  No product
+with a vector in a ball exceeds ``query . centre + |query| * radius``, so a query
+visits the balls of a shard from the highest bound down and stops at its k-th
+best score.  Every query starts in its own shard; with the k-th score found there
+it goes only to those regions, and to those of their shards, whose outer balls
+can still hold a better one.
+
+The regions are fitted on a bounded sample.  They decide how much can be skipped,
+never what is found.
 """
 
 from __future__ import annotations
@@ -20,8 +24,12 @@ from pyspark.sql import functions as F
 from meterline.sources.storage import materialize
 
 SHARD, LEAF = 20_000, 200
-SHARD_FIELDS = "shard bigint, width int, ids binary, vectors binary, asks binary"
+REGIONS, SAMPLE = 1024, 32  # most regions, and sampled vectors for each
+SHARD_FIELDS = ("shard bigint, region int, width int, ids binary, vectors binary, asks binary, "
+                "centre binary, radius double, spread double")
+QUERY_FIELDS = "home bigint, query_width int, query_ids binary, queries binary, least binary"
 FOUND = "array<struct<query_id:bigint,vec_id:bigint,score:bigint>>"
+FOUND_TYPE = pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
 
 
 def build_balls(vectors: np.ndarray, leaf: int) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, float, int]]]:
@@ -49,6 +57,14 @@ def build_balls(vectors: np.ndarray, leaf: int) -> tuple[np.ndarray, list[tuple[
     return order, tree
 
 
+def highest(queries: np.ndarray, norms: np.ndarray, centre: np.ndarray, radius: float) -> np.ndarray:
+    """No vector within ``radius`` of ``centre`` has a higher product with the queries; shorter ones end in zeros."""
+    both = min(queries.shape[1], len(centre))
+    # Rounding must not hide a score.
+    slack = 1e-12 * (np.sqrt((centre ** 2).sum()) + radius)
+    return queries[:, :both] @ centre[:both] + norms * (radius + slack) + 1e-6
+
+
 class Shard:
     """Vectors of one shard with their ball tree."""
 
@@ -67,15 +83,11 @@ class Shard:
         exact, rough = queries.astype(self.exact), queries.astype(np.float64)
         norms, least = np.sqrt((rough ** 2).sum(1)), least.copy()
 
-        def bound(ball: tuple) -> np.ndarray:
-            top = rough @ ball[2] + norms * ball[3]
-            return top + 1e-9 * np.abs(top) + 1e-6  # rounding must not hide a score
-
         # Branch: open the balls that some query may still need; leaves remain.
         leaves, bounds, open_ = [], [], [self.tree[0]]
         while open_:
             ball = open_.pop()
-            top = bound(ball)
+            top = highest(rough, norms, ball[2], ball[3])
             if not (top >= least).any():
                 continue
             if ball[4]:
@@ -114,57 +126,130 @@ def _unpack(width: int, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndar
     return names, np.frombuffer(vectors, np.int64).reshape(len(names), width)
 
 
-def _shards(vectors: DataFrame, size: int) -> DataFrame:
-    """Blocks of at most ``size`` vectors, shorter vectors filled up with zeros."""
+def fit_regions(vectors: DataFrame, size: int, most: int = REGIONS) -> np.ndarray:
+    """Centres of regions with about ``size`` vectors each, from at most ``SAMPLE`` vectors for a region."""
+    n = vectors.count()
+    wanted = min(most, -(-n // size))
+    if wanted < 2:
+        return np.zeros((1, 0))
+    sample = vectors.select("vector").sample(min(1.0, SAMPLE * wanted / n), seed=1).limit(SAMPLE * wanted).collect()
+    block = np.zeros((len(sample), max((len(r.vector) for r in sample), default=0)))
+    for i, r in enumerate(sample):
+        block[i, :len(r.vector)] = r.vector
+    tree = build_balls(block, SAMPLE)[1] if len(block) else []
+    return np.array([ball[2] for ball in tree if not ball[4]]) if tree else np.zeros((1, 0))
+
+
+def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each vector's region: that of the nearest centre."""
+    if len(centres) == 1:
+        return vectors.withColumn("region", F.lit(0))
+    lengths, width = (centres ** 2).sum(1) / 2, centres.shape[1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.zeros((batch.num_rows, width))
+            for i, v in enumerate(batch.column("vector").to_pylist()):
+                block[i, :len(v)] = v[:width]
+            region = (block @ centres.T - lengths).argmax(1) if batch.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(region, pa.int32())],
+                                             names=[*batch.schema.names, "region"])
+
+    return vectors.mapInArrow(place, "id bigint, vector array<bigint>, asks boolean, region int")
+
+
+def make_shards(vectors: DataFrame, centres: np.ndarray, size: int) -> DataFrame:
+    """Blocks of at most ``size`` vectors of one region, shorter vectors filled up with zeros.
+
+    A region of any size spreads over many partitions and shards.  ``centre`` and
+    ``radius`` are the shard's outer ball, ``spread`` is how far it reaches from its region's centre.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held = TaskContext.get().partitionId(), 0, []
+        part, number, held, region = TaskContext.get().partitionId(), 0, [], None
 
         def row() -> pa.RecordBatch:
             width = max(len(v) for _, v, _ in held)
             block = np.zeros((len(held), width), np.int64)
             for i, (_, v, _) in enumerate(held):
                 block[i, :len(v)] = v
-            ids = np.array([i for i, _, _ in held], np.int64)
-            return pa.RecordBatch.from_pydict({"shard": [(part << 32) + number], "width": pa.array([width], pa.int32()),
-                                               "ids": [ids.tobytes()], "vectors": [block.tobytes()],
-                                               "asks": [np.array([a for _, _, a in held]).tobytes()]})
+            own, middle = block.astype(np.float64), centres[region]
+            centre = own.mean(0)
+            about = np.zeros(max(width, len(middle)))
+            about[:len(middle)] = middle
+            beyond = (about[width:] ** 2).sum()
+            return pa.RecordBatch.from_pydict({
+                "shard": [(part << 32) + number], "region": pa.array([region], pa.int32()),
+                "width": pa.array([width], pa.int32()), "ids": [np.array([i for i, _, _ in held], np.int64).tobytes()],
+                "vectors": [block.tobytes()], "asks": [np.array([a for _, _, a in held]).tobytes()],
+                "centre": [centre.tobytes()], "radius": [float(np.sqrt(((own - centre) ** 2).sum(1).max()))],
+                "spread": [float(np.sqrt(((own - about[:width]) ** 2).sum(1).max() + beyond))]})
 
         for batch in batches:
-            for vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append(vector)
-                if len(held) == size:
+            for *vector, where in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and (where != region or len(held) == size):
                     yield row()
                     number, held = number + 1, []
+                region = where
+                held.append(vector)
         if held:
             yield row()
 
-    return vectors.mapInArrow(pack, SHARD_FIELDS)
+    placed = _placed(vectors, centres)
+    return (placed.repartitionByRange("region", F.xxhash64("id")).sortWithinPartitions("region")
+                  .mapInArrow(pack, SHARD_FIELDS))
 
 
-def top_products(vectors: DataFrame, is_query: Column, *, k: int = 20, shard: int = SHARD,
-                 id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
-    """The ``k`` highest integer inner products of every query with all other vectors.
+def _some(row: dict, wanted: np.ndarray, names: tuple[str, ...]) -> dict:
+    """The wanted queries of a block."""
+    cut = lambda name, width: np.frombuffer(row[name], np.int64).reshape(-1, width)[wanted].tobytes()
+    return {n: [row[n]] for n in names} | {
+        "query_width": pa.array([row["query_width"]], pa.int32()), "query_ids": [cut("query_ids", 1)],
+        "queries": [cut("queries", row["query_width"])], "least": [cut("least", 1)]}
 
-    ``vector_col`` holds arrays of bigint; ``is_query`` tells the rows to search
-    for.  Ties go to the smaller id.  Rows with a null id, a null vector or a
-    null component take no part; a shorter vector counts as ending in zeros;
-    rows with the query's own id are never its results.
 
-    Columns: query_id, rank (from 1), vec_id, score.
-    """
-    usable = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()
-                           & ~F.exists(vector_col, lambda x: x.isNull()))
-    kept = usable.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"),
-                         F.coalesce(is_query, F.lit(False)).alias("asks"))
-    shards = materialize(_shards(kept, shard), "shards")
+def needed_visits(homes: DataFrame, shards: DataFrame, centres: np.ndarray) -> DataFrame:
+    """For each block of queries, the other shards that may hold a better score, with the queries to ask there."""
+    # At most one row for each region.
+    reach = {r.region: r.far for r in shards.groupBy("region").agg(F.max("spread").alias("far")).collect()}
+
+    def hopeful(row: dict, balls: list[tuple[np.ndarray, float]]) -> Iterator[np.ndarray]:
+        queries = _unpack(row["query_width"], row["query_ids"], row["queries"])[1].astype(np.float64)
+        norms, least = np.sqrt((queries ** 2).sum(1)), np.frombuffer(row["least"], np.int64)
+        for centre, radius in balls:
+            yield np.flatnonzero(highest(queries, norms, centre, radius) >= least)
+
+    def to_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                balls = [(centres[region], far) for region, far in reach.items()]
+                for region, wanted in zip(reach, hopeful(r, balls), strict=True):
+                    if len(wanted):
+                        yield pa.RecordBatch.from_pydict(
+                            {"region": pa.array([region], pa.int32())} | _some(r, wanted, ("home",)))
+
+    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                r = batch.slice(i, 1).to_pylist()[0]
+                wanted = next(hopeful(r, [(np.frombuffer(r["centre"], np.float64), r["radius"])]))
+                if len(wanted):
+                    yield pa.RecordBatch.from_pydict(_some(r, wanted, ("shard", "home")))
 
-    def rows_of(query_ids: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[dict]:
-        row, vec_ids, scores = found
-        return [dict(zip(("query_id", "vec_id", "score"), r, strict=True)) for r in
-                zip(query_ids[row].tolist(), vec_ids.tolist(), scores.tolist(), strict=True)]
+    near = (homes.where(F.length("query_ids") > 0).drop("found")
+                 .mapInArrow(to_regions, "region int, " + QUERY_FIELDS))
+    balls = shards.select("region", "shard", "centre", "radius")
+    return (near.join(balls, "region").where("shard != home")
+                .mapInArrow(to_shards, "shard bigint, " + QUERY_FIELDS))
 
-    found_type = pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
 
+def _rows_of(query_ids: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[dict]:
+    row, vec_ids, scores = found
+    return [dict(zip(("query_id", "vec_id", "score"), r, strict=True)) for r in
+            zip(query_ids[row].tolist(), vec_ids.tolist(), scores.tolist(), strict=True)]
+
+
+def search_at_home(shards: DataFrame, k: int) -> DataFrame:
+    """Each shard's queries with their best vectors there and, once there are ``k``, the k-th score."""
     def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
@@ -178,8 +263,29 @@ def top_products(vectors: DataFrame, is_query: Column, *, k: int = 20, shard: in
                 yield pa.RecordBatch.from_pydict({
                     "home": [r["shard"]], "query_width": pa.array([r["width"]], pa.int32()),
                     "query_ids": [ids[rows].tobytes()], "queries": [block[rows].tobytes()],
-                    "least": [least.tobytes()], "found": pa.array([rows_of(ids[rows], found)], found_type)})
+                    "least": [least.tobytes()], "found": pa.array([_rows_of(ids[rows], found)], FOUND_TYPE)})
+
+    return shards.select("shard", "width", "ids", "vectors", "asks").mapInArrow(at_home, f"{QUERY_FIELDS}, found {FOUND}")
+
 
+def top_products(vectors: DataFrame, is_query: Column, *, k: int = 20, shard: int = SHARD,
+                 id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
+    """The ``k`` highest integer inner products of every query with all other vectors.
+
+    ``vector_col`` holds arrays of bigint; ``is_query`` tells the rows to search
+    for.  Ties go to the smaller id.  Rows with a null id, a null vector or a
+    null component take no part; a shorter vector counts as ending in zeros;
+    rows with the query's own id are never its results.
+
+    Columns: query_id, rank (from 1), vec_id, score.
+    """
+    usable = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()
+                           & ~F.exists(vector_col, lambda x: x.isNull()))
+    kept = usable.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"),
+                         F.coalesce(is_query, F.lit(False)).alias("asks"))
+    centres = fit_regions(kept, shard)
+    shards = materialize(make_shards(kept, centres, shard), "shards")
+    homes = materialize(search_at_home(shards, k), "query-blocks")
     def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, here = None, None
         for batch in batches:
@@ -191,15 +297,10 @@ def top_products(vectors: DataFrame, is_query: Column, *, k: int = 20, shard: in
                 both = min(r["width"], r["query_width"])
                 same[:, :both] = queries[:, :both]
                 found = here.search(ids, same, np.frombuffer(r["least"], np.int64), k)
-                yield pa.RecordBatch.from_pydict({"found": pa.array([rows_of(ids, found)], found_type)})
-
-    homes = materialize(shards.mapInArrow(at_home, "home bigint, query_width int, query_ids binary, queries binary, "
-                                                   f"least binary, found {FOUND}"), "query-blocks")
-    # One number for each block of vectors.
-    numbers = [r["shard"] for r in shards.select("shard").collect()]
-    visits = (homes.where(F.length("query_ids") > 0).drop("found")
-              .withColumn("shard", F.explode(F.lit(numbers).cast("array<bigint>"))).where("shard != home"))
-    away = visits.join(shards.drop("asks"), "shard").mapInArrow(elsewhere, f"found {FOUND}")
+                yield pa.RecordBatch.from_pydict({"found": pa.array([_rows_of(ids, found)], FOUND_TYPE)})
+
+    visits = needed_visits(homes, shards, centres)
+    away = visits.join(shards.select("shard", "width", "ids", "vectors"), "shard").mapInArrow(elsewhere, f"found {FOUND}")
     found = homes.select("found").unionAll(away).select(F.explode("found").alias("f")).select("f.*")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

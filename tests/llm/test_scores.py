@@ -96,6 +96,26 @@ def test_top_products(spark, scale):
     assert got == want
 
 
+def test_search_skips_far_shards(spark):
+    draw = np.random.default_rng(2)
+    middles = draw.normal(0, 1, (16, 12))
+    middles *= 4000 / np.sqrt((middles ** 2).sum(1, keepdims=True))
+    vectors = np.floor(middles[np.arange(3200) % 16] + draw.normal(0, 20, (3200, 12))).astype(np.int64)
+    table = spark.createDataFrame([(i, v, i % 20 == 0) for i, v in enumerate(vectors.tolist())],
+                                  "id bigint, vector array<bigint>, asks boolean")
+    centres = ball_tree.fit_regions(table, 100)
+    shards = ball_tree.make_shards(table, centres, 100).cache()
+    visits = ball_tree.needed_visits(ball_tree.search_at_home(shards, 5), shards, centres)
+    blocks = shards.count()
+    assert blocks >= 32 and visits.count() < 0.25 * blocks * (blocks - 1)
+    found = ball_tree.top_products(table, F.col("asks"), k=5, shard=100, id_col="id").collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -2 ** 62)
+    want = {(q, n + 1): (int(i), int(scores[q, i])) for q in range(0, 3200, 20)
+            for n, i in enumerate(np.lexsort((np.arange(3200), -scores[q]))[:5])}
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found} == want
+
+
 def test_no_rows(spark, no_docs, labelled):
     assert quality_rules.judge_documents(no_docs).count() == 0
     assert ball_tree.top_products(spark.createDataFrame([], "vec_id bigint, vector array<bigint>"), F.lit(True)).count() == 0
