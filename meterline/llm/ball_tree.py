@@ -140,6 +140,14 @@ def fit_regions(vectors: DataFrame, size: int, most: int = REGIONS) -> np.ndarra
     return np.array([ball[2] for ball in tree if not ball[4]]) if tree else np.zeros((1, 0))
 
 
+def _block(vectors: pa.ListArray) -> np.ndarray:
+    """One row for each vector, shorter ones filled up with zeros."""
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    block = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
+    block[np.arange(block.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return block
+
+
 def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each vector's region: that of the nearest centre."""
     if len(centres) == 1:
@@ -148,10 +156,8 @@ def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.zeros((batch.num_rows, width))
-            for i, v in enumerate(batch.column("vector").to_pylist()):
-                block[i, :len(v)] = v[:width]
-            region = (block @ centres.T - lengths).argmax(1) if batch.num_rows else np.zeros(0)
+            block = _block(batch.column("vector"))[:, :width].astype(np.float64)
+            region = (block @ centres[:, :block.shape[1]].T - lengths).argmax(1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(region, pa.int32())],
                                              names=[*batch.schema.names, "region"])
 
@@ -165,13 +171,11 @@ def make_shards(vectors: DataFrame, centres: np.ndarray, size: int) -> DataFrame
     ``radius`` are the shard's outer ball, ``spread`` is how far it reaches from its region's centre.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held, region = TaskContext.get().partitionId(), 0, [], None
+        part, number, held, count, region = TaskContext.get().partitionId(), 0, [], 0, None
 
         def row() -> pa.RecordBatch:
-            width = max(len(v) for _, v, _ in held)
-            block = np.zeros((len(held), width), np.int64)
-            for i, (_, v, _) in enumerate(held):
-                block[i, :len(v)] = v
+            width = max(block.shape[1] for _, block, _ in held)
+            block = np.concatenate([np.pad(b, ((0, 0), (0, width - b.shape[1]))) for _, b, _ in held])
             own, middle = block.astype(np.float64), centres[region]
             centre = own.mean(0)
             about = np.zeros(max(width, len(middle)))
@@ -179,18 +183,23 @@ def make_shards(vectors: DataFrame, centres: np.ndarray, size: int) -> DataFrame
             beyond = (about[width:] ** 2).sum()
             return pa.RecordBatch.from_pydict({
                 "shard": [(part << 32) + number], "region": pa.array([region], pa.int32()),
-                "width": pa.array([width], pa.int32()), "ids": [np.array([i for i, _, _ in held], np.int64).tobytes()],
-                "vectors": [block.tobytes()], "asks": [np.array([a for _, _, a in held]).tobytes()],
+                "width": pa.array([width], pa.int32()), "ids": [np.concatenate([i for i, _, _ in held]).tobytes()],
+                "vectors": [block.tobytes()], "asks": [np.concatenate([a for _, _, a in held]).tobytes()],
                 "centre": [centre.tobytes()], "radius": [float(np.sqrt(((own - centre) ** 2).sum(1).max()))],
                 "spread": [float(np.sqrt(((own - about[:width]) ** 2).sum(1).max() + beyond))]})
 
         for batch in batches:
-            for *vector, where in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and (where != region or len(held) == size):
+            ids, vectors, asks, regions = batch.columns
+            ids, asks, regions = (c.to_numpy(zero_copy_only=False) for c in (ids, asks, regions))
+            block, start = _block(vectors), 0
+            while start < len(ids):
+                if held and (regions[start] != region or count == size):
                     yield row()
-                    number, held = number + 1, []
-                region = where
-                held.append(vector)
+                    number, held, count = number + 1, [], 0
+                region = int(regions[start])
+                stop = min(start + size - count, int(np.searchsorted(regions, region, "right")))
+                held.append((ids[start:stop], block[start:stop], asks[start:stop]))
+                start, count = stop, count + stop - start
         if held:
             yield row()
 
