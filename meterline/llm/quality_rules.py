@@ -30,8 +30,11 @@ RULES: dict[str, tuple[str, float | None, float]] = {
 }
 
 
-def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts of words, characters, symbols, lines and repeats of every whole text; null is empty."""
+def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bits: int = 64) -> DataFrame:
+    """Counts of words, characters, symbols, lines and repeats of every whole text; null is empty.
+
+    ``hash_bits`` of a window's hash bring equal windows together; their words decide.
+    """
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("bigint")
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
     counted = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -44,17 +47,24 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     # A window's number holds the hash of its three words above its place, so that
     # sorting brings equal windows together; places take only the bits they need.
     bits = "cast(ceil(log2(n_words + 1)) as int)"
+    mask = -1 if hash_bits == 64 else (1 << hash_bits) - 1
     windows = F.expr(f"""if(n_words < 3, array(), sort_array(transform(sequence(0, cast(n_words as int) - 3), i ->
-        shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), {bits}) | cast(i as bigint))))""")
-    repeated = F.expr("""sort_array(transform(filter(windows, (w, i) ->
+        shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]) & {mask}L, {bits})
+        | cast(i as bigint))))""")
+    alike = F.expr("""transform(filter(windows, (w, i) ->
         (i > 0 and shiftright(w, bits) = shiftright(windows[i - 1], bits))
         or (i < n_words - 3 and shiftright(w, bits) = shiftright(windows[i + 1], bits))),
-        w -> w & (shiftleft(1L, bits) - 1)))""")
-    covered = F.expr("""aggregate(repeated, named_struct('last', -3L, 'n', 0L),
-        (a, at) -> named_struct('last', at, 'n', a.n + least(3L, at - a.last)), a -> a.n)""")
+        w -> cast(w & (shiftleft(1L, bits) - 1) as int))""")
+    # Only where different windows share a hash does a window look further than its neighbours.
+    same = "words[p] = words[{0}] and words[p + 1] = words[{0} + 1] and words[p + 2] = words[{0} + 2]"
+    repeated = F.expr(f"""sort_array(filter(alike, (p, i) ->
+        (i > 0 and {same.format("alike[i - 1]")}) or (i < size(alike) - 1 and {same.format("alike[i + 1]")})
+        or exists(alike, q -> q <> p and {same.format("q")})))""")
+    covered = F.expr("""aggregate(repeated, named_struct('last', -3, 'n', 0L),
+        (a, at) -> named_struct('last', at, 'n', a.n + least(3, at - a.last)), a -> a.n)""")
     return (counted.withColumn("bits", F.expr(bits)).withColumn("windows", windows)
-                   .withColumn("repeated", repeated).withColumn("n_repeat_words", covered)
-                   .drop("words", "lines", "bits", "windows", "repeated"))
+                   .withColumn("alike", alike).withColumn("repeated", repeated).withColumn("n_repeat_words", covered)
+                   .drop("words", "lines", "bits", "windows", "alike", "repeated"))
 
 
 def vote(measure: str, good: float | None, bad: float) -> Column:

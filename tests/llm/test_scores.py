@@ -14,8 +14,9 @@ import corpus_pipeline
 from meterline.llm import ball_tree, quality_network, quality_rules, toxicity
 
 
-def test_measures(docs, texts):
-    for r in quality_rules.measures(docs).collect():
+@pytest.mark.parametrize("hash_bits", [64, 3])  # with 3 bits, different windows share hashes
+def test_measures(docs, texts, hash_bits):
+    for r in quality_rules.measures(docs, hash_bits=hash_bits).collect():
         text = texts[r.doc_id] or ""
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
         windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
@@ -36,6 +37,24 @@ def test_votes_separate_junk_from_prose(spark, words):
     assert {r.doc_id for r in found if r.base_failed} == {300, 301}
 
 
+def test_learned_accuracies_against_plain_bayes():
+    """The learned weights give the posterior that the rules' own accuracies give."""
+    draw = np.random.default_rng(4)
+    good = draw.random(60_000) < 0.7
+    right = (0.9, 0.8, 0.85, 0.7)  # how often each rule votes for the truth; it abstains on a fifth
+    votes = np.stack([np.where(draw.random(len(good)) < 0.2, 0, np.where((draw.random(len(good)) < a) == good, 1, -1))
+                      for a in right], 1)
+    patterns = Counter(map(tuple, votes.tolist()))
+    prior, weights = quality_rules.learn_weights(patterns, rounds=200)
+    for pattern in patterns:
+        chance = [0.7, 0.3]
+        for v, a in zip(pattern, right, strict=True):
+            if v:
+                chance = [chance[0] * (a if v > 0 else 1 - a), chance[1] * (1 - a if v > 0 else a)]
+        odds = prior + sum(w[v] for w, v in zip(weights, pattern, strict=True))
+        assert abs(1 / (1 + np.exp(-odds)) - chance[0] / sum(chance)) < 0.06, pattern
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, words):
     """Abuse, junk and prose, all made up for the test."""
