@@ -55,6 +55,22 @@ def test_learned_accuracies_against_plain_bayes():
         assert abs(1 / (1 + np.exp(-odds)) - chance[0] / sum(chance)) < 0.06, pattern
 
 
+def test_misspelled_words_against_edit_distance():
+    draw = random.Random(6)
+    word = lambda least, most: "".join(draw.choices("abc", k=draw.randint(least, most)))
+
+    def one_edit(a, b):
+        changed = {a[:i] + c + a[i + keep:] for i in range(len(a) + 1) for c in ("", *"abc") for keep in (0, 1)}
+        return b in changed
+
+    stems = sorted({word(4, 8) for _ in range(12)})
+    automaton = toxicity.Automaton(stems)
+    for _ in range(4000):
+        w = word(0, 10)
+        want = 2 if w.startswith(tuple(stems)) else int(any(one_edit(s, w) for s in stems if len(s) >= toxicity.LEAST_FUZZY))
+        assert automaton.match(w) == want, w
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, words):
     """Abuse, junk and prose, all made up for the test."""
