@@ -120,7 +120,7 @@ class QualityNetwork:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, *, label_col: str = "quality", per_class: int = SAMPLE,
                   id_col: str = "doc_id", text_col: str = "text") -> QualityNetwork:
-    """Train on at most ``per_class`` labelled documents of each class.
+    """Train on at most ``per_class`` labelled documents of each class, none above 20,000 characters.
 
     Scores refer to the labelled corpus: its share of good documents is counted
     over the labels outside the held-out fifth.

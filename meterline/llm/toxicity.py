@@ -155,6 +155,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxi
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn lexicon and weights from at most ``per_class`` labelled documents of each class.
 
+    Documents above 100,000 characters are scored but not learned from.
     Without labelled toxic documents the lexicon is empty and every score is low.
     """
     sample = labelled_sample(docs, labels, label_col, per_class, id_col=id_col, text_col=text_col)
