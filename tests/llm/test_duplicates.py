@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -139,6 +140,32 @@ def test_passages_without_spaces_stay_once(spark, letters, stop):
     assert len(found[2]) <= len(own[2] + own[3]) + (24 if stop == " " else 0)
 
 
+def test_passages_against_all_earlier_places(spark):
+    """Every word is new unless copied, so its earlier places are known without looking for runs."""
+    draw, new, texts = random.Random(12), iter(range(10 ** 6)), []
+    for i in range(120):
+        text = [f"w{next(new)}" + "." * (draw.random() < draw.choice([0.02, 0.2])) for _ in range(draw.randint(0, 150))]
+        for _ in range(draw.randint(0, 3)):
+            source = draw.choice(texts) if texts else []
+            start, at = draw.randint(0, len(source)), draw.randint(0, len(text))
+            text[at:at] = source[start:start + draw.randint(5, 120)]
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    kept = {r.doc_id: Counter(r.text.split()) for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    first: dict[str, tuple[int, int]] = {}
+    long = 0
+    for i, text in enumerate(texts):
+        places = [first.setdefault(w, (i, j)) for j, w in enumerate(text)]
+        once = Counter(text)
+        assert all(kept[i][w] for w, p in zip(text, places, strict=True) if p[0] == i), i  # nothing is lost
+        breaks = [j for j in range(1, len(text)) if places[j] != (places[j - 1][0], places[j - 1][1] + 1)]
+        for a, b in zip([0, *breaks], [*breaks, len(text)]):
+            if b - a >= 49 and places[a][0] < i:
+                long += 1
+                assert not any(kept[i][w] for w in text[a + 12:b - 12] if once[w] == 1), (i, a, b)
+    assert long > 10
+
+
 def test_words_are_the_same_when_hashed_and_removed(texts):
     for t in [*texts.values(), "ก็ดี ab漢字cd。Ef\u0301 x\n か\u3099\u3000y"]:
         tokens = substring_dedup._CHARACTER.sub(r" \g<0> ", t or "").split()

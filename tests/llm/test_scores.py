@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -87,11 +88,17 @@ def labelled(spark, words):
             spark.createDataFrame([*labels, (900, None, None)], "doc_id bigint, quality int, toxic int"))
 
 
+def unseen() -> list[int]:
+    """The labelled documents that no model learns from."""
+    return [i for i in range(400) if crc32(str(i).encode()) % 5 == 0]
+
+
 def test_toxicity_of_held_out_documents(spark, labelled):
     docs, labels = labelled
     model = toxicity.learn_toxicity(docs, labels)
     scored = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
-    assert len(scored) == 402 and all((s >= 0.5) == (i < 400 and i % 4 == 0) for i, s in scored.items())
+    assert len(scored) == 402 and scored[900] < 0.5 and scored[901] < 0.5
+    assert all((scored[i] >= 0.5) == (i % 4 == 0) for i in unseen())
     assert {r.doc_id for r in toxicity.without_toxic(docs, model).collect()} == {i for i, s in scored.items() if s < 0.5}
 
 
@@ -112,7 +119,47 @@ def test_quality_of_held_out_documents(labelled):
     network = quality_network.learn_quality(docs, labels)
     scored = {r.doc_id: r.score for r in quality_network.score_quality(docs, network).collect()}
     assert len(scored) == 402 and all(0 <= s <= 1 for s in scored.values())
-    assert np.mean([(scored[i] >= 0.5) == (i % 5 != 0) for i in range(400)]) > 0.95
+    assert np.mean([(scored[i] >= 0.5) == (i % 5 != 0) for i in unseen()]) > 0.95
+
+
+def plain_odds(network, text):
+    """The network's answer by its definition, place by place and chunk by chunk."""
+    q, s = quality_network, quality_network.symbols(text)
+    answers = np.array([np.einsum("wd,wdf->f", network.vectors[s[p:p + q.WIDTH]], network.filters)
+                        for p in range(0, len(s) - q.WIDTH, q.STRIDE)])
+    best = np.tanh([answers[i:i + 2 * q.BLOCK].max(0) for i in range(0, max(1, len(answers) - q.BLOCK), q.BLOCK)])
+    return np.concatenate([best.mean(0), best.max(0), [1.0]]) @ network.unit + network.offset
+
+
+def test_network_against_its_definition(texts):
+    network = quality_network.QualityNetwork.start()
+    for text in (texts[5], texts[65], texts[66], "", "x" * 128, "x" * 129):
+        assert network.score(text) == pytest.approx(1 / (1 + np.exp(-plain_odds(network, text))), abs=1e-5)
+
+
+@pytest.mark.parametrize("label", [0.0, 1.0])
+def test_first_step_goes_down_the_slope(texts, label):
+    """The first step moves every weight by the same amount, against the sign of its measured slope."""
+    start, moved = quality_network.QualityNetwork.start(), quality_network.QualityNetwork.start()
+    text, draw, checked = texts[5][:300], np.random.default_rng(5), 0
+    moved.train([text], np.array([label]), rounds=1)
+    loss = lambda: np.logaddexp(0, plain_odds(start, text)) - label * plain_odds(start, text)
+    seen = np.unique(quality_network.symbols(text))
+    for before, after in ((start.vectors, moved.vectors), (start.filters, moved.filters), (start.unit, moved.unit)):
+        for _ in range(25):
+            at = tuple(draw.integers(0, before.shape))
+            if before is start.vectors:
+                at = (draw.choice(seen), at[1])
+            old, losses = before[at], []
+            for change in (-1e-5, 1e-5):
+                before[at] = old + change
+                losses.append(loss())
+            before[at] = old
+            slope = (losses[1] - losses[0]) / 2e-5
+            if abs(slope) > 1e-3:
+                checked += 1
+                assert np.sign(after[at] - old) == -np.sign(slope), (at, slope)
+    assert checked > 40
 
 
 @pytest.mark.parametrize("scale", [64, 2 ** 29])
