@@ -2,13 +2,13 @@
 
 Documents are stored in ascending id order.  Each shard holds blocks of a few
 million tokens; a block repeatedly replaces its most frequent neighbouring ids
-by one new symbol and keeps the rules, so a block decodes on its own.  The
-lengths that symbols expand to lead to any token without decoding the rest.
+by one new symbol and keeps the rules, so a block decodes on its own.  The stored
+lengths that rules expand to lead to any token without decoding the rest.
 
 A file row is one block: shard, block, first_token (tokens of the shard before
 it), n_tokens, doc_ids, doc_tokens (by document), vocabulary (ids from there on
 are rules), rules (pairs of symbols) and symbols, both little-endian unsigned
-integers of ``width`` bytes.  Files are Parquet, so they can lie in any store
+integers of ``width`` bytes, and lengths (tokens of each rule, four bytes).  Files are Parquet, so they can lie in any store
 that Spark reaches, and an interrupted write leaves nothing behind.
 """
 
@@ -25,51 +25,53 @@ from pyspark.sql import functions as F
 from meterline.llm.tokens import encoder, read_definition
 
 BLOCK_TOKENS = 1 << 21
-ROUNDS = 8       # passes over a block; each replaces many pairs at once
-PER_ROUND = 1500  # rules a pass may add
-LEAST_USES = 16  # a rarer pair costs more than it saves
+LEAST_USES = 4  # a rule takes the room of its pair and its length, so a rarer pair saves nothing
+SLOT_BITS = 18
+_ODD = 0x9E3779B1  # spreads pairs over the slots
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS, per_round: int = PER_ROUND,
-             least: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent neighbouring symbols by new ones: rules (pairs) and what remains."""
-    wide = vocabulary + rounds * per_round > 1 << 16
+def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace frequent neighbouring symbols by new ones: rules (pairs), their expansion lengths and what remains.
+
+    Each pass replaces the most frequent pair and all others used at least a quarter as often, until no pair is
+    worth a rule.  Symbols of two bytes stay so: once their numbers are used up, one more rule would double
+    the size of every symbol.
+    """
+    wide = vocabulary >= 1 << 16
     kind, shift = (np.uint64, 32) if wide else (np.uint32, 16)
+    low = kind((1 << shift) - 1)
     left = ids.astype(kind)
-    rules: list[np.ndarray] = []
-    top = vocabulary
-    for _ in range(rounds):
-        if len(left) < 2:
-            break
+    rules = [np.zeros((0, 2), kind)]
+    lengths = np.ones(vocabulary, np.int64)
+    while len(left) > 1 and (room := (1 << shift) - len(lengths)):
         pairs = (left[:-1] << kind(shift)) | left[1:]
         ordered = np.sort(pairs)
         ends = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
         uses = np.diff(ends, prepend=-1)
-        often = np.flatnonzero(uses >= least)
-        often = np.sort(often[np.argsort(-uses[often], kind="stable")[:per_round]])
+        often = np.flatnonzero(uses >= max(least, uses.max() // 4))
         if not len(often):
             break
+        often = np.sort(often[np.argsort(-uses[often], kind="stable")[:room]])
         chosen = ordered[ends[often]]
-        heads = np.zeros(top + 1, bool)
-        heads[(chosen >> kind(shift)).astype(np.int64)] = True
-        tails = np.zeros(top + 1, bool)
-        tails[(chosen & kind((1 << shift) - 1)).astype(np.int64)] = True
-        at = np.flatnonzero(heads[left[:-1]] & tails[left[1:]])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[at]
-        at, rule = at[hit], rule[hit]
-        # Of pairs that overlap in a row, every other one is replaced.
+        # Rules are found by their pair's hash; of chosen pairs with the same one, all but one wait for the next pass.
+        slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots[(chosen * kind(_ODD)) >> kind(2 * shift - SLOT_BITS)] = np.arange(len(chosen))
+        rule = slots[(pairs * kind(_ODD)) >> kind(2 * shift - SLOT_BITS)]
+        at = np.flatnonzero(chosen[rule] == pairs)
+        rule = rule[at]
+        # Of pairs that overlap in a row, every other one is replaced; the others are gone with them.
         first = np.append(True, np.diff(at) != 1)
         run = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
         at, rule = at[run % 2 == 0], rule[run % 2 == 0]
-        left[at] = top + rule
+        used = np.bincount(rule, minlength=len(chosen)) > 0
+        left[at] = len(lengths) + (np.cumsum(used) - 1)[rule]
         keep = np.ones(len(left), bool)
         keep[at + 1] = False
         left = left[keep]
-        rules.append(np.stack([chosen >> kind(shift), chosen & kind((1 << shift) - 1)], 1))
-        top += len(chosen)
+        rules.append(np.stack([chosen[used] >> kind(shift), chosen[used] & low], 1))
+        lengths = np.append(lengths, lengths[rules[-1]].sum(1))
     width = "<u4" if wide else "<u2"
-    return (np.concatenate(rules) if rules else np.zeros((0, 2))).astype(width), left.astype(width)
+    return np.concatenate(rules).astype(width), lengths[vocabulary:].astype("<u4"), left.astype(width)
 
 
 def expansions(rules: np.ndarray, vocabulary: int) -> list[bytes]:
@@ -81,12 +83,10 @@ def expansions(rules: np.ndarray, vocabulary: int) -> list[bytes]:
     return known
 
 
-def token_range(rules: np.ndarray, symbols: np.ndarray, vocabulary: int, start: int, stop: int) -> bytes:
+def token_range(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, vocabulary: int,
+                start: int, stop: int) -> bytes:
     """Ids ``start`` to ``stop`` of a block, expanding only the symbols that hold them."""
-    lengths = [1] * vocabulary
-    for a, b in rules.tolist():
-        lengths.append(lengths[a] + lengths[b])
-    ends = np.cumsum(np.array(lengths)[symbols])
+    ends = np.cumsum(np.append(np.ones(vocabulary, np.int64), lengths)[symbols])
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
 
     def expand(symbol: int) -> list[int]:
@@ -122,9 +122,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int
         def row() -> pa.RecordBatch:
             nonlocal place, number
             ids = np.frombuffer(b"".join(raw for _, raw in held), "<u4")
-            rules, symbols = compress(ids, vocabulary)
+            rules, lengths, symbols = compress(ids, vocabulary)
             values = [shard, number, place, len(ids), [i for i, _ in held], [len(raw) // 4 for _, raw in held],
-                      vocabulary, symbols.dtype.itemsize, rules.tobytes(), symbols.tobytes()]
+                      vocabulary, symbols.dtype.itemsize, rules.tobytes(), lengths.tobytes(),
+                      symbols.tobytes()]
             place, number = place + len(ids), number + 1
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, layout, strict=True)],
@@ -134,7 +135,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int
             layout = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()),
                                 ("n_tokens", pa.int64()), ("doc_ids", pa.list_(batch.column(0).type)),
                                 ("doc_tokens", pa.list_(pa.int64())), ("vocabulary", pa.int32()),
-                                ("width", pa.int32()), ("rules", pa.binary()), ("symbols", pa.binary())])
+                                ("width", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary()),
+                                ("symbols", pa.binary())])
             count = 0
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
@@ -151,7 +153,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int
     kind = rows.schema["doc_id"].dataType.simpleString()
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
          .mapInArrow(blocks, f"shard int, block int, first_token bigint, n_tokens bigint, doc_ids array<{kind}>, "
-                             "doc_tokens array<bigint>, vocabulary int, width int, rules binary, symbols binary")
+                             "doc_tokens array<bigint>, vocabulary int, width int, rules binary, lengths binary, "
+                             "symbols binary")
          .write.mode("errorifexists").parquet(path))
 
 
@@ -176,6 +179,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence | None = None)
                 block = {n: batch.column(n)[i] for n in batch.schema.names}
                 vocabulary, width = block["vocabulary"].as_py(), f"<u{block['width'].as_py()}"
                 rules = np.frombuffer(block["rules"].as_py(), width).reshape(-1, 2)
+                lengths = np.frombuffer(block["lengths"].as_py(), "<u4")
                 symbols = np.frombuffer(block["symbols"].as_py(), width)
                 docs, sizes = block["doc_ids"].values, np.array(block["doc_tokens"].as_py(), np.int64)
                 ends = np.cumsum(sizes)
@@ -185,7 +189,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence | None = None)
                     ids = [raw[4 * (e - n):4 * e] for n, e in zip(sizes.tolist(), ends.tolist(), strict=True)]
                 else:
                     picked = np.array([k for k, d in enumerate(docs.to_pylist()) if d in wanted], np.int64)
-                    ids = [token_range(rules, symbols, vocabulary, int(ends[k] - sizes[k]), int(ends[k]))
+                    ids = [token_range(rules, lengths, symbols, vocabulary, int(ends[k] - sizes[k]), int(ends[k]))
                            for k in picked]
                 starts = block["before"].as_py() + block["first_token"].as_py() + ends - sizes
                 yield pa.RecordBatch.from_arrays(

@@ -79,12 +79,22 @@ def test_token_files_give_back_all_documents(spark, docs, expected, scratch):
 @pytest.mark.parametrize("vocabulary", [300, 70_000])
 def test_grammar_shrinks_and_restores(vocabulary):
     ids = np.tile(np.random.default_rng(0).integers(0, 300, 500), 40)
-    rules, left = grammar_store.compress(ids, vocabulary)
+    rules, lengths, left = grammar_store.compress(ids, vocabulary)
     assert len(left) < len(ids) / 4
+    assert np.unique(np.stack([left[:-1], left[1:]]), axis=1, return_counts=True)[1].max() < grammar_store.LEAST_USES
     known = grammar_store.expansions(rules, vocabulary)
     whole = b"".join(known[s] for s in left.tolist())
     assert whole == ids.astype("<u4").tobytes()
-    assert grammar_store.token_range(rules, left, vocabulary, 777, 1234) == whole[4 * 777:4 * 1234]
+    assert [4 * n for n in lengths.tolist()] == [len(k) for k in known[vocabulary:]]
+    assert grammar_store.token_range(rules, lengths, left, vocabulary, 777, 1234) == whole[4 * 777:4 * 1234]
+
+
+def test_grammar_keeps_two_byte_symbols():
+    ids = np.random.default_rng(1).integers(0, 90, 60_000)
+    rules, lengths, left = grammar_store.compress(ids, 65_000)
+    assert len(rules) == len(lengths) == 536 and left.dtype == rules.dtype == np.dtype("<u2")
+    known = grammar_store.expansions(rules, 65_000)
+    assert b"".join(known[s] for s in left.tolist()) == ids.astype("<u4").tobytes()
 
 
 def test_pieces_restore_texts_and_chunks_agree(docs, texts):
