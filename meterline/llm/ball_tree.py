@@ -2,10 +2,10 @@
 
 Vectors that lie close together share shards, each with a ball tree.  No product
 with a vector in a ball exceeds ``query . centre + |query| * radius``, so a query
-visits the balls of a shard from the highest bound down and stops at its k-th
-best score.  Every query starts in its own shard; with the k-th score found there
-it goes only to those regions, and to those of their shards, whose outer balls
-can still hold a better one.
+skips every ball of a shard whose bound lies below its k-th best score.  Every
+query starts in its own shard; with the k-th score found there it goes only to
+those regions, and to those of their shards, whose outer balls can still hold a
+better one.
 
 The regions are fitted on a bounded sample.  They decide how much can be skipped,
 never what is found.
@@ -97,26 +97,20 @@ class Shard:
                 bounds.append(top)
         if not leaves:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        tops = np.stack(bounds, 1)
-        order = np.argsort(-tops, axis=1)
-        going = np.arange(len(queries))
-        for step in range(len(leaves)):
-            turn = order[going, step]
-            alive = tops[going, turn] >= least[going]  # later balls have lower bounds still
-            going, turn = going[alive], turn[alive]
-            for leaf in np.unique(turn):
-                start, stop = leaves[leaf][:2]
-                rows = going[turn == leaf]
-                scores = (exact[rows] @ self.vectors[start:stop].T).astype(np.int64)
-                scores[self.ids[start:stop] == query_ids[rows, None]] = low
-                useful = (scores >= least[rows, None]).any(1)
-                rows, scores = rows[useful], scores[useful]
-                both = np.concatenate([best[rows], scores], 1)
-                names = np.concatenate([whose[rows], np.broadcast_to(self.ids[start:stop], scores.shape)], 1)
-                first = np.lexsort((names, -both.astype(np.float64) if self.exact is np.float64 else ~both), axis=1)[:, :k]
-                best[rows] = np.take_along_axis(both, first, 1)
-                whose[rows] = np.take_along_axis(names, first, 1)
-                least[rows] = np.maximum(least[rows], best[rows, -1])
+        # All queries that may need a leaf meet it at once; the most promising leaves come first and raise ``least``.
+        for leaf in np.argsort([-top.max() for top in bounds]):
+            start, stop = leaves[leaf][:2]
+            rows = np.flatnonzero(bounds[leaf] >= least)
+            scores = (exact[rows] @ self.vectors[start:stop].T).astype(np.int64)
+            scores[self.ids[start:stop] == query_ids[rows, None]] = low
+            useful = (scores >= least[rows, None]).any(1)
+            rows, scores = rows[useful], scores[useful]
+            both = np.concatenate([best[rows], scores], 1)
+            names = np.concatenate([whose[rows], np.broadcast_to(self.ids[start:stop], scores.shape)], 1)
+            first = np.lexsort((names, -both.astype(np.float64) if self.exact is np.float64 else ~both), axis=1)[:, :k]
+            best[rows] = np.take_along_axis(both, first, 1)
+            whose[rows] = np.take_along_axis(names, first, 1)
+            least[rows] = np.maximum(least[rows], best[rows, -1])
         row, place = np.nonzero((best > low) & (best >= least[:, None]))
         return row, whose[row, place], best[row, place]
 
@@ -246,7 +240,8 @@ def needed_visits(homes: DataFrame, shards: DataFrame, centres: np.ndarray) -> D
 
     near = (homes.where(F.length("query_ids") > 0).drop("found")
                  .mapInArrow(to_regions, "region int, " + QUERY_FIELDS))
-    balls = shards.select("region", "shard", "centre", "radius")
+    # One row for each shard.  The queries, which are far more, must never be the side that is broadcast.
+    balls = F.broadcast(shards.select("region", "shard", "centre", "radius"))
     return (near.join(balls, "region").where("shard != home")
                 .mapInArrow(to_shards, "shard bigint, " + QUERY_FIELDS))
 
@@ -295,21 +290,27 @@ def top_products(vectors: DataFrame, is_query: Column, *, k: int = 20, shard: in
     centres = fit_regions(kept, shard)
     shards = materialize(make_shards(kept, centres, shard), "shards")
     homes = materialize(search_at_home(shards, k), "query-blocks")
+
     def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, here = None, None
+        width, here = 0, None
         for batch in batches:
-            for r in batch.to_pylist():
-                if r["shard"] != last:
-                    last, here = r["shard"], Shard(*_unpack(r["width"], r["ids"], r["vectors"]))
+            for i in range(batch.num_rows):
+                r = batch.slice(i, 1).to_pylist()[0]
+                if r["home"] is None:
+                    width, here = r["width"], Shard(*_unpack(r["width"], r["ids"], r["vectors"]))
+                    continue
                 ids, queries = _unpack(r["query_width"], r["query_ids"], r["queries"])
-                same = np.zeros((len(ids), r["width"]), np.int64)
-                both = min(r["width"], r["query_width"])
+                same = np.zeros((len(ids), width), np.int64)
+                both = min(width, r["query_width"])
                 same[:, :both] = queries[:, :both]
                 found = here.search(ids, same, np.frombuffer(r["least"], np.int64), k)
                 yield pa.RecordBatch.from_pydict({"found": pa.array([_rows_of(ids, found)], FOUND_TYPE)})
 
     visits = needed_visits(homes, shards, centres)
-    away = visits.join(shards.select("shard", "width", "ids", "vectors"), "shard").mapInArrow(elsewhere, f"found {FOUND}")
+    # Every shard travels once, ahead of the queries that visit it.
+    meetings = shards.select("shard", "width", "ids", "vectors").unionByName(visits, allowMissingColumns=True)
+    away = (meetings.repartition("shard").sortWithinPartitions("shard", F.col("home").asc_nulls_first())
+                    .mapInArrow(elsewhere, f"found {FOUND}"))
     found = homes.select("found").unionAll(away).select(F.explode("found").alias("f")).select("f.*")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -198,6 +198,20 @@ def test_search_skips_far_shards(spark):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found} == want
 
 
+def test_search_broadcasts_balls_and_no_queries(spark):
+    table = spark.createDataFrame([(i, [i, 1], i % 2 == 0) for i in range(40)], "id bigint, vector array<bigint>, asks boolean")
+    centres = ball_tree.fit_regions(table, 10)
+    shards = ball_tree.make_shards(table, centres, 10).cache()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visits = ball_tree.needed_visits(ball_tree.search_at_home(shards, 5), shards, centres)
+        plan = visits._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "SortMergeJoin" not in plan
+
+
 def test_no_rows(spark, no_docs, labelled):
     assert quality_rules.judge_documents(no_docs).count() == 0
     assert ball_tree.top_products(spark.createDataFrame([], "vec_id bigint, vector array<bigint>"), F.lit(True)).count() == 0
