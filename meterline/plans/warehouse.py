@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, quality, star
+from meterline.operators.serial import in_order, numbered
 from meterline.plans.catalog import Staged, Tables
 from meterline.plans.jobs import StarBuild
 from meterline.plans.summary_views import SUMMARY_VIEWS
@@ -80,11 +81,12 @@ def _stage_warehouse(tables: Tables, loaded: Mapping[str, DataFrame]) -> dict[st
 
 
 def _stage_dashboard(tables: Tables, loaded: Mapping[str, DataFrame]) -> Staged:
-    """Write the dashboard rows by date, so that filters on a period skip most of the files."""
+    """Write the dashboard rows, by date within every file, so that filters on a period skip most of its pages.
+
+    The rows are wide, so they are not shuffled once more to part the files by date.
+    """
     rows = star.dashboard(*(loaded[t] for t in (FACT, "dim_waktu", "dim_tenant", "dim_unit_properti")))
-    # The amount splits days that hold very many bills.
-    return tables.stage(DASHBOARD, rows.repartitionByRange("tanggal_tagihan", "biaya_akhir")
-                                       .sortWithinPartitions("tanggal_tagihan"))
+    return tables.stage(DASHBOARD, rows.sortWithinPartitions("tanggal_tagihan"))
 
 
 def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -189,11 +191,13 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
             fact_flagged = star.join_dimension(fact_flagged, keys, key, "left")
     orphan = [F.when(F.col(k).isNotNull() & F.col(f"_hit_{k}").isNull(), F.lit(f"orphan:{k}"))
               for k, _ in quality.FACT_FOREIGN_KEYS]
-    fact_flagged = cleaning.materialize(fact_flagged.withColumn(
-        "_reasons", F.concat("_reasons", F.filter(F.array(*orphan), lambda x: x.isNotNull())))
-        .drop(*[f"_hit_{k}" for k, _ in quality.FACT_FOREIGN_KEYS]))
-    loaded_fact = star.stamp_fact(fact_flagged.where(F.size("_reasons") == 0).drop("_reasons"),
-                                  build.loaded_at)
+    fact_flagged = fact_flagged.withColumn(
+        "_reasons", F.concat("_reasons", F.filter(F.array(*orphan), lambda x: x.isNotNull()))).drop(
+        *[f"_hit_{k}" for k, _ in quality.FACT_FOREIGN_KEYS])
+    # Stored once, in file order with the bad rows last, so that the passing rows can be numbered as they lie.
+    fact_flagged = cleaning.materialize(in_order(fact_flagged, cleaning.FILE_ORDER, last=F.size("_reasons") > 0))
+    loaded_fact = star.with_load_time(numbered(fact_flagged.where(F.size("_reasons") == 0), "id_fakta_tagihan"),
+                                      build.loaded_at)
 
     quarantine = None
     for t, f in {**flagged, FACT: fact_flagged}.items():

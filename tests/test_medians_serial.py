@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterline.operators import medians
+from meterline.operators import medians, serial
 from meterline.operators.serial import with_serial_id
 from meterline.plans import jobs
 
@@ -68,3 +68,10 @@ def test_serial_ids_are_gap_free_and_ordered(spark):
 def test_serial_ids_with_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     assert with_serial_id(df, ["k"], "sid").count() == 0
+
+
+def test_passing_rows_are_numbered_as_they_lie(spark):
+    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("at"), (F.col("id") % 3 == 0).alias("bad"))
+    stored = serial.materialize(serial.in_order(rows, ["at"], 6, last=F.col("bad")))
+    found = serial.numbered(stored.where("NOT bad"), "n").orderBy("at").collect()
+    assert [r.n for r in found] == list(range(1, 334))
