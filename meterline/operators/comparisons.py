@@ -9,6 +9,7 @@ from meterline.functions.numbers import english_numeral, numeral_to_decimal
 from meterline.operators.cleaning import BILL_MEASURES, fill_with, parse_mixed_dates, repair_negatives
 from meterline.operators.medians import group_middles
 from meterline.operators.reviews import REVENUE_TYPE, Medians, with_amount
+from meterline.operators.serial import running_counts
 from meterline.operators.star import join_dimension
 from meterline.sources.storage import materialize
 
@@ -97,10 +98,8 @@ def unit_benchmark(repaired: DataFrame, unit_dim: DataFrame) -> DataFrame:
                         .select(*group, "tipe_unit", per_m2.alias("per_m2")), "unit-usage")
     # Units with equal use have equal ranks: only distinct values are ranked.
     peers = ["tipe_unit", "tahun", "meter"]
-    values = usual.groupBy(*peers, "per_m2").agg(F.count(F.lit(1)).alias("n"))
-    among = Window.partitionBy(*peers)
-    ranked = values.select(*peers, "per_m2", (F.sum("n").over(among) - 1).alias("pembanding"),
-                           (F.sum("n").over(among.orderBy("per_m2")) - F.col("n")).alias("lower"))
+    ranked = running_counts(usual.groupBy(*peers, "per_m2").agg(F.count(F.lit(1)).alias("n")), peers, "per_m2").select(
+        *peers, "per_m2", (F.col("all") - 1).alias("pembanding"), "lower")
     return usual.join(ranked, [*peers, "per_m2"]).select(
         F.col("properti_id").alias("id_properti"), "tahun", "meter", "tipe_unit", "per_m2", "pembanding",
         F.when(F.col("pembanding") > 0, F.col("lower") / F.col("pembanding")).alias("persentil"))

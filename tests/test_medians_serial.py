@@ -75,3 +75,11 @@ def test_passing_rows_are_numbered_as_they_lie(spark):
     stored = serial.materialize(serial.in_order(rows, ["at"], 6, last=F.col("bad")))
     found = serial.numbered(stored.where("NOT bad"), "n").orderBy("at").collect()
     assert [r.n for r in found] == list(range(1, 334))
+
+
+def test_running_counts_of_a_group_cut_into_ranges(spark):
+    rows = [("a", v, v % 3 + 1) for v in range(400)] + [("b", v, 2) for v in range(5)]
+    df = spark.createDataFrame(rows, "g string, v int, n long").repartition(4)
+    found = serial.running_counts(df, ["g"], "v", partitions=8).collect()
+    assert sorted((r.g, r.v, r.lower, r["all"]) for r in found) == sorted(
+        (g, v, sum(m for h, w, m in rows if h == g and w < v), sum(m for h, _, m in rows if h == g)) for g, v, _ in rows)
