@@ -234,3 +234,16 @@ def test_usage_anomalies_against_unit_values(spark, sf001):
             lo, hi = vals[(len(vals) - 1) // 2], vals[len(vals) // 2]
             if lo > 0 and (v > 3 * hi or v < lo / 3):
                 assert (b.trx_id, m) in flagged
+
+
+def test_bills_join_tenants_and_units_through_their_leases(spark):
+    # One lease with most of the bills, keys without a dimension row, and bills without a key.
+    rows = [(1, 1)] * 50 + [(t, t % 7) for t in range(30)] + [(None, 1), (2, None), (99, 1), (None, None)]
+    fact = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "n int, id_tenant long, id_properti long")
+    tenants = spark.createDataFrame([(i, f"t{i}") for i in range(25)], "id_tenant long, name string")
+    units = spark.createDataFrame([(i, f"u{i}") for i in range(6)], "id_properti long, label string")
+    expected = sorted((i, f"t{t}", f"u{u}") for i, (t, u) in enumerate(rows)
+                      if t is not None and u is not None and t < 25 and u < 6)
+    for share in (0.2, 1.0):
+        found = star.join_leases(fact, tenants, units, max_rows=3, share=share).select("n", "name", "label")
+        assert sorted(map(tuple, found.collect())) == expected
