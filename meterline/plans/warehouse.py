@@ -183,17 +183,15 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
 
     fact = build.unstamped_fact().drop("etl_loaded_at")
     fact_flagged = _flag(fact, ())
+    # Only keys without a dimension row are joined to the facts, so that few of them or none need no shuffle.
     for key, dim_name in quality.FACT_FOREIGN_KEYS:
-        keys = loaded_dims[dim_name].select(key).withColumn(f"_hit_{key}", F.lit(True))
-        if dim_name == "dim_waktu":
-            fact_flagged = fact_flagged.join(F.broadcast(keys), key, "left")
-        else:
-            fact_flagged = star.join_dimension(fact_flagged, keys, key, "left")
-    orphan = [F.when(F.col(k).isNotNull() & F.col(f"_hit_{k}").isNull(), F.lit(f"orphan:{k}"))
-              for k, _ in quality.FACT_FOREIGN_KEYS]
+        used = fact.where(F.col(key).isNotNull()).select(key).distinct()
+        missing = cleaning.materialize(used.join(loaded_dims[dim_name], key, "left_anti"))
+        fact_flagged = star.join_dimension(fact_flagged, missing.withColumn(f"_no_{key}", F.lit(True)), key, "left")
+    orphan = [F.when(F.col(f"_no_{k}"), F.lit(f"orphan:{k}")) for k, _ in quality.FACT_FOREIGN_KEYS]
     fact_flagged = fact_flagged.withColumn(
         "_reasons", F.concat("_reasons", F.filter(F.array(*orphan), lambda x: x.isNotNull()))).drop(
-        *[f"_hit_{k}" for k, _ in quality.FACT_FOREIGN_KEYS])
+        *[f"_no_{k}" for k, _ in quality.FACT_FOREIGN_KEYS])
     # Stored once, in file order with the bad rows last, so that the passing rows can be numbered as they lie.
     fact_flagged = cleaning.materialize(in_order(fact_flagged, cleaning.FILE_ORDER, last=F.size("_reasons") > 0))
     loaded_fact = star.with_load_time(numbered(fact_flagged.where(F.size("_reasons") == 0), "id_fakta_tagihan"),
