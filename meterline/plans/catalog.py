@@ -75,7 +75,7 @@ class Tables:
     def stage(self, table: str, rows: DataFrame, keys: Sequence[str] = (), buckets: int = 0) -> Staged:
         """Write the next content of a table, in buckets of its keys if given."""
         name, place = self._new_place(table)
-        writer = rows.write.format("parquet").option("path", place)
+        writer = rows.write.format("parquet").option("compression", "zstd").option("path", place)
         if keys:
             writer = writer.bucketBy(buckets, *keys).sortBy(*keys)
         writer.saveAsTable(self.name(name))

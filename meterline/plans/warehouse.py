@@ -156,6 +156,15 @@ def _flag(df: DataFrame, unique: tuple[str, ...]) -> DataFrame:
     return out.drop(*[f"_dup_{c}" for c in unique])
 
 
+def _flag_bills(bills: DataFrame) -> DataFrame:
+    """Add ``_reasons`` to keyed bills: the fact rules they break once priced, and keys flagged as ``_no_<key>``."""
+    fact = star.priced_fact(bills.withColumn("_bill", F.struct("*")), (*cleaning.FILE_ORDER, "_bill"))
+    reasons = [F.when(broken, F.lit(name)) for name, broken in quality.row_rule_flags(fact.drop("_bill"))]
+    absent = [f"_no_{key}" for key, _ in quality.FACT_FOREIGN_KEYS]
+    reasons += [F.when(F.col(f"_bill.{c}"), F.lit(c.replace("_no_", "orphan:", 1))) for c in absent]
+    return fact.select("_bill.*", F.array_compact(F.array(*reasons)).alias("_reasons")).drop(*absent)
+
+
 def _quarantine_rows(table: str, flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("_reasons") > 0).select(
         F.lit(table).alias("table_name"),
@@ -181,21 +190,18 @@ def quarantine_load(spark: SparkSession, data_dir: str | None, root: str | None
                for t, df in dims.items()}
     loaded_dims = {t: f.where(F.size("_reasons") == 0).drop("_reasons") for t, f in flagged.items()}
 
-    fact = build.unstamped_fact().drop("etl_loaded_at")
-    fact_flagged = _flag(fact, ())
-    # Only keys without a dimension row are joined to the facts, so that few of them or none need no shuffle.
+    # Bills are shuffled and stored before they are priced, as that more than doubles their size.
+    bills = keyed = star.keyed_bills(build.clean, build.date_dim)
+    # Only keys without a dimension row are joined to the bills, so that few of them or none need no shuffle.
     for key, dim_name in quality.FACT_FOREIGN_KEYS:
-        used = fact.where(F.col(key).isNotNull()).select(key).distinct()
+        used = keyed.where(F.col(key).isNotNull()).select(key).distinct()
         missing = cleaning.materialize(used.join(loaded_dims[dim_name], key, "left_anti"))
-        fact_flagged = star.join_dimension(fact_flagged, missing.withColumn(f"_no_{key}", F.lit(True)), key, "left")
-    orphan = [F.when(F.col(f"_no_{k}"), F.lit(f"orphan:{k}")) for k, _ in quality.FACT_FOREIGN_KEYS]
-    fact_flagged = fact_flagged.withColumn(
-        "_reasons", F.concat("_reasons", F.filter(F.array(*orphan), lambda x: x.isNotNull()))).drop(
-        *[f"_no_{k}" for k, _ in quality.FACT_FOREIGN_KEYS])
+        bills = star.join_dimension(bills, missing.withColumn(f"_no_{key}", F.lit(True)), key, "left")
     # Stored once, in file order with the bad rows last, so that the passing rows can be numbered as they lie.
-    fact_flagged = cleaning.materialize(in_order(fact_flagged, cleaning.FILE_ORDER, last=F.size("_reasons") > 0))
-    loaded_fact = star.with_load_time(numbered(fact_flagged.where(F.size("_reasons") == 0), "id_fakta_tagihan"),
-                                      build.loaded_at)
+    fact_flagged = cleaning.materialize(
+        in_order(bills, cleaning.FILE_ORDER, last=F.size("_reasons") > 0, made=_flag_bills))
+    passing = numbered(fact_flagged.where(F.size("_reasons") == 0), "id_fakta_tagihan")
+    loaded_fact = star.with_load_time(star.priced_fact(passing, ("id_fakta_tagihan",)), build.loaded_at)
 
     quarantine = None
     for t, f in {**flagged, FACT: fact_flagged}.items():

@@ -77,6 +77,15 @@ def test_passing_rows_are_numbered_as_they_lie(spark):
     assert [r.n for r in found] == list(range(1, 334))
 
 
+def test_columns_made_after_the_shuffle_are_not_carried_by_it(spark):
+    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("at"))
+    placed = serial.in_order(rows, ["at"], 6, last=F.col("odd"), made=lambda r: r.withColumn("odd", F.col("at") % 2 == 1))
+    shuffled = placed._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "odd" in shuffled[0] and "odd" not in shuffled[1]
+    found = serial.numbered(serial.materialize(placed).where("NOT odd"), "n").orderBy("at").collect()
+    assert [(r["at"], r.n) for r in found] == [(2 * i, i + 1) for i in range(250)]
+
+
 def test_running_counts_of_a_group_cut_into_ranges(spark):
     rows = [("a", v, v % 3 + 1) for v in range(400)] + [("b", v, 2) for v in range(5)]
     df = spark.createDataFrame(rows, "g string, v int, n long").repartition(4)
