@@ -247,3 +247,17 @@ def test_bills_join_tenants_and_units_through_their_leases(spark):
     for share in (0.2, 1.0):
         found = star.join_leases(fact, tenants, units, max_rows=3, share=share).select("n", "name", "label")
         assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_dates_are_joined_after_the_facts_were_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(star.join_leases, "__defaults__", (1, 1.0))
+    fact = spark.createDataFrame([(d, t, t % 3) for d in (1, 2, 3) for t in range(5)],
+                                 "id_waktu long, id_tenant long, id_properti long")
+    dates = spark.createDataFrame([(1, "Q1"), (2, "Q2")], "id_waktu long, kuartal string")
+    tenants = spark.createDataFrame([(i, f"t{i}") for i in range(4)], "id_tenant long, name string")
+    units = spark.createDataFrame([(i, f"u{i}") for i in range(3)], "id_properti long, label string")
+    joined = star.join_dimensions(fact, dates, tenants, units)
+    joins = [x for x in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in x]
+    assert "id_waktu" in joins[0] and not any("id_waktu" in x for x in joins[1:])
+    assert sorted(map(tuple, joined.select("kuartal", "name", "label").collect())) == [
+        (q, f"t{t}", f"u{t % 3}") for q in ("Q1", "Q2") for t in range(4)]
