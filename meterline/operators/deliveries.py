@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.billing import FACT_MEASURES, price_bills, round_for_storage
@@ -44,12 +46,11 @@ def tenant_statements(bills: DataFrame, log: DataFrame, medians: Medians) -> Dat
         total(False).alias("nilai_koreksi"), F.sum("value").cast(REVENUE_TYPE).alias("total_tagihan"))
 
 
-def _priced(states: DataFrame, state: str) -> DataFrame:
+def _priced(states: DataFrame, state: str, medians: Medians) -> DataFrame:
     """Replace the records in the column ``state`` by their stored bills, filled with that state's own medians."""
     others = [c for c in states.columns if c != state]
     flat = states.select(*others, F.col(state).isNotNull().alias("_known"), f"{state}.*")
-    filled = fill_with(flat, exact_medians(flat.select(*BILL_MEASURES), BILL_MEASURES))
-    stored = round_for_storage(price_bills(cap_outliers(parse_mixed_dates(filled))))
+    stored = round_for_storage(price_bills(cap_outliers(parse_mixed_dates(fill_with(flat, medians)))))
     bill = F.struct("tanggal", F.col("tenant_id").alias("id_tenant"), F.col("properti_id").alias("id_properti"),
                     *FACT_MEASURES)
     return stored.select(*others, F.when(F.col("_known"), bill).alias(state))
@@ -69,6 +70,12 @@ def publish_changes(bills: DataFrame, log: DataFrame, period: str | None = None)
     states = dated.where(F.col("periode") <= F.lit(period)).groupBy("trx_id").agg(
         F.max_by(record, F.when(F.col("periode") < F.lit(period), place)).alias("old"),
         F.max_by(record, place).alias("new"))
-    both = _priced(_priced(materialize(states, "published-states"), "old"), "new")
+    states = materialize(states, "published-states")
+    middles = {state: exact_medians(states.select(f"{state}.*"), BILL_MEASURES) for state in ("old", "new")}
+    # A bill whose record stayed the same can only have changed where a median stands in for a measure.
+    filled = reduce(Column.__or__, [F.col(f"new.{c}").isNull() for c in BILL_MEASURES])
+    both = states.where(~F.col("old").eqNullSafe(F.col("new")) | filled)
+    for state, medians in middles.items():
+        both = _priced(both, state, medians)
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         "trx_id", F.when(F.col("old").isNull(), "tambah").otherwise("ubah").alias("perubahan"), "new.*")

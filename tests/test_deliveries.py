@@ -73,6 +73,14 @@ def test_published_changes_turn_the_old_copy_into_the_new(spark, odd, period):
     assert old | {r.trx_id: (r[0], *r[2:]) for r in changes} == new
 
 
+def test_only_bills_that_may_have_changed_are_priced(spark):
+    bills = spark.createDataFrame([_bill(1, 1, 5, 100), _bill(2, 1, 5, 130)], PARSED)
+    changes = deliveries.publish_changes(bills, _log(spark, (10, "2024-01")))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    first = plan[plan.rindex("Filter "):]
+    assert 0 < first.find("isnull(new") < first.index("raise_error")
+
+
 def test_nothing_delivered(spark):
     none = spark.createDataFrame([], PARSED)
     log = _log(spark, (10, "2024-01"))
