@@ -73,9 +73,9 @@ def drop_shared_lines(docs: DataFrame, *, least_chars: int = LEAST_CHARS, least_
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("mark"),
-                       F.split(text, "\n").alias("lines"))
-    keys = materialize(rows.select("id", "mark", F.transform("lines", lambda x: line_key(x, least_chars))
+                       F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("mark"))
+    lines_of_row = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
+    keys = materialize(rows.select("id", "mark", F.transform(lines_of_row, lambda x: line_key(x, least_chars))
                                    .alias("keys")), "line-keys")
 
     steps = [i / batches for i in range(1, batches)]
@@ -95,8 +95,10 @@ def drop_shared_lines(docs: DataFrame, *, least_chars: int = LEAST_CHARS, least_
     drops = materialize(drops, "line-drops").withColumnRenamed("mark", "mark_").withColumnRenamed("id", "id_")
 
     none = F.array().cast("array<int>")
-    found = (rows.join(drops, (F.col("mark") == F.col("mark_")) & F.col("id").eqNullSafe(F.col("id_")), "left")
-                 .select("row", "lines", F.coalesce("drops", none).alias("drops")))
+    # Texts are sent once and unsorted, and split only where they arrive.
+    found = (rows.join(drops.hint("shuffle_hash"),
+                       (F.col("mark") == F.col("mark_")) & F.col("id").eqNullSafe(F.col("id_")), "left")
+                 .select("row", lines_of_row.alias("lines"), F.coalesce("drops", none).alias("drops")))
     # What lies between two dropped lines stays.
     gaps = F.arrays_zip(F.concat(F.array(F.lit(-1)), "drops").alias("a"),
                         F.concat("drops", F.array(F.size("lines"))).alias("b"))

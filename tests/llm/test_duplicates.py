@@ -34,6 +34,12 @@ def test_shared_lines(docs, texts, batches):
         assert (r.row, r.lines) == ("x", "y")
 
 
+def test_shared_lines_send_texts_once(docs):
+    plan = line_dedup.drop_shared_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    above, join, below = plan.partition("ShuffledHashJoin")
+    assert join and "split(" in above and "split(" not in below and "Sort " not in plan
+
+
 def brute_print(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.translate(LOWER))
     parts = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
