@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import few_rows
 from meterline.llm.tokens import encoder, read_definition
 from meterline.sources.storage import materialize
 
@@ -100,7 +101,7 @@ def queued_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, queues: dic
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         given = [0] * (rest + 1)
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [raw + end for raw in encoder(definition).encode(batch.column(1).to_pylist())]
             queue = [queues.get(s, rest) for s in batch.column(2).to_pylist()]
             places = []
@@ -158,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int = 1,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixture = Mixture(totals, targets, window, sequence_tokens)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, places, raw = [], [], batch.column(4).to_pylist()
             for i, (queue, first, n) in enumerate(zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)),
                                                       strict=True)):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import few_rows
 from meterline.llm.components import connected_components
 from meterline.sources.storage import materialize
 
@@ -45,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
                  text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``print`` (the SimHash as a signed 64-bit integer) of every whole text."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             prints = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "print"])

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import few_rows
 from meterline.sources.storage import materialize
 
 SENTENCES, WORDS = 3, 25
@@ -143,11 +144,13 @@ def remove_repeated_passages(docs: DataFrame, *, sentences: int = SENTENCES, wor
     kind = rows.schema["id"].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [runs(t, sentences, words) for t in batch.column(2).to_pylist()]
             ends = pa.array(np.cumsum([0, *(len(h) for h, _ in found)]), pa.int32())
             lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["id", "mark", "runs", "spans"])
+        # The worker goes on to other work, which needs the room.
+        _hashes.clear()
 
     stored = materialize(rows.mapInArrow(hashed, f"id {kind}, mark bigint, runs array<bigint>, spans array<bigint>"),
                          "runs")
@@ -171,7 +174,7 @@ def remove_repeated_passages(docs: DataFrame, *, sentences: int = SENTENCES, wor
     place_of_text = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             columns, texts = batch.columns[:-1], batch.column(place_of_text).to_pylist()
             for i, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if found:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import few_rows
 from meterline.llm.labelled import labelled_sample
 
 SAMPLE = 5000       # labelled documents of each class to learn from
@@ -190,7 +191,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_
                    text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every whole text; null is empty."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1).to_pylist()))],
                                              names=["doc_id", "score"])
 
@@ -204,7 +205,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, reject_from: float =
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             scores = model.scores([t or "" for t in batch.column(place).to_pylist()])
             yield batch.filter(pa.array(scores < reject_from))
 

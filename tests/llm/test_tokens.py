@@ -6,9 +6,11 @@ import os
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterline.llm import grammar_store, packing, piece_path
+from meterline.llm.batches import few_rows
 from meterline.llm.tokens import default_tokenizer, encoder, read_definition
 
 
@@ -166,3 +168,10 @@ def test_no_documents(spark, no_docs, scratch):
     path = os.path.join(scratch, "no-tokens")
     grammar_store.write_tokens(no_docs, path, default_tokenizer())
     assert grammar_store.read_tokens(spark, path).count() == 0
+
+
+def test_workers_take_few_rows_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2500))})
+    some = list(few_rows(iter([batch, batch.slice(0, 0)])))
+    assert [b.num_rows for b in some] == [1000, 1000, 500, 0]
+    assert [i for b in some for i in b["id"].to_pylist()] == list(range(2500))
