@@ -118,8 +118,11 @@ def trx_id_collisions(records: DataFrame, order: Sequence[str] = ("export_id", "
 
     Reports all rows of the id (exact repeats included), the number of
     different contents (NULL equal to NULL) and the row deduplication keeps.
+    Contents of an id are told apart by their 64-bit hashes, so that tasks sort
+    and send four numbers a row.
     """
-    content = F.struct(*[F.col(c) for c in _BILL_CONTENT])
+    # The hash skips NULLs, so it also takes which columns are NULL.
+    content = F.xxhash64(*_BILL_CONTENT, *[F.col(c).isNull() for c in _BILL_CONTENT])
     per_content = records.groupBy("trx_id", content.alias("content")).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct(*[F.col(c) for c in order])).alias("last"))
     per_id = per_content.groupBy("trx_id").agg(

@@ -31,6 +31,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<export_id:bigint,line_no:int>" in resent
 
 
+def test_collisions_sort_and_send_only_numbers(spark, sf001):
+    above, hashed, _ = _plan(jobs.trx_id_collisions(spark, sf001)).partition("xxhash64(")
+    assert hashed and "Sort " in above and "pemakaian" not in above and "tanggal" not in above
+
+
 def test_rules_take_one_scan_and_one_shuffle_of_keys_a_table(spark, sf001):
     dates = jobs.StarBuild(spark, sf001).date_dim
     plan = quality.check_constraints({"dim_waktu": dates})._jdf.queryExecution().executedPlan().toString()

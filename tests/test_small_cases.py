@@ -51,6 +51,12 @@ def test_collisions_need_different_contents(spark):
     assert _rows(quality.trx_id_collisions(bills)) == [(2, 3, 2, 10, 8)]
 
 
+def test_collisions_see_which_column_is_null(spark):
+    bills = spark.createDataFrame([(1, 10, 6, "2024-01-20", 1, 1, "5", None, "1"),
+                                   (1, 10, 7, "2024-01-20", 1, 1, None, "5", "1")], BILL)
+    assert _rows(quality.trx_id_collisions(bills)) == [(1, 2, 2, 10, 7)]
+
+
 @pytest.fixture
 def small_star(spark):
     fact = spark.createDataFrame(
