@@ -27,6 +27,7 @@ from meterline.llm.tokens import encoder, read_definition
 BLOCK_TOKENS = 1 << 21
 LEAST_USES = 4  # a rule takes the room of its pair and its length, so a rarer pair saves nothing
 SLOT_BITS = 18
+AT_ONCE = 1 << 15
 _ODD = 0x9E3779B1  # spreads pairs over the slots
 
 
@@ -46,23 +47,30 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_USES) -> tuple
     while len(left) > 1 and (room := (1 << shift) - len(lengths)):
         pairs = (left[:-1] << kind(shift)) | left[1:]
         ordered = np.sort(pairs)
-        ends = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
-        uses = np.diff(ends, prepend=-1)
-        often = np.flatnonzero(uses >= max(least, uses.max() // 4))
-        if not len(often):
+        # Only a pair used often enough equals the one so many places before it.
+        full = np.flatnonzero(ordered[least - 1:] == ordered[:max(0, len(ordered) - least + 1)])
+        if not len(full):
             break
+        values = ordered[full]
+        ends = np.flatnonzero(np.append(values[1:] != values[:-1], True))
+        uses = np.diff(ends, prepend=-1) + least - 1
+        often = np.flatnonzero(uses >= max(least, uses.max() // 4))
         often = np.sort(often[np.argsort(-uses[often], kind="stable")[:room]])
-        chosen = ordered[ends[often]]
+        chosen = values[ends[often]]
         # Rules are found by their pair's hash; of chosen pairs with the same one, all but one wait for the next pass.
         slots = np.zeros(1 << SLOT_BITS, np.int32)
-        slots[(chosen * kind(_ODD)) >> kind(2 * shift - SLOT_BITS)] = np.arange(len(chosen))
-        rule = slots[(pairs * kind(_ODD)) >> kind(2 * shift - SLOT_BITS)]
-        at = np.flatnonzero(chosen[rule] == pairs)
-        rule = rule[at]
+        slot = lambda some: (some * kind(_ODD)) >> kind(2 * shift - SLOT_BITS)
+        slots[slot(chosen)] = np.arange(len(chosen))
+        held = chosen[slots]
+        # Few pairs at a time stay in the processor's cache.
+        at = np.concatenate([np.flatnonzero(held[slot(some)] == some) + i for i in range(0, len(pairs), AT_ONCE)
+                             for some in (pairs[i:i + AT_ONCE],)])
+        rule = slots[slot(pairs[at])]
         # Of pairs that overlap in a row, every other one is replaced; the others are gone with them.
         first = np.append(True, np.diff(at) != 1)
         run = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-        at, rule = at[run % 2 == 0], rule[run % 2 == 0]
+        even = (run & 1) == 0
+        at, rule = at[even], rule[even]
         used = np.bincount(rule, minlength=len(chosen)) > 0
         left[at] = len(lengths) + (np.cumsum(used) - 1)[rule]
         keep = np.ones(len(left), bool)
@@ -83,6 +91,15 @@ def expansions(rules: np.ndarray, vocabulary: int) -> list[bytes]:
     return known
 
 
+def expanded(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, vocabulary: int) -> bytes:
+    """All ids of a block, as little-endian unsigned 32-bit integers."""
+    table = np.frombuffer(b"".join(expansions(rules, vocabulary)), "<u4")
+    sizes = np.append(np.ones(vocabulary, np.int64), lengths)
+    starts, taken = np.cumsum(sizes) - sizes, sizes[symbols]
+    before = np.cumsum(taken) - taken
+    return table[np.repeat(starts[symbols] - before, taken) + np.arange(taken.sum())].tobytes()
+
+
 def token_range(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, vocabulary: int,
                 start: int, stop: int) -> bytes:
     """Ids ``start`` to ``stop`` of a block, expanding only the symbols that hold them."""
@@ -181,11 +198,11 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence | None = None)
                 rules = np.frombuffer(block["rules"].as_py(), width).reshape(-1, 2)
                 lengths = np.frombuffer(block["lengths"].as_py(), "<u4")
                 symbols = np.frombuffer(block["symbols"].as_py(), width)
-                docs, sizes = block["doc_ids"].values, np.array(block["doc_tokens"].as_py(), np.int64)
+                docs, sizes = block["doc_ids"].values, block["doc_tokens"].values.to_numpy()
                 ends = np.cumsum(sizes)
                 if wanted is None:
                     picked = np.arange(len(sizes))
-                    raw = b"".join(map(expansions(rules, vocabulary).__getitem__, symbols.tolist()))
+                    raw = expanded(rules, lengths, symbols, vocabulary)
                     ids = [raw[4 * (e - n):4 * e] for n, e in zip(sizes.tolist(), ends.tolist(), strict=True)]
                 else:
                     picked = np.array([k for k, d in enumerate(docs.to_pylist()) if d in wanted], np.int64)

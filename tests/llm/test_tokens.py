@@ -86,7 +86,7 @@ def test_grammar_shrinks_and_restores(vocabulary):
     assert np.unique(np.stack([left[:-1], left[1:]]), axis=1, return_counts=True)[1].max() < grammar_store.LEAST_USES
     known = grammar_store.expansions(rules, vocabulary)
     whole = b"".join(known[s] for s in left.tolist())
-    assert whole == ids.astype("<u4").tobytes()
+    assert whole == ids.astype("<u4").tobytes() == grammar_store.expanded(rules, lengths, left, vocabulary)
     assert [4 * n for n in lengths.tolist()] == [len(k) for k in known[vocabulary:]]
     assert grammar_store.token_range(rules, lengths, left, vocabulary, 777, 1234) == whole[4 * 777:4 * 1234]
 
